@@ -15,7 +15,7 @@ INTERPOLATED = ["temperature", "wind_speed", "humidity", "weather_code"]
 def weather_hourly(readings: DataFrame) -> DataFrame:
     """One row per hour: means of temperature, wind and humidity; summed
     precipitation and snowfall (0 when no reading has one); the last non-null
-    code by reading time."""
+    code by reading time (several codes at that same time: the highest)."""
     t = parse_minute_text("time")
     r = readings.select(
         t.alias("_t"),
@@ -30,7 +30,8 @@ def weather_hourly(readings: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("snowfall"), F.lit(0.0)).alias("snowfall"),
                  F.avg("wind_speed").alias("wind_speed"),
                  F.avg("humidity").alias("humidity"),
-                 F.max_by("weather_code", F.when(F.col("weather_code").isNotNull(), F.col("_t")))
+                 F.max_by("weather_code", F.when(F.col("weather_code").isNotNull(),
+                                                 F.struct("_t", "weather_code")))
                  .alias("weather_code")))
 
 

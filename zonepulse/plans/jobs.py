@@ -11,11 +11,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.functions.columns import month_of_file
-from zonepulse.operators import (calendars, cleaning, context, features, incidents, monitoring,
-                                 sequences, serving, weather, zones)
-from zonepulse.operators.panel import TRIP_STATS
+from zonepulse.functions.columns import month_of_file, parse_minute_text
+from zonepulse.operators import (cleaning, context, evaluation, features, incidents, monitoring, profiling,
+                                 scenarios, sequences, serving, splits, weather, zones)
 from zonepulse.plans.workload import workload
+from zonepulse.sources.tables import table_path
 
 # ---------------------------------------------------------------- cleaning
 
@@ -361,3 +361,151 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, cutoff=None, model: s
     return (naive.join(actual, ["zone_id", "target_timestamp"], "left")
             .join(stored, ["zone_id", "target_timestamp"], "left")
             .select("zone_id", "step", "target_timestamp", "naive", "model", "actual"))
+
+
+# ---------------------------------------------------------------- splits and baselines
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train / validation / test assignment of model-ready timestamps."""
+    return workload(spark, data_dir).splits
+
+
+def expanding_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return splits.expanding_folds(workload(spark, data_dir).splits, k)
+
+
+def thin_timestamps(spark: SparkSession, data_dir: str, cap: int = 80_000) -> DataFrame:
+    ready = workload(spark, data_dir).model_ready.select("zone_id", "timestamp")
+    return splits.thin_timestamps(ready, cap).select("zone_id", "timestamp")
+
+
+def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    ready = w.model_ready.select("zone_id", "timestamp", "target_pickup_count_next_hour", "pickup_count_lag_24")
+    return splits.seasonal_naive(ready, w.splits)
+
+
+def panel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    ready = w.model_ready.select("zone_id", "timestamp").join(w.splits.select("timestamp", "split"), "timestamp")
+    scopes = [("panel", w.panel)] + [(s, ready.where(F.col("split") == s)) for s in ("train", "validation", "test")]
+    return profiling.panel_overview(scopes)
+
+
+# ---------------------------------------------------------------- stored-prediction evaluation
+
+
+def _scored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = workload(spark, data_dir).predictions
+    return (p.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
+            .withColumn("p", F.greatest(F.col("predicted"), F.lit(0.0))).withColumn("y", F.col("actual")))
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE, R², sMAPE of stored predictions per model and scenario."""
+    return sequences.regression_metrics(_scored_predictions(spark, data_dir), ["model", "scenario"])
+
+
+def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.leaderboard(regression_metrics(spark, data_dir))
+
+
+def context_sensitivity(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    return evaluation.context_sensitivity(workload(spark, data_dir).predictions, top_n)
+
+
+# ---------------------------------------------------------------- profiles and reports
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+PROFILED_TABLES = ["taxi_trips", "taxi_zones", "weather_readings", "collisions", "city_events",
+                   "road_closures", "model_predictions"]
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and duplicate rows of each landed input table."""
+    out = None
+    for t in PROFILED_TABLES:
+        p = profiling.dataset_profile(t, _landed(spark, data_dir, t))
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = None
+    for t in PROFILED_TABLES:
+        p = profiling.missing_profile(t, _landed(spark, data_dir, t))
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["passenger_count", "trip_distance", "fare_amount", "total_amount", "tip_amount",
+            "trip_duration_minutes"]
+    return profiling.numeric_profile(workload(spark, data_dir).clean_trips, cols)
+
+
+def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    return profiling.hour_of_day_profile(w.panel, w.mapped_collisions)
+
+
+def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    parts = [
+        ("pickup_count", w.panel.select(F.col("pickup_count").cast("double").alias("x")), 40),
+        ("trip_distance", w.clean_trips.select(F.col("trip_distance").alias("x")), 40),
+        ("trip_duration_minutes", w.clean_trips.select(F.col("trip_duration_minutes").alias("x")), 40),
+        ("event_intensity_score", w.context.where(F.col("event_intensity_score") > 0)
+         .select(F.col("event_intensity_score").alias("x")), 40),
+        ("temperature", w.weather.select(F.col("temperature").alias("x")), 30),
+    ]
+    out = None
+    for name, values, bins in parts:
+        h = profiling.histogram(values, name, bins)
+        out = h if out is None else out.unionByName(h)
+    return out
+
+
+def demand_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    f = w.panel.select("zone_id", "timestamp", "pickup_count").join(w.context, ["zone_id", "timestamp"])
+    return profiling.demand_event_timeline(f)
+
+
+def zone_hour_pivot(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
+    return profiling.zone_hour_pivot(workload(spark, data_dir).panel, top_n)
+
+
+def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    return profiling.top_zones(w.panel, w.mapped_collisions, w.zones)
+
+
+# ---------------------------------------------------------------- what-if
+
+
+def whatif_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    frame = w.features.select("zone_id", "timestamp", "pickup_count", "target_pickup_count_next_hour",
+                              "pickup_count_roll_mean_24").join(w.context, ["zone_id", "timestamp"])
+    return scenarios.whatif_overrides(w.raw("simulation_requests"), frame, w.predictions)
+
+
+def whatif_severity(spark: SparkSession, data_dir: str, model: str = "XGBoost") -> DataFrame:
+    w = workload(spark, data_dir)
+    s = w.serving_for(model)
+    latest = serving.latest_hour(s)
+    rows = s.where(F.col("timestamp") == F.lit(latest).cast("timestamp_ntz"))
+    return scenarios.whatif_severity(rows, w.raw("severity_scenarios"))
+
+
+def asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    trend = borough_trend(spark, data_dir)
+    probes = (w.raw("simulation_requests").select(parse_minute_text("timestamp").alias("probe")).distinct())
+    return scenarios.asof_lookup(probes, trend)

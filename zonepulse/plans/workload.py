@@ -144,6 +144,11 @@ class Workload:
     def model_ready(self) -> DataFrame:
         return features.model_ready(self.features)
 
+    @cached_property
+    def splits(self) -> DataFrame:
+        from zonepulse.operators.splits import time_split
+        return self.stage("time_split", time_split(self.model_ready.select("zone_id", "timestamp")).coalesce(1))
+
     # ---- context --------------------------------------------------------
     @cached_property
     def weather(self) -> DataFrame:
