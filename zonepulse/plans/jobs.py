@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import month_of_file, parse_minute_text
-from zonepulse.operators import (cleaning, context, evaluation, features, incidents, monitoring, profiling,
+from zonepulse.operators import (backtest, cleaning, context, evaluation, modeling, features, incidents, monitoring, profiling,
                                  scenarios, sequences, serving, splits, weather, zones)
 from zonepulse.plans.workload import workload
 from zonepulse.sources.tables import table_path
@@ -509,3 +509,98 @@ def asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     trend = borough_trend(spark, data_dir)
     probes = (w.raw("simulation_requests").select(parse_minute_text("timestamp").alias("probe")).distinct())
     return scenarios.asof_lookup(probes, trend)
+
+
+# ---------------------------------------------------------------- feature table and models
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 65-column model table (model-ready rows with all features)."""
+    return workload(spark, data_dir).feature_table
+
+
+def encode_features(spark: SparkSession, data_dir: str, feature_set: str = "contextual") -> DataFrame:
+    """Encoding fitted on training rows and applied to every row."""
+    w = workload(spark, data_dir)
+    rows = w.labelled_features
+    enc = modeling.fit_encoder(rows.where(F.col("split") == "train"), feature_set)
+    return enc.transform(rows).select("zone_id", "timestamp", "split", "features")
+
+
+def _fitted(spark: SparkSession, data_dir: str, learner: str, feature_set: str):
+    w = workload(spark, data_dir)
+    return w.fitted_model(learner, feature_set)
+
+
+def _forecast(spark: SparkSession, data_dir: str, learner: str, feature_set: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    model = _fitted(spark, data_dir, learner, feature_set)
+    rows = w.labelled_features.where(F.col("split") != "train")
+    pred = modeling.score(model, rows).join(F.broadcast(w.splits.select("timestamp", "split")), "timestamp")
+    return pred.select("zone_id", "timestamp", "split", F.lit(learner).alias("model"),
+                       F.lit(feature_set).alias("scenario"), "actual", "prediction")
+
+
+def ridge_forecast(spark: SparkSession, data_dir: str, feature_set: str = "contextual") -> DataFrame:
+    """Ridge regression (alpha 1.5) next-hour forecasts for validation and test rows."""
+    return _forecast(spark, data_dir, modeling.RIDGE.name, feature_set)
+
+
+def forest_forecast(spark: SparkSession, data_dir: str, feature_set: str = "contextual") -> DataFrame:
+    """Random forest (60 trees, depth 14, leaf size 2) forecasts."""
+    return _forecast(spark, data_dir, modeling.FOREST.name, feature_set)
+
+
+def boosted_forecast(spark: SparkSession, data_dir: str, feature_set: str = "contextual") -> DataFrame:
+    """Gradient boosted trees (100 rounds, rate 0.05, depth 3) forecasts."""
+    return _forecast(spark, data_dir, modeling.BOOSTED.name, feature_set)
+
+
+def stochastic_boosted_forecast(spark: SparkSession, data_dir: str, feature_set: str = "contextual") -> DataFrame:
+    """Boosted trees with 0.85 row and column sampling (120 rounds, depth 5)."""
+    return _forecast(spark, data_dir, modeling.STOCHASTIC_BOOSTED.name, feature_set)
+
+
+def feature_importance(spark: SparkSession, data_dir: str, learner: str = modeling.FOREST.name,
+                       feature_set: str = "contextual") -> DataFrame:
+    model = _fitted(spark, data_dir, learner, feature_set)
+    numeric, categorical = modeling.FEATURE_SETS[feature_set]
+    return backtest.feature_importance(model, numeric, categorical, spark)
+
+
+def batch_score(spark: SparkSession, data_dir: str, learner: str = modeling.RIDGE.name,
+                feature_set: str = "contextual", split: str = "test") -> DataFrame:
+    """Save the fitted pipeline, load it back and score one split."""
+    from pyspark.ml import PipelineModel
+    w = workload(spark, data_dir)
+    path = w.save_model(learner, feature_set)
+    model = PipelineModel.load(path)
+    rows = w.labelled_features.where(F.col("split") == split)
+    return modeling.score(model, rows).select("zone_id", "timestamp", F.lit(split).alias("split"),
+                                              "actual", "prediction")
+
+
+DEFAULT_LEARNERS = [backtest.SEASONAL_NAIVE, modeling.RIDGE.name, modeling.FOREST.name, modeling.BOOSTED.name,
+                    modeling.STOCHASTIC_BOOSTED.name]
+
+
+def backtest_predictions(spark: SparkSession, data_dir: str, feature_set: str = "contextual",
+                         learners: list[str] | None = None, workers: int = 4) -> DataFrame:
+    w = workload(spark, data_dir)
+    folds = splits.expanding_folds(w.splits, 3)
+    return w.stage(f"backtest_{feature_set}",
+                   backtest.backtest(w.labelled_features, folds, learners or DEFAULT_LEARNERS, feature_set, workers))
+
+
+def backtest_models(spark: SparkSession, data_dir: str, feature_set: str = "contextual",
+                    learners: list[str] | None = None, workers: int = 4) -> DataFrame:
+    """CV mean / std per expanding fold and validation / test metrics per model."""
+    return backtest.summarize(backtest_predictions(spark, data_dir, feature_set, learners, workers))
+
+
+def context_ablation(spark: SparkSession, data_dir: str, learners: list[str] | None = None,
+                     workers: int = 4) -> DataFrame:
+    """Each model on base features against the same model on all features."""
+    base = backtest_models(spark, data_dir, "base", learners, workers)
+    ctx = backtest_models(spark, data_dir, "contextual", learners, workers)
+    return backtest.ablation(base, ctx)

@@ -178,6 +178,34 @@ class Workload:
         ctx = context.zone_hour_context(inc, cal, self.weather)
         return self.stage("zone_hour_context", ctx)
 
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        from zonepulse.operators.modeling import feature_table
+        return self.stage("feature_table", feature_table(self.features, self.context))
+
+    @cached_property
+    def labelled_features(self) -> DataFrame:
+        """Feature table with each row's time split."""
+        return self.feature_table.join(F.broadcast(self.splits.select("timestamp", "split")), "timestamp")
+
+    def fitted_model(self, learner: str, feature_set: str = "contextual"):
+        """Fit (once per workload) a learner on the train split."""
+        from zonepulse.operators import modeling
+        with self._lock:
+            cache = self.__dict__.setdefault("_models", {})
+            key = (learner, feature_set)
+            if key not in cache:
+                train = self.labelled_features.where(F.col("split") == "train")
+                cache[key] = modeling.fit_pipeline(train, modeling.LEARNERS[learner], feature_set)
+            return cache[key]
+
+    def save_model(self, learner: str, feature_set: str = "contextual") -> str:
+        """Save the fitted pipeline under the staging folder; returns the path."""
+        name = hashlib.sha1(f"{learner}|{feature_set}".encode()).hexdigest()[:12]
+        path = os.path.join(self.stage_dir, "models", name)
+        self.fitted_model(learner, feature_set).write().overwrite().save(path)
+        return path
+
     # ---- predictions and serving -----------------------------------------
     @cached_property
     def predictions(self) -> DataFrame:
