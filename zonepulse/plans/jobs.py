@@ -6,6 +6,7 @@ DataFrame. Jobs share staged intermediate tables through ``workload``.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from zonepulse.functions.columns import month_of_file, parse_minute_text
 from zonepulse.operators import (backtest, cleaning, context, evaluation, modeling, features, incidents, monitoring, profiling,
                                  scenarios, sequences, serving, splits, weather, zones)
 from zonepulse.plans.workload import workload
+from zonepulse.sources.sinks import PanelStore
+from zonepulse.streaming import live_counts
 from zonepulse.sources.tables import table_path
 
 # ---------------------------------------------------------------- cleaning
@@ -604,3 +607,45 @@ def context_ablation(spark: SparkSession, data_dir: str, learners: list[str] | N
     base = backtest_models(spark, data_dir, "base", learners, workers)
     ctx = backtest_models(spark, data_dir, "contextual", learners, workers)
     return backtest.ablation(base, ctx)
+
+
+# ---------------------------------------------------------------- stores and streams
+
+
+def refresh_panel_months(spark: SparkSession, data_dir: str, months: list[str] | None = None,
+                         store_dir: str | None = None) -> DataFrame:
+    """Refresh the stored month-partitioned panel for changed source months.
+
+    The store lives under ``store_dir`` (default: the session's staging
+    folder); it is built on first use. By default the latest source month
+    is refreshed, as when its file is re-landed with corrections.
+    """
+    w = workload(spark, data_dir)
+    store = PanelStore(spark, store_dir or os.path.join(w.stage_dir, "panel_store"))
+    if not store.exists():
+        store.build(data_dir)
+    if months is None:
+        latest = (w.raw("taxi_trips").select(month_of_file("source_file").alias("m"))
+                  .agg(F.max("m")).first()[0])
+        months = [latest] if latest else []
+    if months:
+        store.refresh(data_dir, months)
+    return store.read().select("zone_id", "timestamp", "pickup_count", "median_duration_minutes")
+
+
+def live_zone_hour_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Zone-hour trip counts and fare sums maintained by a restartable stream
+    over the trip files of ``data_dir``."""
+    w = workload(spark, data_dir)
+    out = output_dir or os.path.join(w.stage_dir, "live_counts", "output")
+    ckpt = checkpoint or os.path.join(w.stage_dir, "live_counts", "checkpoint")
+    live_counts.run_live_counts(spark, data_dir, out, ckpt)
+    return live_counts.read_live_counts(spark, out)
+
+
+def history_windows(spark: SparkSession, data_dir: str, history: int = 24) -> DataFrame:
+    """Last 24 feature rows per zone-hour (numeric features, gaps as 0)
+    labelled with the last row's next-hour target."""
+    w = workload(spark, data_dir)
+    return sequences.history_windows(w.feature_table, modeling.NUMERIC_FEATURES, history)

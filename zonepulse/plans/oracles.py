@@ -864,7 +864,17 @@ vals_temperature AS (SELECT temperature AS x FROM weather)
     ("pickup_count", 40), ("trip_distance", 40), ("trip_duration_minutes", 40),
     ("event_intensity_score", 40), ("temperature", 30)])
 
+LIVE_ZONE_HOUR_COUNTS_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS timestamp, PULocationID AS zone_id, count(*) AS trips,
+       coalesce(sum(CASE WHEN NOT isnan(fare_amount) THEN fare_amount END), 0.0) AS fare_sum
+FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL GROUP BY 1, 2"""
+
+REFRESH_PANEL_MONTHS_SQL = "WITH " + PANEL_CTE + """
+SELECT zone_id, timestamp, pickup_count, median_duration_minutes FROM panel"""
+
 ORACLES = {
+    "live_zone_hour_counts": LIVE_ZONE_HOUR_COUNTS_SQL,
+    "refresh_panel_months": REFRESH_PANEL_MONTHS_SQL,
     "zone_dimension": ZONE_DIMENSION_SQL,
     "clean_trips": CLEAN_TRIPS_SQL,
     "trip_cleaning_audit": TRIP_CLEANING_AUDIT_SQL,
