@@ -649,3 +649,41 @@ def history_windows(spark: SparkSession, data_dir: str, history: int = 24) -> Da
     labelled with the last row's next-hour target."""
     w = workload(spark, data_dir)
     return sequences.history_windows(w.feature_table, modeling.NUMERIC_FEATURES, history)
+
+
+# ---------------------------------------------------------------- sequence forecasters
+
+
+def _sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Horizon windows with a train / validation / test label by anchor time."""
+    w = workload(spark, data_dir)
+    return w.horizon_windows_split
+
+
+def train_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "GRU", epochs: int = 8,
+                              hidden: int = 64) -> DataFrame:
+    """Train a global 24-step sequence model; returns the per-epoch history."""
+    from zonepulse.operators.neural import TrainConfig
+    w = workload(spark, data_dir)
+    cfg = TrainConfig(arch=arch, epochs=epochs, hidden=hidden)
+    _, history = w.sequence_model(cfg)
+    rows = [(arch, h["epoch"], float(h["train_loss"]),
+             None if h["validation_loss"] is None else float(h["validation_loss"])) for h in history]
+    return spark.createDataFrame(rows, "model string, epoch int, train_loss double, validation_loss double")
+
+
+def score_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "GRU", epochs: int = 8,
+                              hidden: int = 64) -> DataFrame:
+    """24-step forecasts of a trained sequence model for every zone and anchor."""
+    from zonepulse.operators import neural
+    w = workload(spark, data_dir)
+    cfg = neural.TrainConfig(arch=arch, epochs=epochs, hidden=hidden)
+    params, _ = w.sequence_model(cfg)
+    win = w.horizon_windows_split
+    pred = neural.score(win, params, cfg, ["zone_id", "anchor_timestamp"])
+    actual = win.select("zone_id", "anchor_timestamp", "split",
+                        F.posexplode("y").alias("_i", "actual")).withColumn("step", (F.col("_i") + 1).cast("int"))
+    return (pred.join(actual.drop("_i"), ["zone_id", "anchor_timestamp", "step"])
+            .select("zone_id", "anchor_timestamp", "step",
+                    F.timestamp_add("HOUR", F.col("step"), F.col("anchor_timestamp")).alias("target_timestamp"),
+                    F.lit(arch).alias("model"), "split", "prediction", "actual"))
