@@ -2,10 +2,13 @@
 
 Three encoders feed the same head (Linear, ReLU, Linear): an LSTM and a GRU
 (last hidden state) and a temporal CNN (two convolutions padded by k - 1 on
-both sides, each followed by ReLU, then a mean over time). Parameters are a
-dict of arrays; ``loss_and_grads`` returns the mean squared error and its
-gradient for one batch. These kernels run inside Spark tasks on one
-partition's windows at a time.
+both sides, each followed by ReLU and dropout, then a mean over time).
+Parameters are a dict of arrays; ``loss_and_grads`` returns the mean squared
+error and its gradient for one batch. The kernels follow the dtype of their
+inputs (float32 in training, float64 in gradient checks). Input projections
+of all steps are one matrix product, and weight gradients are accumulated as
+one product over all steps; convolutions are one product over stacked taps.
+These kernels run inside Spark tasks on one partition's windows at a time.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ ARCHITECTURES = ("LSTM", "GRU", "Temporal CNN")
 
 
 def _sigmoid(x):
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
+    # Same value as 1 / (1 + exp(-x)), without overflow for large |x|.
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
 def init_params(arch: str, n_in: int, n_out: int, hidden: int = 64, kernel: int = 3, seed: int = 42) -> dict:
+    """Uniform(-1/sqrt(fan), 1/sqrt(fan)) weights and zero biases."""
     rng = np.random.default_rng(seed)
 
     def u(*shape, fan):
@@ -50,121 +55,173 @@ def init_params(arch: str, n_in: int, n_out: int, hidden: int = 64, kernel: int
 
 
 def _lstm(p, x):
-    b, t, f = x.shape
+    b, t, n_in = x.shape
     h_dim = p["b"].shape[0] // 4
-    h = np.zeros((b, h_dim))
-    c = np.zeros((b, h_dim))
-    cache = []
+    wx, wh = p["W"][:n_in], p["W"][n_in:]
+    xt = np.ascontiguousarray(x.transpose(1, 0, 2))
+    zx = (xt.reshape(t * b, n_in) @ wx).reshape(t, b, 4 * h_dim) + p["b"]
+    h = np.zeros((b, h_dim), dtype=x.dtype)
+    c = np.zeros((b, h_dim), dtype=x.dtype)
+    hs = np.empty((t, b, h_dim), dtype=x.dtype)
+    gates = np.empty((t, b, 4 * h_dim), dtype=x.dtype)
+    cs = np.empty((t + 1, b, h_dim), dtype=x.dtype)
+    tcs = np.empty((t, b, h_dim), dtype=x.dtype)
+    cs[0] = c
     for s in range(t):
-        xh = np.concatenate([x[:, s], h], axis=1)
-        z = xh @ p["W"] + p["b"]
-        i, f_, g, o = (_sigmoid(z[:, :h_dim]), _sigmoid(z[:, h_dim:2 * h_dim]),
-                       np.tanh(z[:, 2 * h_dim:3 * h_dim]), _sigmoid(z[:, 3 * h_dim:]))
-        c_new = f_ * c + i * g
-        tc = np.tanh(c_new)
-        cache.append((xh, i, f_, g, o, c, tc))
-        c, h = c_new, o * tc
-    return h, cache
-
-
-def _lstm_back(p, cache, dh, grads, n_in):
-    h_dim = p["b"].shape[0] // 4
-    dW = np.zeros_like(p["W"])
-    db = np.zeros_like(p["b"])
+        hs[s] = h
+        z = zx[s] + h @ wh
+        g = gates[s]
+        g[:, :2 * h_dim] = _sigmoid(z[:, :2 * h_dim])
+        g[:, 2 * h_dim:3 * h_dim] = np.tanh(z[:, 2 * h_dim:3 * h_dim])
+        g[:, 3 * h_dim:] = _sigmoid(z[:, 3 * h_dim:])
+        c = g[:, h_dim:2 * h_dim] * c + g[:, :h_dim] * g[:, 2 * h_dim:3 * h_dim]
+        cs[s + 1] = c
+        tcs[s] = np.tanh(c)
+        h = g[:, 3 * h_dim:] * tcs[s]
+    return h, (xt, hs, gates, cs, tcs)
+
+
+def _lstm_back(p, cache, dh, grads):
+    xt, hs, gates, cs, tcs = cache
+    t, b, h_dim = hs.shape
+    n_in = xt.shape[2]
+    wh = p["W"][n_in:]
+    dz_all = np.empty((t, b, 4 * h_dim), dtype=dh.dtype)
     dc = np.zeros_like(dh)
-    for xh, i, f_, g, o, c_prev, tc in reversed(cache):
-        dc = dc + dh * o * (1 - tc ** 2)
-        do = dh * tc
-        di, dg, df = dc * g, dc * i, dc * c_prev
-        dz = np.concatenate([di * i * (1 - i), df * f_ * (1 - f_), dg * (1 - g ** 2), do * o * (1 - o)], axis=1)
-        dW += xh.T @ dz
-        db += dz.sum(0)
-        dxh = dz @ p["W"].T
-        dh = dxh[:, n_in:]
+    for s in range(t - 1, -1, -1):
+        g = gates[s]
+        i, f_, gg, o = g[:, :h_dim], g[:, h_dim:2 * h_dim], g[:, 2 * h_dim:3 * h_dim], g[:, 3 * h_dim:]
+        dc = dc + dh * o * (1 - tcs[s] ** 2)
+        dz = dz_all[s]
+        dz[:, :h_dim] = dc * gg * i * (1 - i)
+        dz[:, h_dim:2 * h_dim] = dc * cs[s] * f_ * (1 - f_)
+        dz[:, 2 * h_dim:3 * h_dim] = dc * i * (1 - gg ** 2)
+        dz[:, 3 * h_dim:] = dh * tcs[s] * o * (1 - o)
+        dh = dz @ wh.T
         dc = dc * f_
-    grads["W"], grads["b"] = dW, db
+    dz_flat = dz_all.reshape(t * b, 4 * h_dim)
+    dwx = xt.reshape(t * b, n_in).T @ dz_flat
+    dwh = hs.reshape(t * b, h_dim).T @ dz_flat
+    grads["W"] = np.concatenate([dwx, dwh], axis=0)
+    grads["b"] = dz_flat.sum(0)
 
 
 def _gru(p, x):
-    b, t, f = x.shape
+    b, t, n_in = x.shape
     h_dim = p["bh"].shape[0] // 3
-    h = np.zeros((b, h_dim))
-    cache = []
+    xt = np.ascontiguousarray(x.transpose(1, 0, 2))
+    gi_all = (xt.reshape(t * b, n_in) @ p["Wi"]).reshape(t, b, 3 * h_dim) + p["bi"]
+    h = np.zeros((b, h_dim), dtype=x.dtype)
+    hs = np.empty((t, b, h_dim), dtype=x.dtype)
+    rz = np.empty((t, b, 2 * h_dim), dtype=x.dtype)
+    ns = np.empty((t, b, h_dim), dtype=x.dtype)
+    ghn = np.empty((t, b, h_dim), dtype=x.dtype)
     for s in range(t):
-        gi = x[:, s] @ p["Wi"] + p["bi"]
+        hs[s] = h
+        gi = gi_all[s]
         gh = h @ p["Wh"] + p["bh"]
-        r = _sigmoid(gi[:, :h_dim] + gh[:, :h_dim])
-        z = _sigmoid(gi[:, h_dim:2 * h_dim] + gh[:, h_dim:2 * h_dim])
-        n = np.tanh(gi[:, 2 * h_dim:] + r * gh[:, 2 * h_dim:])
-        cache.append((x[:, s], h, r, z, n, gh[:, 2 * h_dim:]))
-        h = (1 - z) * n + z * h
-    return h, cache
+        rz[s] = _sigmoid(gi[:, :2 * h_dim] + gh[:, :2 * h_dim])
+        ghn[s] = gh[:, 2 * h_dim:]
+        ns[s] = np.tanh(gi[:, 2 * h_dim:] + rz[s][:, :h_dim] * ghn[s])
+        z = rz[s][:, h_dim:]
+        h = ns[s] + z * (h - ns[s])
+    return h, (xt, hs, rz, ns, ghn)
 
 
 def _gru_back(p, cache, dh, grads):
-    h_dim = p["bh"].shape[0] // 3
-    dWi, dWh = np.zeros_like(p["Wi"]), np.zeros_like(p["Wh"])
-    dbi, dbh = np.zeros_like(p["bi"]), np.zeros_like(p["bh"])
-    for xs, h_prev, r, z, n, ghn in reversed(cache):
-        dn = dh * (1 - z)
-        dz = dh * (h_prev - n)
-        dn_pre = dn * (1 - n ** 2)
-        dr = dn_pre * ghn
-        dr_pre = dr * r * (1 - r)
-        dz_pre = dz * z * (1 - z)
-        dgi = np.concatenate([dr_pre, dz_pre, dn_pre], axis=1)
-        dgh = np.concatenate([dr_pre, dz_pre, dn_pre * r], axis=1)
-        dWi += xs.T @ dgi
-        dbi += dgi.sum(0)
-        dWh += h_prev.T @ dgh
-        dbh += dgh.sum(0)
+    xt, hs, rz, ns, ghn = cache
+    t, b, h_dim = hs.shape
+    n_in = xt.shape[2]
+    dgi_all = np.empty((t, b, 3 * h_dim), dtype=dh.dtype)
+    dgh_all = np.empty((t, b, 3 * h_dim), dtype=dh.dtype)
+    for s in range(t - 1, -1, -1):
+        r, z, n = rz[s][:, :h_dim], rz[s][:, h_dim:], ns[s]
+        dn_pre = dh * (1 - z) * (1 - n ** 2)
+        dr_pre = dn_pre * ghn[s] * r * (1 - r)
+        dz_pre = dh * (hs[s] - n) * z * (1 - z)
+        dgi = dgi_all[s]
+        dgi[:, :h_dim] = dr_pre
+        dgi[:, h_dim:2 * h_dim] = dz_pre
+        dgi[:, 2 * h_dim:] = dn_pre
+        dgh = dgh_all[s]
+        dgh[:, :2 * h_dim] = dgi[:, :2 * h_dim]
+        dgh[:, 2 * h_dim:] = dn_pre * r
         dh = dh * z + dgh @ p["Wh"].T
-    grads.update(Wi=dWi, Wh=dWh, bi=dbi, bh=dbh)
+    dgi_flat = dgi_all.reshape(t * b, 3 * h_dim)
+    dgh_flat = dgh_all.reshape(t * b, 3 * h_dim)
+    grads["Wi"] = xt.reshape(t * b, n_in).T @ dgi_flat
+    grads["bi"] = dgi_flat.sum(0)
+    grads["Wh"] = hs.reshape(t * b, h_dim).T @ dgh_flat
+    grads["bh"] = dgh_flat.sum(0)
 
 
-def _conv(x, w, bias):
-    k = w.shape[0]
+def _taps(x, k):
+    """Zero-pad k - 1 steps on both sides and stack the k taps of every
+    output step: (batch, steps + k - 1, k * features)."""
     xp = np.pad(x, ((0, 0), (k - 1, k - 1), (0, 0)))
     length = x.shape[1] + k - 1
-    out = sum(np.einsum("btf,fc->btc", xp[:, j:j + length], w[j]) for j in range(k)) + bias
-    return out, xp
+    return np.concatenate([xp[:, j:j + length] for j in range(k)], axis=2)
 
 
-def _conv_back(xp, w, dout, x_len):
-    k = w.shape[0]
-    length = dout.shape[1]
-    dw = np.stack([np.einsum("btf,btc->fc", xp[:, j:j + length], dout) for j in range(k)])
-    db = dout.sum((0, 1))
-    dxp = np.zeros_like(xp)
+def _conv(x, w, bias):
+    k, f, c = w.shape
+    cols = _taps(x, k)
+    b, length, _ = cols.shape
+    out = (cols.reshape(b * length, k * f) @ w.reshape(k * f, c)).reshape(b, length, c) + bias
+    return out, cols
+
+
+def _conv_back(cols, w, dout, x_len):
+    k, f, c = w.shape
+    b, length, _ = dout.shape
+    d2 = dout.reshape(b * length, c)
+    dw = (cols.reshape(b * length, k * f).T @ d2).reshape(k, f, c)
+    db = d2.sum(0)
+    dcols = (d2 @ w.reshape(k * f, c).T).reshape(b, length, k, f)
+    dxp = np.zeros((b, x_len + 2 * (k - 1), f), dtype=dout.dtype)
     for j in range(k):
-        dxp[:, j:j + length] += np.einsum("btc,fc->btf", dout, w[j])
+        dxp[:, j:j + length] += dcols[:, :, j]
     return dxp[:, k - 1:k - 1 + x_len], dw, db
 
 
-def _tcn(p, x):
-    a1, xp1 = _conv(x, p["C1"], p["c1"])
-    r1 = np.maximum(a1, 0)
-    a2, xp2 = _conv(r1, p["C2"], p["c2"])
-    r2 = np.maximum(a2, 0)
-    return r2.mean(1), (x, xp1, a1, r1, xp2, a2)
+def _dropout_mask(shape, rate, rng, dtype):
+    """Inverted dropout: zero a share ``rate`` of units, scale the rest."""
+    if not rate or rng is None:
+        return None
+    return ((rng.random(shape) >= rate) / (1.0 - rate)).astype(dtype)
 
 
-def _tcn_back(p, cache, dh, grads):
-    x, xp1, a1, r1, xp2, a2 = cache
-    dr2 = np.repeat(dh[:, None, :], a2.shape[1], axis=1) / a2.shape[1]
-    da2 = dr2 * (a2 > 0)
-    dr1, grads["C2"], grads["c2"] = _conv_back(xp2, p["C2"], da2, r1.shape[1])
-    da1 = dr1 * (a1 > 0)
-    _, grads["C1"], grads["c1"] = _conv_back(xp1, p["C1"], da1, x.shape[1])
+def _tcn(p, x, dropout=0.0, rng=None):
+    a1, cols1 = _conv(x, p["C1"], p["c1"])
+    m1 = _dropout_mask(a1.shape, dropout, rng, x.dtype)
+    r1 = np.maximum(a1, 0) if m1 is None else np.maximum(a1, 0) * m1
+    a2, cols2 = _conv(r1, p["C2"], p["c2"])
+    m2 = _dropout_mask(a2.shape, dropout, rng, x.dtype)
+    r2 = np.maximum(a2, 0) if m2 is None else np.maximum(a2, 0) * m2
+    return r2.mean(1), (x, cols1, a1, r1, cols2, a2, m1, m2)
 
 
-def forward(arch: str, p: dict, x: np.ndarray):
+def _tcn_back(p, cache, dh, grads):
+    x, cols1, a1, r1, cols2, a2, m1, m2 = cache
+    dr2 = np.broadcast_to(dh[:, None, :] / a2.shape[1], a2.shape)
+    da2 = dr2 * (a2 > 0) if m2 is None else dr2 * (a2 > 0) * m2
+    dr1, grads["C2"], grads["c2"] = _conv_back(cols2, p["C2"], da2, r1.shape[1])
+    da1 = dr1 * (a1 > 0) if m1 is None else dr1 * (a1 > 0) * m1
+    _, grads["C1"], grads["c1"] = _conv_back(cols1, p["C1"], da1, x.shape[1])
+
+
+def forward(arch: str, p: dict, x: np.ndarray, dropout: float = 0.0, rng=None):
+    """Network output for a batch ``x`` of shape (batch, steps, inputs).
+    Dropout (convolutional encoder only, as single-layer recurrent encoders
+    have none) is applied only when ``rng`` is given, that is in training."""
     if arch == "LSTM":
         h, enc = _lstm(p, x)
     elif arch == "GRU":
         h, enc = _gru(p, x)
+    elif arch == "Temporal CNN":
+        h, enc = _tcn(p, x, dropout, rng)
     else:
-        h, enc = _tcn(p, x)
+        raise ValueError(f"unknown architecture {arch}")
     a1 = h @ p["W1"] + p["b1"]
     r1 = np.maximum(a1, 0)
     out = r1 @ p["W2"] + p["b2"]
@@ -175,18 +232,19 @@ def predict(arch: str, p: dict, x: np.ndarray) -> np.ndarray:
     return forward(arch, p, x)[0]
 
 
-def loss_and_grads(arch: str, p: dict, x: np.ndarray, y: np.ndarray):
-    out, (h, enc, a1, r1) = forward(arch, p, x)
+def loss_and_grads(arch: str, p: dict, x: np.ndarray, y: np.ndarray, dropout: float = 0.0, rng=None):
+    """Mean squared error of one batch and its gradient per parameter."""
+    out, (h, enc, a1, r1) = forward(arch, p, x, dropout, rng)
     diff = out - y
     loss = float(np.mean(diff ** 2))
-    dout = 2.0 * diff / diff.size
+    dout = (2.0 / diff.size) * diff
     g = {"W2": r1.T @ dout, "b2": dout.sum(0)}
     dr1 = dout @ p["W2"].T
     da1 = dr1 * (a1 > 0)
     g["W1"], g["b1"] = h.T @ da1, da1.sum(0)
     dh = da1 @ p["W1"].T
     if arch == "LSTM":
-        _lstm_back(p, enc, dh, g, x.shape[2])
+        _lstm_back(p, enc, dh, g)
     elif arch == "GRU":
         _gru_back(p, enc, dh, g)
     else:
@@ -204,22 +262,22 @@ class Adam:
 
     def step(self, params: dict, grads: dict) -> None:
         self.t += 1
+        c1 = 1 - self.b1 ** self.t
+        c2 = 1 - self.b2 ** self.t
         for k in params:
             self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * grads[k]
             self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * grads[k] ** 2
-            mh = self.m[k] / (1 - self.b1 ** self.t)
-            vh = self.v[k] / (1 - self.b2 ** self.t)
-            params[k] -= self.lr * mh / (np.sqrt(vh) + self.eps)
+            params[k] -= (self.lr / c1) * self.m[k] / (np.sqrt(self.v[k] / c2) + self.eps)
 
 
 def flatten(p: dict) -> np.ndarray:
     return np.concatenate([p[k].ravel() for k in sorted(p)])
 
 
-def unflatten(vec: np.ndarray, like: dict) -> dict:
+def unflatten(vec: np.ndarray, like: dict, dtype=None) -> dict:
     out, i = {}, 0
     for k in sorted(like):
         n = like[k].size
-        out[k] = vec[i:i + n].reshape(like[k].shape).copy()
+        out[k] = vec[i:i + n].reshape(like[k].shape).astype(dtype or vec.dtype, copy=True)
         i += n
     return out

@@ -654,36 +654,43 @@ def history_windows(spark: SparkSession, data_dir: str, history: int = 24) -> Da
 # ---------------------------------------------------------------- sequence forecasters
 
 
-def _sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Horizon windows with a train / validation / test label by anchor time."""
-    w = workload(spark, data_dir)
-    return w.horizon_windows_split
+def _sequence_config(arch: str, epochs: int, hidden: int):
+    from zonepulse.operators.neural import TrainConfig
+    if arch not in ("LSTM", "GRU", "Temporal CNN"):
+        raise ValueError(f"unknown architecture {arch!r}; use LSTM, GRU or Temporal CNN")
+    return TrainConfig(arch=arch, epochs=epochs, hidden=hidden)
 
 
 def train_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "GRU", epochs: int = 8,
                               hidden: int = 64) -> DataFrame:
-    """Train a global 24-step sequence model; returns the per-epoch history."""
-    from zonepulse.operators.neural import TrainConfig
+    """Train a global 24-hour sequence forecaster (LSTM, GRU or temporal CNN)
+    on every train-split horizon window, with early stopping on the
+    validation windows; returns the per-epoch losses and the kept epoch."""
     w = workload(spark, data_dir)
-    cfg = TrainConfig(arch=arch, epochs=epochs, hidden=hidden)
-    _, history = w.sequence_model(cfg)
-    rows = [(arch, h["epoch"], float(h["train_loss"]),
-             None if h["validation_loss"] is None else float(h["validation_loss"])) for h in history]
-    return spark.createDataFrame(rows, "model string, epoch int, train_loss double, validation_loss double")
+    result = w.sequence_model(_sequence_config(arch, epochs, hidden))
+    rows = [(f"{arch} 24H Forecaster", h["epoch"], float(h["train_loss"]), h["validation_loss"],
+             h["train_windows"], h["validation_windows"], h["is_best"]) for h in result.history]
+    return spark.createDataFrame(rows, "model_name string, epoch int, train_loss double, "
+                                       "validation_loss double, train_windows long, "
+                                       "validation_windows long, is_best boolean")
 
 
 def score_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "GRU", epochs: int = 8,
                               hidden: int = 64) -> DataFrame:
-    """24-step forecasts of a trained sequence model for every zone and anchor."""
+    """24-hour forecasts of a trained sequence model for every zone and
+    anchor hour: one row per zone, anchor and step with the actual count and
+    the repeat-last-24-hours benchmark beside the forecast."""
     from zonepulse.operators import neural
     w = workload(spark, data_dir)
-    cfg = neural.TrainConfig(arch=arch, epochs=epochs, hidden=hidden)
-    params, _ = w.sequence_model(cfg)
+    cfg = _sequence_config(arch, epochs, hidden)
+    result = w.sequence_model(cfg)
     win = w.horizon_windows_split
-    pred = neural.score(win, params, cfg, ["zone_id", "anchor_timestamp"])
-    actual = win.select("zone_id", "anchor_timestamp", "split",
-                        F.posexplode("y").alias("_i", "actual")).withColumn("step", (F.col("_i") + 1).cast("int"))
-    return (pred.join(actual.drop("_i"), ["zone_id", "anchor_timestamp", "step"])
-            .select("zone_id", "anchor_timestamp", "step",
-                    F.timestamp_add("HOUR", F.col("step"), F.col("anchor_timestamp")).alias("target_timestamp"),
-                    F.lit(arch).alias("model"), "split", "prediction", "actual"))
+    scored = neural.score(win, result.params, cfg, ["zone_id", "anchor_timestamp", "split", "y", "benchmark"])
+    steps = scored.select("zone_id", "anchor_timestamp", "split",
+                          F.posexplode(F.arrays_zip("forecast", "y", "benchmark")).alias("_i", "_z"))
+    return steps.select(
+        F.lit(f"{arch} 24H Forecaster").alias("model_name"), "zone_id", "anchor_timestamp",
+        F.timestamp_add("HOUR", F.col("_i") + 1, F.col("anchor_timestamp")).alias("target_timestamp"),
+        (F.col("_i") + 1).cast("int").alias("horizon_step"), "split",
+        F.col("_z")["y"].alias("y_true"), F.col("_z")["forecast"].alias("y_pred"),
+        F.col("_z")["benchmark"].alias("y_pred_benchmark"))

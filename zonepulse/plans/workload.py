@@ -208,31 +208,33 @@ class Workload:
 
     @cached_property
     def horizon_windows_split(self) -> DataFrame:
-        """Horizon windows (x: 48 steps x 7 inputs, y: next 24 counts) with a
-        time split of their anchors (70 / 15 / 15 by anchor time)."""
+        """Horizon windows with a 70 / 15 / 15 time split of their anchors:
+        ``x`` is the 48 x 7 input window flattened step by step, ``y`` the
+        next 24 counts and ``benchmark`` the last 24 counts."""
         from zonepulse.operators.sequences import horizon_windows
         from zonepulse.operators.splits import time_split
         win = horizon_windows(self.features)
         anchors = time_split(win.select(F.col("anchor_timestamp").alias("timestamp"))).select(
             F.col("timestamp").alias("anchor_timestamp"), "split")
         out = (win.join(F.broadcast(anchors), "anchor_timestamp")
-               .select("zone_id", "anchor_timestamp", "split", F.col("input_window").alias("x"),
+               .select("zone_id", "anchor_timestamp", "split", F.flatten("input_window").alias("x"),
                        F.col("target_window").alias("y"), F.col("benchmark_window").alias("benchmark"),
                        (F.col("split") == "validation").alias("is_validation")))
+        # An explicit partition count (never coalesced away) so that every
+        # core trains on its own share of the windows.
         n = max(8, self.spark.sparkContext.defaultParallelism)
         return self.stage("horizon_windows_split", out.repartition(n))
 
     def sequence_model(self, cfg):
         """Train (once per workload and settings) a sequence forecaster on
-        train and validation windows."""
+        the train and validation windows; returns a ``TrainResult``."""
         from zonepulse.operators import neural
         with self._lock:
             cache = self.__dict__.setdefault("_sequence_models", {})
-            key = (cfg.arch, cfg.hidden, cfg.epochs, cfg.lr, cfg.batch, cfg.seed)
-            if key not in cache:
+            if cfg.key() not in cache:
                 data = self.horizon_windows_split.where(F.col("split") != "test")
-                cache[key] = neural.train(data, cfg, n_in=7, n_out=24)
-            return cache[key]
+                cache[cfg.key()] = neural.train(data, cfg)
+            return cache[cfg.key()]
 
     # ---- predictions and serving -----------------------------------------
     @cached_property

@@ -20,13 +20,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Static settings for new sessions: Python tasks run NumPy kernels (sequence
+# networks) one per core, so each keeps a single BLAS thread instead of
+# starting one thread per core in every task.
+LAUNCH_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "zonepulse", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    for k, v in {**LAUNCH_CONF, **RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     apply_conf(spark)
