@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,22 +90,49 @@ STOCHASTIC_BOOSTED = LearnerSpec("Stochastic Gradient Boosting",
 LEARNERS = {s.name: s for s in (RIDGE, FOREST, BOOSTED, STOCHASTIC_BOOSTED)}
 
 
-def encoder_stages(train: DataFrame, numeric: list[str], categorical: list[str]) -> list:
-    """Encoding stages fitted later on training rows: median fill and
+def _num_literal(v) -> str:
+    """A double literal for SQL text (Catalyst folds the cast)."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def encoder_stages(train: DataFrame, numeric: list[str], categorical: list[str],
+                   median_accuracy: int = 1_000) -> list:
+    """Encoding stages fitted on training rows: median fill and
     standardisation (numeric), mode fill and one-hot with unseen values all
-    zero (categorical)."""
-    modes = train.agg(*[F.mode(F.col(c).cast("string"), deterministic=True).alias(c)
-                        for c in categorical]).first() if categorical else {}
-    fills = ", ".join(
-        f"coalesce(CAST(`{c}` AS STRING), {_sql_literal(modes[c])}) AS `_cat_{c}`" for c in categorical)
-    casts = ", ".join(f"CAST(`{c}` AS DOUBLE) AS `_num_{c}`" for c in numeric)
-    select = ", ".join(x for x in ["*", casts, fills] if x)
-    stages = [SQLTransformer(statement=f"SELECT {select} FROM __THIS__")]
-    num_in = [f"_num_{c}" for c in numeric]
-    num_filled = [f"_fill_{c}" for c in numeric]
-    stages.append(Imputer(inputCols=num_in, outputCols=num_filled, strategy="median"))
-    stages.append(VectorAssembler(inputCols=num_filled, outputCol="_num_vec", handleInvalid="keep"))
-    stages.append(StandardScaler(inputCol="_num_vec", outputCol="_num_scaled", withMean=True, withStd=True))
+    zero (categorical).
+
+    The fill values and scaling constants come from two aggregations over the
+    training rows (modes and medians first, then mean and population standard
+    deviation of the filled values). Medians are ``percentile_approx`` with
+    relative error ``1 / median_accuracy``, whose buffer is bounded however
+    many rows train. The constants become literals of one ``SQLTransformer``,
+    so the fitted encoding saves and loads with the model.
+    """
+    def num(c):
+        return F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double"))
+
+    first = train.agg(*[F.mode(F.col(f"`{c}`").cast("string"), deterministic=True).alias(f"m_{i}")
+                        for i, c in enumerate(categorical)],
+                      *[F.percentile_approx(num(c), 0.5, median_accuracy).alias(f"q_{i}")
+                        for i, c in enumerate(numeric)],
+                      F.count(F.lit(1)).alias("_n")).first()
+    medians = [first[f"q_{i}"] if first[f"q_{i}"] is not None else 0.0 for i in range(len(numeric))]
+    filled = [F.coalesce(num(c), F.lit(float(m))) for c, m in zip(numeric, medians)]
+    second = train.agg(*[F.avg(x).alias(f"a_{i}") for i, x in enumerate(filled)],
+                       *[F.stddev_pop(x).alias(f"s_{i}") for i, x in enumerate(filled)]).first() \
+        if numeric else {}
+    parts = ["*"]
+    for i, (c, m) in enumerate(zip(numeric, medians)):
+        mean = second[f"a_{i}"] or 0.0
+        std = second[f"s_{i}"] or 0.0
+        x = (f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), {_num_literal(m)}) "
+             f"- {_num_literal(mean)}")
+        parts.append(f"({x}) / {_num_literal(std)} AS `_std_{c}`" if std > 0 else f"({x}) AS `_std_{c}`")
+    for i, c in enumerate(categorical):
+        parts.append(f"coalesce(CAST(`{c}` AS STRING), {_sql_literal(first[f'm_{i}'])}) AS `_cat_{c}`")
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(parts)} FROM __THIS__")]
+    stages.append(VectorAssembler(inputCols=[f"_std_{c}" for c in numeric], outputCol="_num_scaled",
+                                  handleInvalid="keep"))
     cat_idx = [f"_idx_{c}" for c in categorical]
     cat_vec = [f"_ohe_{c}" for c in categorical]
     if categorical:
@@ -128,7 +155,7 @@ def make_learner(spec: LearnerSpec, train: DataFrame, seed: int = 42):
     if spec.name == RIDGE.name:
         # sklearn-style ridge (||y - Xw||^2 + alpha ||w||^2) on standardised
         # inputs equals MLlib's objective with regParam = alpha * std(y) / n.
-        st = train.agg(F.count(TARGET).alias("n"), F.stddev_pop(F.col(TARGET).cast("double")).alias("s")).first()
+        st = train.agg(F.count("label").alias("n"), F.stddev_pop(F.col("label")).alias("s")).first()
         n, s = max(st["n"] or 1, 1), st["s"] or 1.0
         return LinearRegression(featuresCol="features", labelCol="label", regParam=p["alpha"] * s / n,
                                 elasticNetParam=0.0, standardization=False, solver="normal")
@@ -146,18 +173,36 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(TARGET).cast("double"))
 
 
+def _model_columns(df: DataFrame, feature_set: str) -> DataFrame:
+    numeric, categorical = FEATURE_SETS[feature_set]
+    keep = ["label", *numeric, *[c for c in categorical if c not in numeric]]
+    return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
 def fit_pipeline(train: DataFrame, spec: LearnerSpec, feature_set: str = "contextual",
                  seed: int = 42) -> PipelineModel:
-    """Fit encoding and learner on training rows."""
+    """Fit encoding and learner on training rows.
+
+    The encoding statistics, the indexer and the learner each pass over the
+    training rows, so the model columns of those rows are persisted (memory,
+    spilling to disk) for the length of the fit.
+    """
     numeric, categorical = FEATURE_SETS[feature_set]
-    t = with_label(train)
-    stages = encoder_stages(t, numeric, categorical) + [make_learner(spec, t, seed)]
-    return Pipeline(stages=stages).fit(t)
+    t = _model_columns(with_label(train), feature_set).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stages = encoder_stages(t, numeric, categorical) + [make_learner(spec, t, seed)]
+        return Pipeline(stages=stages).fit(t)
+    finally:
+        t.unpersist()
 
 
 def fit_encoder(train: DataFrame, feature_set: str = "contextual") -> PipelineModel:
     numeric, categorical = FEATURE_SETS[feature_set]
-    return Pipeline(stages=encoder_stages(train, numeric, categorical)).fit(train)
+    t = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=encoder_stages(t, numeric, categorical)).fit(t)
+    finally:
+        t.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -138,9 +138,11 @@ def prediction_errors(preds: DataFrame, zones: DataFrame, model: str | None = No
     out = p.join(z, "zone_id", "left").select(
         "model", "scenario", "timestamp", "zone_id", "zone_name", "borough", "actual", "predicted",
         err.alias("error"), F.abs(err).alias("abs_error"))
+    # The actual value ends the ordering so that the cut at ``limit`` is
+    # the same on every run.
     return out.orderBy(F.col("model").asc_nulls_last(), F.col("timestamp").asc_nulls_last(),
                        F.col("zone_id").asc_nulls_last(), F.col("scenario").asc_nulls_last(),
-                       F.col("predicted").asc_nulls_last()).limit(limit)
+                       F.col("predicted").asc_nulls_last(), F.col("actual").asc_nulls_last()).limit(limit)
 
 
 def actual_vs_predicted(preds: DataFrame) -> DataFrame:

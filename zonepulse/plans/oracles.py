@@ -872,7 +872,77 @@ FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT N
 REFRESH_PANEL_MONTHS_SQL = "WITH " + PANEL_CTE + """
 SELECT zone_id, timestamp, pickup_count, median_duration_minutes FROM panel"""
 
+# Snapshot summary at the latest panel hour (no borough filter, no limit).
+SNAPSHOT_SUMMARY_SQL = "WITH " + SERVING_CTE + """,
+snap AS (SELECT * FROM serving WHERE timestamp = (SELECT hi FROM latest)),
+wx AS (SELECT weather_category AS v, count(*) AS n FROM snap WHERE weather_category IS NOT NULL GROUP BY 1),
+src AS (SELECT source AS v, count(*) AS n FROM snap WHERE source IS NOT NULL GROUP BY 1),
+boro AS (SELECT borough AS v, sum(pred) AS s FROM snap WHERE borough IS NOT NULL GROUP BY 1)
+SELECT sum(pred) AS total_pred,
+  count(*) FILTER (WHERE ratio >= 1.35) AS high_pressure_zones,
+  count(*) FILTER (WHERE incident_flag = 1 OR zone_incident_count > 0) AS incident_rows,
+  (SELECT v FROM wx ORDER BY n DESC, v LIMIT 1) AS weather_mode,
+  (SELECT v FROM src ORDER BY n DESC, v LIMIT 1) AS source_mode,
+  (SELECT v FROM boro ORDER BY s DESC NULLS LAST, v LIMIT 1) AS top_borough,
+  avg(temperature) AS mean_temperature, avg(precipitation) AS mean_precipitation
+FROM snap"""
+
+# History of the busiest zone (most panel pickups, lowest id on ties) over the last 168 hours.
+ZONE_HISTORY_SQL = "WITH " + SERVING_CTE + """,
+top AS (SELECT zone_id FROM panel GROUP BY zone_id ORDER BY sum(pickup_count) DESC, zone_id LIMIT 1)
+SELECT timestamp, pickup_count, pred, source, ratio, label, temperature, precipitation, incident_flag,
+       event_flag, disruption_score
+FROM serving
+WHERE zone_id = (SELECT zone_id FROM top)
+  AND timestamp >= (SELECT hi FROM latest) - INTERVAL 168 HOUR AND timestamp <= (SELECT hi FROM latest)
+ORDER BY timestamp"""
+
+# Stored prediction errors within 168 hours of the latest stored time, first 5,000 in order.
+PREDICTION_ERRORS_SQL = "WITH " + ZONE_DIMENSION_CTE + "," + PREDICTIONS_CTE + """,
+bound AS (SELECT max(timestamp) AS hi FROM preds)
+SELECT p.model, p.scenario, p.timestamp, p.zone_id, z.zone_name, z.borough, p.actual, p.predicted,
+       p.predicted - p.actual AS error, abs(p.predicted - p.actual) AS abs_error
+FROM preds p LEFT JOIN zone_dim z USING (zone_id)
+WHERE p.timestamp >= (SELECT hi FROM bound) - INTERVAL 168 HOUR
+ORDER BY p.model NULLS LAST, p.timestamp NULLS LAST, p.zone_id NULLS LAST, p.scenario NULLS LAST,
+         p.predicted NULLS LAST, p.actual NULLS LAST
+LIMIT 5000"""
+
+# Landed columns of each profiled table, in file order.
+PROFILED_COLUMNS = {
+    "taxi_trips": ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
+                   "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
+                   "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                   "improvement_surcharge", "total_amount", "source_file"],
+    "taxi_zones": ["LocationID", "Borough", "Zone", "service_zone"],
+    "weather_readings": ["time", "temperature_2m", "precipitation", "snowfall", "wind_speed_10m",
+                         "relative_humidity_2m", "weather_code", "visibility"],
+    "collisions": ["collision_id", "crash_date", "crash_time", "borough", "latitude", "longitude",
+                   "number_of_persons_injured", "number_of_persons_killed"],
+    "city_events": ["start_time", "end_time", "zone_id", "event_name", "event_intensity"],
+    "road_closures": ["start_time", "end_time", "zone_id", "closure_name", "closure_severity"],
+    "model_predictions": ["timestamp", "zone_id", "model_name", "scenario", "y_true", "y_pred"],
+}
+
+_SPARK_TYPE = """CASE any_value(typeof({c})) WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+  WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' END"""
+
+
+def _missing(table: str, c: str) -> str:
+    q = f'"{c}"'
+    miss = f"{q} IS NULL OR (typeof({q}) = 'DOUBLE' AND isnan(TRY_CAST({q} AS DOUBLE)))"
+    return (f"SELECT '{table}' AS dataset, '{c}' AS \"column\", count(*) FILTER (WHERE {miss}) AS missing_count, "
+            f"CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE {miss}) / count(*) ELSE 0.0 END "
+            f"AS missing_pct, {_SPARK_TYPE.format(c=q)} AS dtype FROM {table}")
+
+
+MISSING_PROFILE_SQL = "\nUNION ALL\n".join(_missing(t, c) for t, cols in PROFILED_COLUMNS.items() for c in cols)
+
 ORACLES = {
+    "snapshot_summary": SNAPSHOT_SUMMARY_SQL,
+    "zone_history": ZONE_HISTORY_SQL,
+    "prediction_errors": PREDICTION_ERRORS_SQL,
+    "missing_profile": MISSING_PROFILE_SQL,
     "live_zone_hour_counts": LIVE_ZONE_HOUR_COUNTS_SQL,
     "refresh_panel_months": REFRESH_PANEL_MONTHS_SQL,
     "zone_dimension": ZONE_DIMENSION_SQL,
