@@ -938,6 +938,7 @@ def _missing(table: str, c: str) -> str:
 
 MISSING_PROFILE_SQL = "\nUNION ALL\n".join(_missing(t, c) for t, cols in PROFILED_COLUMNS.items() for c in cols)
 
+
 ORACLES = {
     "snapshot_summary": SNAPSHOT_SUMMARY_SQL,
     "zone_history": ZONE_HISTORY_SQL,
