@@ -98,3 +98,21 @@ def test_live_counts_restart_and_late_rows(spark):
         assert got == {(3, 1): (3, 25.0), (4, 2): (1, 0.0)}
     finally:
         shutil.rmtree(root)
+
+
+def test_live_counts_with_lateness_bound(spark):
+    root = tempfile.mkdtemp(prefix="zonepulse-test-")
+    try:
+        src = os.path.join(root, "incoming")
+        os.makedirs(src)
+        _land_file([_trip(1, 2, 3, 1), _trip(1, 2, 10, 1)], os.path.join(src, "taxi_trips_a.parquet"))
+        out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+        live_counts.run_live_counts(spark, src, out, ckpt, allowed_lateness="2 hours")
+        # With the watermark at 08:00, a record for 03:00 is too late; one for 09:00 still counts.
+        _land_file([_trip(1, 2, 3, 1), _trip(1, 2, 9, 1)], os.path.join(src, "taxi_trips_b.parquet"))
+        live_counts.run_live_counts(spark, src, out, ckpt, allowed_lateness="2 hours")
+        got = {(r["timestamp"].hour, r["zone_id"]): r["trips"]
+               for r in live_counts.read_live_counts(spark, out).collect()}
+        assert got == {(3, 1): 1, (9, 1): 1, (10, 1): 1}
+    finally:
+        shutil.rmtree(root)

@@ -1,8 +1,11 @@
 """Zone-hour pickup counts maintained from trip files arriving as a stream.
 
-The stream groups trips by (pickup hour, pickup zone) with no watermark, so
-rows arriving late and in any order still count in their own hour; the
-state holds one row per zone-hour. Each micro-batch emits the new totals of
+By default the stream groups trips by (pickup hour, pickup zone) with no
+watermark, so rows arriving late and in any order still count in their own
+hour; the state holds one row per zone-hour seen. Given ``allowed_lateness``
+(for example ``"48 hours"``), a watermark on the pickup hour lets Spark drop
+the state of hours older than the lateness bound, keeping state bounded on a
+stream that runs for years; records later than the bound are then ignored. Each micro-batch emits the new totals of
 the keys it touched (update mode) and writes them under its batch id, which
 makes a replayed batch overwrite its own output: with the checkpoint this
 gives exactly-once results across restarts. Reading the table takes, per
@@ -23,17 +26,25 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 
 def counts_stream(spark: SparkSession, source_dir: str, file_glob: str = "taxi_trips*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, allowed_lateness: str | None = None) -> DataFrame:
     """Streaming aggregate of trips per pickup hour and zone."""
     reader = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     trips = reader.parquet(source_dir)
     fare = F.col("fare_amount")
-    return (trips.where(F.col("tpep_pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
-            .groupBy(hour_floor("tpep_pickup_datetime").alias("timestamp"), F.col("PULocationID").alias("zone_id"))
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 F.coalesce(F.sum(F.when(fare.isNotNull() & ~F.isnan(fare), fare)), F.lit(0.0)).alias("fare_sum")))
+    keyed = (trips.where(F.col("tpep_pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
+             .withColumn("timestamp", hour_floor("tpep_pickup_datetime")))
+    aggs = [F.count(F.lit(1)).alias("trips"),
+            F.coalesce(F.sum(F.when(fare.isNotNull() & ~F.isnan(fare), fare)), F.lit(0.0)).alias("fare_sum")]
+    if not allowed_lateness:
+        return keyed.groupBy("timestamp", F.col("PULocationID").alias("zone_id")).agg(*aggs)
+    # Watermarks need a zoned timestamp; with the session in UTC the wall-clock
+    # hour converts to it and back unchanged.
+    zoned = keyed.withColumn("_event_hour", F.col("timestamp").cast("timestamp"))
+    return (zoned.withWatermark("_event_hour", allowed_lateness)
+            .groupBy("_event_hour", F.col("PULocationID").alias("zone_id")).agg(*aggs)
+            .select(F.col("_event_hour").cast("timestamp_ntz").alias("timestamp"), "zone_id", "trips", "fare_sum"))
 
 
 def _writer(updates_dir: str):
@@ -44,14 +55,15 @@ def _writer(updates_dir: str):
 
 
 def run_live_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
-                    file_glob: str = "taxi_trips*.parquet", max_files_per_trigger: int | None = None) -> None:
+                    file_glob: str = "taxi_trips*.parquet", max_files_per_trigger: int | None = None,
+                    allowed_lateness: str | None = None) -> None:
     """Process every file available now, then stop (restartable)."""
     try:
         if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     except Exception:
         pass
-    q = (counts_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    q = (counts_stream(spark, source_dir, file_glob, max_files_per_trigger, allowed_lateness)
          .writeStream.outputMode("update")
          .foreachBatch(_writer(os.path.join(output_dir, "updates")))
          .option("checkpointLocation", checkpoint)
