@@ -74,6 +74,11 @@ class Workload:
     def raw(self, name: str) -> DataFrame:
         if name == "taxi_trips":
             return read_trips(self.spark, self.data_dir)
+        if "://" not in self.data_dir and not os.path.exists(table_path(self.data_dir, name)):
+            from zonepulse.sources.landed import read_delivered
+            delivered = read_delivered(self.spark, self.data_dir, name)
+            if delivered is not None:
+                return delivered
         return read_table(self.spark, self.data_dir, name)
 
     def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
