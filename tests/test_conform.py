@@ -1,0 +1,44 @@
+"""Serving sources: aliases, required columns, priority and zone attributes."""
+
+from __future__ import annotations
+
+import os
+import shutil
+import tempfile
+from datetime import datetime
+
+from zonepulse.sources.conform import TARGET, read_plan, read_serving_source
+
+
+def test_read_plan_prefers_first_alias_and_needs_required():
+    plan = read_plan(["ts", "datetime", "PULocationID", "Zone", "pickup_count", "pickup_count_roll_mean_24", TARGET])
+    assert plan["timestamp"] == "datetime" and plan["zone_id"] == "PULocationID" and plan["zone_name"] == "Zone"
+    assert read_plan(["timestamp", "zone_id", "pickup_count", TARGET]) is None
+
+
+def test_first_usable_source_wins(spark):
+    root = tempfile.mkdtemp(prefix="zonepulse-test-")
+    try:
+        t = datetime(2024, 1, 5, 8)
+        # Lacks the rolling mean: skipped.
+        spark.createDataFrame([(t, 1, 3)], "timestamp timestamp_ntz, zone_id int, pickup_count long") \
+            .write.parquet(os.path.join(root, "narrow"))
+        # Usable, with other physical names and a row without a zone id.
+        spark.createDataFrame([(t, "7", 4, 2.0, 5, "Made-up Zone"), (t, None, 1, 1.0, 1, None),
+                               (t, "9.0", 0, 0.5, 2, None)],
+                              "hour_start timestamp_ntz, PULocationID string, pickup_count long, "
+                              f"pickup_count_roll_mean_24 double, {TARGET} long, Zone string") \
+            .write.parquet(os.path.join(root, "features"))
+        zones = spark.createDataFrame([(7, "Lookup Seven", "East", "Yellow"), (9, "Lookup Nine", "West", "Boro")],
+                                      "zone_id int, zone_name string, borough string, service_zone string")
+        candidates = [(os.path.join(root, "missing"), "light"), (os.path.join(root, "narrow"), "narrow"),
+                      (os.path.join(root, "features"), "zone_hour_features")]
+        df, tag = read_serving_source(spark, candidates, zones)
+        assert tag == "zone_hour_features"
+        got = {r["zone_id"]: (r["zone_name"], r["borough"], r["service_zone"], r["source_tag"], r["timestamp"])
+               for r in df.collect()}
+        assert got == {7: ("Made-up Zone", "East", "Yellow", "zone_hour_features", t),
+                       9: ("Lookup Nine", "West", "Boro", "zone_hour_features", t)}
+        assert read_serving_source(spark, candidates[:2], zones) is None
+    finally:
+        shutil.rmtree(root)
