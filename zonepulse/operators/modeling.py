@@ -160,9 +160,13 @@ def make_learner(spec: LearnerSpec, train: DataFrame, seed: int = 42):
         return LinearRegression(featuresCol="features", labelCol="label", regParam=p["alpha"] * s / n,
                                 elasticNetParam=0.0, standardization=False, solver="normal")
     if spec.name == FOREST.name:
+        # Deep trees: cached node ids (checkpointed to the shared checkpoint
+        # folder) spare re-walking every tree on each pass, and a larger
+        # aggregation budget splits more nodes per pass over the rows.
         return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=p["numTrees"],
                                      maxDepth=p["maxDepth"], minInstancesPerNode=p["minInstancesPerNode"],
-                                     featureSubsetStrategy="all", seed=seed)
+                                     featureSubsetStrategy="all", seed=seed, cacheNodeIds=True,
+                                     maxMemoryInMB=2048, checkpointInterval=10)
     if spec.name in (BOOSTED.name, STOCHASTIC_BOOSTED.name):
         kw = {k: v for k, v in p.items()}
         return GBTRegressor(featuresCol="features", labelCol="label", seed=seed, **kw)
