@@ -17,9 +17,13 @@ from zonepulse.operators import cleaning, panel, zones
 from zonepulse.sources.tables import read_table, read_trips
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Overwrite ``path`` with ``df`` as Parquet, CSV (with header) or JSON."""
-    w = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> str:
+    """Write ``df`` to ``path`` as Parquet, CSV (with header) or JSON.
+
+    By default an existing ``path`` is an error, so nothing a caller names is
+    ever deleted; a store that manages its own files passes ``overwrite``."""
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
@@ -99,7 +103,7 @@ class PanelStore:
         zd = zones.zone_dimension(read_table(self.spark, data_dir, "taxi_zones"))
         new = panel.dense_panel(agg, zd).withColumn("month", F.date_format("timestamp", "yyyy-MM"))
         if not only_changed:
-            write_table(new, self.panel_path, partition_by=["month"])
+            write_table(new, self.panel_path, partition_by=["month"], mode="overwrite")
             return
         old = self.spark.read.parquet(self.panel_path)
         cols = new.columns
@@ -111,15 +115,15 @@ class PanelStore:
         kept = {r["month"] for r in new.select("month").distinct().collect()}
         if any(m not in kept for m in changed):
             # A whole month left the panel: rewrite it entirely.
-            write_table(new, self.panel_path + "_next", partition_by=["month"])
+            write_table(new, self.panel_path + "_next", partition_by=["month"], mode="overwrite")
             write_table(self.spark.read.parquet(self.panel_path + "_next"), self.panel_path,
-                        partition_by=["month"])
+                        partition_by=["month"], mode="overwrite")
             return
         replace_months(new.where(F.col("month").isin(changed)), self.panel_path)
 
     def build(self, data_dir: str) -> None:
         """Initial load of every month."""
-        write_table(self._aggregate(data_dir, None), self.agg_path, partition_by=["month"])
+        write_table(self._aggregate(data_dir, None), self.agg_path, partition_by=["month"], mode="overwrite")
         self._write_panel(data_dir, only_changed=False)
 
     def refresh(self, data_dir: str, months: list[str]) -> None:
