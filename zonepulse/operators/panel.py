@@ -16,7 +16,10 @@ def zone_hour_aggregate(clean: DataFrame) -> DataFrame:
     All aggregates combine partially on the map side, so a hot zone does not
     concentrate rows in one task. Distinct drop-off zones are collected as a
     set bounded by the zone catalogue, which avoids the expand-and-reshuffle
-    plan of a distinct count next to other aggregates.
+    plan of a distinct count next to other aggregates. The exact median keeps
+    one count per distinct duration of a zone-hour; cleaning admits only
+    durations of 1 to 180 minutes, so with clocks in whole seconds that is at
+    most 10,741 entries however many trips share the hour.
     """
     return (clean.groupBy(F.col("pickup_hour").alias("timestamp"),
                           F.col("PULocationID").alias("zone_id"))

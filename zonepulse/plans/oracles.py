@@ -939,7 +939,33 @@ def _missing(table: str, c: str) -> str:
 MISSING_PROFILE_SQL = "\nUNION ALL\n".join(_missing(t, c) for t, cols in PROFILED_COLUMNS.items() for c in cols)
 
 
+# Per-hour coded alerts: first active zone of the priority ranking, top pressure zone (ratio >= 1.15),
+# peak borough and wet or snowy hours.
+ALERTS_SQL = "WITH " + PEAK_CTE + """,
+ranked AS (
+  SELECT timestamp, zone_id, borough, active, score,
+    row_number() OVER (PARTITION BY timestamp ORDER BY coalesce(pred, 0) DESC, coalesce(ratio, 0) DESC,
+                       coalesce(score, 0) DESC, zone_name ASC NULLS LAST, zone_id) AS rank
+  FROM serving),
+ctx_zone AS (
+  SELECT timestamp, 'context_zone' AS code, zone_id, borough, score::DOUBLE AS value
+  FROM (SELECT *, row_number() OVER (PARTITION BY timestamp ORDER BY rank) AS r FROM ranked WHERE active)
+  WHERE r = 1),
+press AS (
+  SELECT timestamp, 'pressure_zone' AS code, zone_id, borough, ratio AS value
+  FROM (SELECT *, row_number() OVER (PARTITION BY timestamp ORDER BY ratio DESC, zone_id) AS r
+        FROM serving WHERE ratio IS NOT NULL)
+  WHERE r = 1 AND ratio >= 1.15),
+pk AS (SELECT timestamp, 'peak_borough' AS code, NULL::INT AS zone_id, borough, mean_ratio AS value FROM peaks),
+wet AS (
+  SELECT timestamp, 'weather' AS code, NULL::INT AS zone_id, NULL::VARCHAR AS borough,
+         coalesce(precipitation, 0.0) + coalesce(snowfall, 0.0) AS value
+  FROM weather
+  WHERE timestamp IN (SELECT DISTINCT timestamp FROM serving) AND (precipitation > 0 OR snowfall > 0))
+SELECT * FROM ctx_zone UNION ALL SELECT * FROM press UNION ALL SELECT * FROM pk UNION ALL SELECT * FROM wet"""
+
 ORACLES = {
+    "alerts": ALERTS_SQL,
     "snapshot_summary": SNAPSHOT_SUMMARY_SQL,
     "zone_history": ZONE_HISTORY_SQL,
     "prediction_errors": PREDICTION_ERRORS_SQL,
