@@ -964,7 +964,29 @@ wet AS (
   WHERE timestamp IN (SELECT DISTINCT timestamp FROM serving) AND (precipitation > 0 OR snowfall > 0))
 SELECT * FROM ctx_zone UNION ALL SELECT * FROM press UNION ALL SELECT * FROM pk UNION ALL SELECT * FROM wet"""
 
+# Naive 24-hour forecast from the last 24 hours up to the latest hour - 24, beside stored XGBoost
+# predictions for the hour before each target and the actual counts.
+FORECAST_VS_ACTUAL_SQL = "WITH " + PANEL_CTE + "," + PREDICTIONS_CTE + """,
+cut AS (SELECT max(timestamp) - INTERVAL 24 HOUR AS c FROM panel),
+last AS (
+  SELECT zone_id, timestamp, pickup_count,
+         row_number() OVER (PARTITION BY zone_id ORDER BY timestamp DESC) AS rn
+  FROM panel WHERE timestamp <= (SELECT c FROM cut)),
+ok AS (SELECT zone_id, max(timestamp) AS last_ts FROM last WHERE rn <= 24 GROUP BY zone_id HAVING count(*) = 24),
+naive AS (
+  SELECT l.zone_id, (25 - l.rn)::INT AS step, ok.last_ts + to_hours((25 - l.rn)::BIGINT) AS target_timestamp,
+         l.pickup_count::DOUBLE AS naive
+  FROM last l JOIN ok USING (zone_id) WHERE l.rn <= 24),
+stored AS (
+  SELECT zone_id, timestamp + INTERVAL 1 HOUR AS target_timestamp, avg(predicted) AS stored_pred
+  FROM preds WHERE model = 'XGBoost' GROUP BY 1, 2)
+SELECT n.zone_id, n.step, n.target_timestamp, n.naive, s.stored_pred AS model, p.pickup_count AS actual
+FROM naive n
+LEFT JOIN panel p ON p.zone_id = n.zone_id AND p.timestamp = n.target_timestamp
+LEFT JOIN stored s ON s.zone_id = n.zone_id AND s.target_timestamp = n.target_timestamp"""
+
 ORACLES = {
+    "forecast_vs_actual": FORECAST_VS_ACTUAL_SQL,
     "alerts": ALERTS_SQL,
     "snapshot_summary": SNAPSHOT_SUMMARY_SQL,
     "zone_history": ZONE_HISTORY_SQL,
