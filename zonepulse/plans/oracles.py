@@ -985,7 +985,24 @@ FROM naive n
 LEFT JOIN panel p ON p.zone_id = n.zone_id AND p.timestamp = n.target_timestamp
 LEFT JOIN stored s ON s.zone_id = n.zone_id AND s.target_timestamp = n.target_timestamp"""
 
+# As-of lookup of borough trend rows for each requested time (a missing time means the latest trend hour).
+ASOF_LOOKUP_SQL = BOROUGH_TREND_SQL.replace("SELECT timestamp, borough, sum(pickup_count)", """,
+trend AS (SELECT timestamp, borough, sum(pickup_count)""", 1).replace(
+    "GROUP BY timestamp, borough", "GROUP BY timestamp, borough)", 1) + """,
+trend_hours AS (SELECT DISTINCT timestamp FROM trend),
+probes AS (
+  SELECT DISTINCT coalesce(try_strptime(replace(trim(timestamp), 'T', ' '), '%Y-%m-%d %H:%M'),
+                           (SELECT max(timestamp) FROM trend_hours)) AS probe
+  FROM simulation_requests),
+matched AS (
+  SELECT probe, coalesce((SELECT max(h.timestamp) FROM trend_hours h WHERE h.timestamp <= p.probe),
+                         (SELECT min(timestamp) FROM trend_hours)) AS matched
+  FROM probes p)
+SELECT m.probe, m.matched, m.probe = m.matched AS exact, t.borough, t.pred, t.mean_ratio
+FROM matched m JOIN trend t ON t.timestamp = m.matched"""
+
 ORACLES = {
+    "asof_lookup": ASOF_LOOKUP_SQL,
     "forecast_vs_actual": FORECAST_VS_ACTUAL_SQL,
     "alerts": ALERTS_SQL,
     "snapshot_summary": SNAPSHOT_SUMMARY_SQL,
