@@ -1001,7 +1001,71 @@ matched AS (
 SELECT m.probe, m.matched, m.probe = m.matched AS exact, t.borough, t.pred, t.mean_ratio
 FROM matched m JOIN trend t ON t.timestamp = m.matched"""
 
+_WHATIF_COLS = ["temperature", "precipitation", "snowfall", "event_intensity_score", "disruption_score",
+                "incident_flag", "road_closure_flag"]
+
+
+def _up(c: str) -> str:
+    return f"(CASE WHEN r_{c} IS NULL THEN 0.0 ELSE greatest(r_{c} - b_{c}, 0.0) END)"
+
+
+def _down(c: str) -> str:
+    return f"(CASE WHEN r_{c} IS NULL THEN 0.0 ELSE greatest(b_{c} - r_{c}, 0.0) END)"
+
+
+# What-if requests scored at their hour (or the zone's latest) with the override multiplier.
+WHATIF_OVERRIDES_SQL = "WITH " + SERVING_CTE + """,
+req_keys AS (
+  SELECT *, regexp_replace(lower(trim(model_name)), '[\\s_\\-]', '', 'g') AS k1 FROM simulation_requests),
+req AS (
+  SELECT request_id, zone_id, try_strptime(replace(trim(timestamp), 'T', ' '), '%Y-%m-%d %H:%M') AS req_ts,
+    coalesce(CASE WHEN trim(model_name) IS NULL OR trim(model_name) = '' THEN NULL
+                  ELSE coalesce((SELECT v FROM """ + MODEL_ALIAS_VALUES + """ WHERE a.k = k1),
+                                (SELECT v FROM """ + MODEL_ALIAS_VALUES + """ WHERE a.k = replace(k1, '24hforecaster', '')),
+                                trim(model_name)) END, 'XGBoost') AS req_model,
+    """ + ", ".join(f"{c} AS r_{c}" for c in _WHATIF_COLS) + """,
+    pickup_count_roll_mean_24 AS r_roll24, actual_next_hour_pickups AS r_actual
+  FROM req_keys),
+wf AS (
+  SELECT f.zone_id, f.timestamp, f.pickup_count, f.target_pickup_count_next_hour AS target,
+         f.pickup_count_roll_mean_24 AS b_roll24,
+         """ + ", ".join(f"coalesce(c.{c}::DOUBLE, 0.0) AS b_{c}" for c in _WHATIF_COLS) + """
+  FROM feat f JOIN ctx c USING (zone_id, timestamp)),
+wf_latest AS (SELECT zone_id, max(timestamp) AS latest FROM wf GROUP BY zone_id),
+chosen AS (
+  SELECT r.*, CASE WHEN EXISTS (SELECT 1 FROM wf x WHERE x.zone_id = r.zone_id AND x.timestamp = r.req_ts)
+                   THEN r.req_ts ELSE l.latest END AS ts
+  FROM req r JOIN wf_latest l USING (zone_id)),
+stored_by_model AS (SELECT model, timestamp, zone_id, avg(predicted) AS stored FROM preds GROUP BY 1, 2, 3),
+j AS (
+  SELECT ch.*, w.pickup_count, w.target, w.b_roll24, """ + ", ".join(f"w.b_{c}" for c in _WHATIF_COLS) + """,
+         coalesce(s.stored, w.target::DOUBLE, w.pickup_count::DOUBLE, 0.0) AS base
+  FROM chosen ch
+  LEFT JOIN wf w ON w.zone_id = ch.zone_id AND w.timestamp = ch.ts
+  LEFT JOIN stored_by_model s ON s.model = ch.req_model AND s.timestamp = ch.ts AND s.zone_id = ch.zone_id),
+m AS (
+  SELECT *, least(greatest(1.0 + 0.06 * """ + _up("precipitation") + """ - 0.08 * """ + _down("precipitation") + """
+      + 0.10 * """ + _up("snowfall") + """
+      + 0.005 * greatest(15.0 - greatest((CASE WHEN r_temperature IS NULL THEN 0.0 ELSE r_temperature - b_temperature END)
+                                         + (CASE WHEN b_temperature IS NULL OR b_temperature = 0 THEN 10.0
+                                                 ELSE b_temperature END), -20.0), 0.0)
+      + 0.12 * """ + _up("event_intensity_score") + """ + 0.08 * """ + _up("disruption_score") + """
+      + 0.05 * """ + _up("incident_flag") + """ + 0.06 * """ + _up("road_closure_flag") + """, 0.5), 1.8) AS mult
+  FROM j),
+sc AS (SELECT *, greatest(base * mult, 0.0) AS scenario, coalesce(r_roll24, b_roll24) AS denom FROM m),
+rt AS (
+  SELECT *, CASE WHEN base IS NOT NULL AND denom > 0 THEN base / denom END AS base_ratio,
+            CASE WHEN scenario IS NOT NULL AND denom > 0 THEN scenario / denom END AS scenario_ratio
+  FROM sc)
+SELECT request_id, zone_id, ts AS timestamp, base, scenario, scenario - base AS delta,
+  CASE WHEN base > 0 THEN 100.0 * (scenario - base) / base END AS pct, base_ratio, scenario_ratio,
+  CASE WHEN scenario_ratio IS NULL OR isnan(scenario_ratio) THEN 'Unavailable' WHEN scenario_ratio >= 1.35 THEN 'High'
+       WHEN scenario_ratio >= 1.15 THEN 'Elevated' WHEN scenario_ratio >= 0.8 THEN 'Typical' ELSE 'Low' END AS label,
+  abs(scenario - r_actual) AS abs_error
+FROM rt"""
+
 ORACLES = {
+    "whatif_overrides": WHATIF_OVERRIDES_SQL,
     "asof_lookup": ASOF_LOOKUP_SQL,
     "forecast_vs_actual": FORECAST_VS_ACTUAL_SQL,
     "alerts": ALERTS_SQL,
