@@ -1064,7 +1064,38 @@ SELECT request_id, zone_id, ts AS timestamp, base, scenario, scenario - base AS
   abs(scenario - r_actual) AS abs_error
 FROM rt"""
 
+_TRIP_COLS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+              "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+              "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+              "source_file"]
+
+# Quarantine: each distinct rejected raw row with its first failing stage (and the raw rows it stands
+# for), plus the extra copies of every row that has both times, listed as duplicates.
+REJECTED_TRIPS_SQL = "WITH " + ZONE_DIMENSION_CTE + """,
+rej_base AS (
+  SELECT g.*, (tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL) AS has_ts,
+    coalesce(strftime(tpep_pickup_datetime, '%Y-%m') = regexp_extract(source_file, '(\\d{4}-\\d{2})', 1), false)
+      AS month_ok,
+    (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60000000.0::DOUBLE AS trip_duration_minutes,
+    CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS dist
+  FROM (SELECT *, count(*) AS copies FROM taxi_trips GROUP BY ALL) g),
+rej_rules AS (SELECT *, """ + _RULES + """ FROM rej_base),
+rej_stage AS (
+  SELECT *, CASE WHEN NOT has_ts THEN 'missing_timestamp' WHEN NOT month_ok THEN 'source_month'
+    WHEN duration_low OR duration_high OR distance_low OR distance_high OR fare OR total OR passengers
+         OR missing_zone THEN 'outlier'
+    WHEN NOT (coalesce(PULocationID IN (SELECT zone_id FROM zone_dim), false)
+              AND coalesce(DOLocationID IN (SELECT zone_id FROM zone_dim), false)) THEN 'unknown_zone'
+    ELSE 'clean' END AS stage
+  FROM rej_rules)
+SELECT """ + ", ".join(_TRIP_COLS) + """, stage, (CASE WHEN has_ts THEN 1 ELSE copies END)::BIGINT AS rows
+FROM rej_stage WHERE stage <> 'clean'
+UNION ALL
+SELECT """ + ", ".join(_TRIP_COLS) + """, 'duplicate' AS stage, (copies - 1)::BIGINT AS rows
+FROM rej_stage WHERE has_ts AND copies > 1"""
+
 ORACLES = {
+    "rejected_trips": REJECTED_TRIPS_SQL,
     "whatif_overrides": WHATIF_OVERRIDES_SQL,
     "asof_lookup": ASOF_LOOKUP_SQL,
     "forecast_vs_actual": FORECAST_VS_ACTUAL_SQL,
