@@ -149,3 +149,35 @@ def actual_vs_predicted(preds: DataFrame) -> DataFrame:
     return preds.groupBy("model", "timestamp").agg(
         F.avg("actual").alias("mean_actual"), F.avg("predicted").alias("mean_predicted"),
         F.count(F.lit(1)).alias("rows"))
+
+
+HEATMAP_METRICS = {"pressure_ratio": "ratio", "predicted_pickups": "pred", "pickup_count": "pickup_count",
+                   "incident_context": "zone_incident_count"}
+
+
+def zone_hour_heatmap(serving: DataFrame, zone_flags: DataFrame, hours: int = 168, top_n: int = 20,
+                      metric: str = "pressure_ratio") -> DataFrame:
+    """Hourly values of the ``top_n`` catalogue zones with the highest mean of
+    ``metric`` over the trailing window (ties by zone id), one row per zone
+    and window hour. Zones are ranked over their non-null values; when no
+    zone has one, the first ``top_n`` zone ids are shown.
+
+    The ranking is one row per zone (bounded by the zone catalogue), so the
+    chosen ids are broadcast back to the window's rows.
+    """
+    col_name = HEATMAP_METRICS.get(metric, "ratio")
+    ok = zone_flags.where(F.col("catalogue")).select("zone_id")
+    rows = (trailing(serving, hours).join(F.broadcast(ok), "zone_id", "left_semi")
+            .select("zone_id", "zone_name", "borough", "timestamp",
+                    F.col(col_name).cast("double").alias("value")))
+    per_zone = rows.groupBy("zone_id").agg(F.avg("value").alias("_mean"))
+    order = Window.orderBy(F.col("_mean").desc_nulls_last(), F.col("zone_id"))
+    have_values = F.max(F.col("_mean").isNotNull().cast("int")).over(Window.partitionBy())
+    ranked = (per_zone.withColumn("_any", have_values)
+              .where((F.col("_any") == 0) | F.col("_mean").isNotNull())
+              .withColumn("_rank", F.row_number().over(order))
+              .where(F.col("_rank") <= top_n).select("zone_id"))
+    return (rows.join(F.broadcast(ranked), "zone_id", "left_semi")
+            .select("zone_id", "zone_name", "borough", "timestamp", F.hour("timestamp").alias("hour"), "value",
+                    F.lit(metric).alias("metric"))
+            .orderBy("zone_id", "timestamp"))

@@ -233,6 +233,15 @@ def zone_history(spark: SparkSession, data_dir: str, zone_id: int | None = None,
     return serving.zone_history(w.serving_for(model), zone_id, hours)
 
 
+def zone_hour_heatmap(spark: SparkSession, data_dir: str, hours: int = 168, top_n: int = 20,
+                      metric: str = "pressure_ratio", model: str = "XGBoost") -> DataFrame:
+    """Hourly values of the zones with the highest mean pressure ratio (or
+    prediction, pickups or incidents) over the trailing window, for a
+    zone-by-hour heatmap."""
+    w = workload(spark, data_dir)
+    return serving.zone_hour_heatmap(w.serving_for(model), zones.reportable_zones(w.zones), hours, top_n, metric)
+
+
 def prediction_errors(spark: SparkSession, data_dir: str, model: str | None = None,
                       zone_id: int | None = None, hours: int = 168, limit: int = 5000) -> DataFrame:
     w = workload(spark, data_dir)

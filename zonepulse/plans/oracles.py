@@ -1094,7 +1094,22 @@ UNION ALL
 SELECT """ + ", ".join(_TRIP_COLS) + """, 'duplicate' AS stage, (copies - 1)::BIGINT AS rows
 FROM rej_stage WHERE has_ts AND copies > 1"""
 
+# Heatmap rows: the 20 catalogue zones with the highest mean pressure ratio over the last 168 hours.
+ZONE_HOUR_HEATMAP_SQL = "WITH " + SERVING_CTE + "," + REPORTABLE_CTE + """,
+hm AS (
+  SELECT zone_id, zone_name, borough, timestamp, ratio AS value FROM serving
+  WHERE timestamp >= (SELECT hi FROM latest) - INTERVAL 168 HOUR AND timestamp <= (SELECT hi FROM latest)
+    AND zone_id IN (SELECT zone_id FROM zone_flags WHERE catalogue)),
+per_zone AS (SELECT zone_id, avg(value) AS m FROM hm GROUP BY zone_id),
+top AS (
+  SELECT zone_id FROM per_zone
+  WHERE m IS NOT NULL OR NOT EXISTS (SELECT 1 FROM per_zone WHERE m IS NOT NULL)
+  ORDER BY m DESC NULLS LAST, zone_id LIMIT 20)
+SELECT zone_id, zone_name, borough, timestamp, hour(timestamp) AS hour, value, 'pressure_ratio' AS metric
+FROM hm WHERE zone_id IN (SELECT zone_id FROM top)"""
+
 ORACLES = {
+    "zone_hour_heatmap": ZONE_HOUR_HEATMAP_SQL,
     "rejected_trips": REJECTED_TRIPS_SQL,
     "whatif_overrides": WHATIF_OVERRIDES_SQL,
     "asof_lookup": ASOF_LOOKUP_SQL,
