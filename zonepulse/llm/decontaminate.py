@@ -100,7 +100,7 @@ class TestTexts:
             new = np.ones(len(place), bool)
             new[1:] = (owner[1:] != owner[:-1]) | (shift[1:] != shift[:-1]) | (place[1:] != place[:-1] + 1)
             first = np.flatnonzero(new)
-            last = np.append(first[1:], len(place)) - 1
+            last = np.append(first, len(place))[1:] - 1
             found.append(np.column_stack((place[first], place[last] + WINDOW, owner[first])))
         for i, hashes in self.short:
             words = array.numbers(hashes)
