@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonepulse.llm.tables import corpus_table, fold, with_fields
 
 BITS = 16
-ORDERS = (1, 2, 3, 4)
+ORDERS = (1, 2, 3)
 UNDETERMINED = "und"
 
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
@@ -61,7 +61,7 @@ def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 class NaiveBayes:
-    """Log-probabilities of each n-gram bucket by language."""
+    """Log-probabilities of n-gram buckets, a row for each language."""
 
     def __init__(self, languages: list[str], log_prob: np.ndarray):
         self.languages, self.log_prob = languages, log_prob
@@ -69,11 +69,12 @@ class NaiveBayes:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Most likely language of each text and its posterior probability."""
         buckets, owner, letters = gram_buckets(texts)
-        cells, counts = np.unique(owner << BITS | buckets, return_counts=True)
-        owner, buckets = cells >> BITS, cells & (2**BITS - 1)
+        counts = np.bincount(owner << BITS | buckets, minlength=1)
+        cells = np.flatnonzero(counts)
+        owner, buckets, counts = cells >> BITS, cells & (2**BITS - 1), counts[cells]
         score = np.zeros((len(texts), len(self.languages)))
         for j in range(len(self.languages)):
-            score[:, j] = np.bincount(owner, counts * self.log_prob[buckets, j], len(texts))
+            score[:, j] = np.bincount(owner, counts * self.log_prob[j, buckets], len(texts))
         best = score.argmax(1)
         posterior = 1 / np.exp(score - score.max(1, keepdims=True)).sum(1)
         names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, letters)]
@@ -93,7 +94,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, text_column: str = "text",
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not sizes:
-        return NaiveBayes([UNDETERMINED], np.zeros((2**BITS, 1)))
+        return NaiveBayes([UNDETERMINED], np.zeros((1, 2**BITS)))
     share = max_rows / len(sizes)
     cut = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, share / n))])
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(cut, F.col("label")) * 1_000_000)
@@ -112,7 +113,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, text_column: str = "text",
     languages = sorted(sizes)
     table = np.full((2**BITS, len(languages)), smoothing)
     table[counts["bucket"], counts["label"].map({k: i for i, k in enumerate(languages)})] += counts["n"]
-    return NaiveBayes(languages, np.log(table / table.sum(0)))
+    return NaiveBayes(languages, np.ascontiguousarray(np.log(table / table.sum(0)).T))
 
 
 def predict_language(docs: DataFrame, model: NaiveBayes, text_column: str = "text") -> DataFrame:
@@ -120,15 +121,15 @@ def predict_language(docs: DataFrame, model: NaiveBayes, text_column: str = "tex
 
     A text that is null or has no letter gets ``und`` with score 0. Columns
     of these names in ``docs`` are replaced; repeated rows stay. The broadcast
-    matrix has 65,536 rows and one column for each language.
+    matrix has a row of 65,536 numbers for each language.
     """
     docs = docs.drop("lang_pred", "score")
     shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_column)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 200):
-                batch = whole.slice(at, 200)
+            for at in range(0, len(whole), 32):
+                batch = whole.slice(at, 32)
                 names, scores = shared.value.predict(batch.column(place).to_pylist())
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names), pa.array(scores)],
                                                  names=[*batch.schema.names, "lang_pred", "score"])
