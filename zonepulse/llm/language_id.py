@@ -100,13 +100,16 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, text_column: str = "text",
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(cut, F.col("label")) * 1_000_000)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, place = np.unique(np.array(batch.column("label").to_pylist(), dtype=object), return_inverse=True)
-            buckets, owner, _ = gram_buckets(batch.column("text").to_pylist())
-            cells, n = np.unique(place[owner].astype(np.int64) << BITS | buckets, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([names[i] for i in cells >> BITS], pa.string()), pa.array(cells & (2**BITS - 1)),
-                 pa.array(n, pa.int64())], names=["label", "bucket", "n"])
+        for whole in batches:
+            for at in range(0, len(whole), 200):
+                batch = whole.slice(at, 200)
+                names, place = np.unique(np.array(batch.column("label").to_pylist(), dtype=object), return_inverse=True)
+                buckets, owner, _ = gram_buckets(batch.column("text").to_pylist())
+                counts = np.bincount(place[owner] << BITS | buckets)
+                cells = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([names[i] for i in cells >> BITS], pa.string()), pa.array(cells & (2**BITS - 1)),
+                     pa.array(counts[cells])], names=["label", "bucket", "n"])
 
     counts = (chosen.mapInArrow(counted, "label string, bucket long, n long")
               .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
