@@ -89,12 +89,18 @@ class ShingleOrder:
 
 
 def _first_shingles(rows: DataFrame, order) -> DataFrame:
-    """Rows (shingle, node, size, place) of the part of each set that a similar set must meet."""
+    """Rows (shingle, node, size, place) of the part of each set that a similar set must meet.
+
+    Each task gives an equal set once, however many documents have it.
+    """
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, sets in _sets(batch):
                 shingles, nodes, sizes = [], [], []
-                for node, s in {_node(s): s for s in sets if len(s)}.items():
+                new = {node: s for node, s in ((_node(s), s) for s in sets if len(s)) if node not in seen}
+                seen.update(new)
+                for node, s in new.items():
                     n = len(s) - (3 * len(s) + 3) // 4 + 1
                     shingles.append(s[np.argsort(order.value.keys(s), kind="stable")[:n]])
                     nodes.append(node)
@@ -151,9 +157,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     by_shingle = Window.partitionBy("shingle").orderBy(F.xxhash64("node"), "node")
     whole = by_shingle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     me = F.struct("node", "size", "place")
-    lists = _first_shingles(rows, order).groupBy("shingle", "node").agg(F.first("size").alias("size"), F.first("place").alias("place")) \
-        .select("shingle", me.alias("x"), F.row_number().over(by_shingle).alias("rank"), F.count("*").over(whole).alias("length"),
-                F.array(*[F.nth_value(me, i + 1).over(whole) for i in range(PIVOTS)]).alias("pivots"))
+    # One shuffle by shingle serves the removal of equal sets and the lists.
+    first = (_first_shingles(rows, order).repartition("shingle").groupBy("shingle", "node")
+             .agg(F.first("size").alias("size"), F.first("place").alias("place")))
+    lists = first.select(
+        "shingle", me.alias("x"), F.row_number().over(by_shingle).alias("rank"), F.count("*").over(whole).alias("length"),
+        F.array(*[F.nth_value(me, i + 1).over(whole) for i in range(PIVOTS)]).alias("pivots"))
     lists = staged(lists.where("length > 1"), "shared-shingles")
     near = lambda x, p, i, rank: p.isNotNull() & (i + 1 < rank) & _may_link(x, p)
     tried = staged(_pairs(lists.select("x", F.explode(F.filter(
