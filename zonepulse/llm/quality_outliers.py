@@ -85,9 +85,14 @@ def _inverse_root(estimates: DataFrame) -> DataFrame:
     return estimates.select("group", *[f"m_{i}" for i in range(p)], *[f"w_{i}_{j}" for i in range(p) for j in range(i + 1)])
 
 
+def _beside(rows: DataFrame, groups: DataFrame, most: int = 200_000) -> DataFrame:
+    """Join one row per group to all rows, without moving these unless there are over ``most`` groups."""
+    return rows.join(F.broadcast(groups) if groups.count() <= most else groups, "group")
+
+
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance of each row to its group's estimate."""
-    joined, total = rows.join(estimates, "group", "left"), F.lit(0.0)
+    joined, total = _beside(rows, estimates), F.lit(0.0)
     for i in range(len(STATISTICS)):
         part = F.lit(0.0)
         for j in range(i + 1):
@@ -128,7 +133,7 @@ def find_outliers(rows: DataFrame, core: float = 0.75, steps: int = 2, cutoff: f
     for _ in range(steps):
         near = _with_distance(rows, staged(estimates, "outlier-estimates"))
         limits = staged(near.groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("limit")), "outlier-limits")
-        near = near.join(limits, "group").where(F.col("distance") <= F.col("limit"))
+        near = _beside(near, limits).where(F.col("distance") <= F.col("limit"))
         sums = near.groupBy("group").agg(
             *[F.avg(s).alias(f"m_{i}") for i, s in enumerate(STATISTICS)],
             *[F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)])
