@@ -138,8 +138,7 @@ def encoder_stages(train: DataFrame, numeric: list[str], categorical: list[str],
     if categorical:
         stages.append(StringIndexer(inputCols=[f"_cat_{c}" for c in categorical], outputCols=cat_idx,
                                     handleInvalid="keep", stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCols=cat_idx, outputCols=cat_vec, dropLast=True,
-                                    handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=cat_idx, outputCols=cat_vec, dropLast=True))
     stages.append(VectorAssembler(inputCols=["_num_scaled"] + cat_vec, outputCol="features"))
     return stages
 
@@ -161,12 +160,11 @@ def make_learner(spec: LearnerSpec, train: DataFrame, seed: int = 42):
                                 elasticNetParam=0.0, standardization=False, solver="normal")
     if spec.name == FOREST.name:
         # Deep trees: cached node ids (checkpointed to the shared checkpoint
-        # folder) spare re-walking every tree on each pass, and a larger
-        # aggregation budget splits more nodes per pass over the rows.
+        # folder) spare re-walking every tree on each pass.
         return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=p["numTrees"],
                                      maxDepth=p["maxDepth"], minInstancesPerNode=p["minInstancesPerNode"],
                                      featureSubsetStrategy="all", seed=seed, cacheNodeIds=True,
-                                     maxMemoryInMB=2048, checkpointInterval=10)
+                                     checkpointInterval=10)
     if spec.name in (BOOSTED.name, STOCHASTIC_BOOSTED.name):
         kw = {k: v for k, v in p.items()}
         return GBTRegressor(featuresCol="features", labelCol="label", seed=seed, **kw)

@@ -68,7 +68,11 @@ def histogram(values: DataFrame, variable: str, bins: int) -> DataFrame:
     stats = stats.select(F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
                          F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
     stats = stats.where(F.col("_lo").isNotNull()).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    b = F.least(F.floor((F.col("x") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)).cast("int")
+    edge = lambda i: F.col("_lo") + i * F.col("_w")
+    near = F.floor((F.col("x") - F.col("_lo")) / F.col("_w"))
+    # The edges decide: the quotient may be rounded across one.
+    exact = F.when(F.col("x") < edge(near), near - 1).when(F.col("x") >= edge(near + 1), near + 1).otherwise(near)
+    b = F.greatest(F.lit(0), F.least(exact, F.lit(bins - 1))).cast("int")
     counts = (one_row_join(v, stats).select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     grid = one_row_join(v.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")), stats)
     return (grid.join(counts, "bin", "left")

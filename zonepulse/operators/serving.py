@@ -54,7 +54,7 @@ def _mode(col: str):
     return F.mode(F.col(col), deterministic=True)
 
 
-def snapshot_summary(snapshot: DataFrame, serving: DataFrame) -> DataFrame:
+def snapshot_summary(snapshot: DataFrame, serving: DataFrame, hour: datetime | None) -> DataFrame:
     """One-row summary of a snapshot (after its filter and limit)."""
     ctx_cols = ["zone_id", "timestamp", "incident_flag", "zone_incident_count", "weather_category",
                 "temperature", "precipitation"]
@@ -69,8 +69,7 @@ def snapshot_summary(snapshot: DataFrame, serving: DataFrame) -> DataFrame:
                  _mode("weather_category").alias("weather_mode"),
                  F.avg("temperature").alias("mean_temperature"),
                  F.avg("precipitation").alias("mean_precipitation"))
-    hours = snapshot.select("timestamp").distinct()
-    src = (serving.join(hours, "timestamp", "left_semi").agg(_mode("source").alias("source_mode")))
+    src = serving.where(F.col("timestamp") == F.lit(hour).cast("timestamp_ntz")).agg(_mode("source").alias("source_mode"))
     one = F.lit(1)
     out = (main.withColumn("_one", one)
            .join(F.broadcast(src.withColumn("_one", one)), "_one", "left")

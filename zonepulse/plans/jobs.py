@@ -209,7 +209,8 @@ def snapshot_summary(spark: SparkSession, data_dir: str, hour: datetime | None =
                      borough: str | None = None, limit: int | None = None,
                      model: str = "XGBoost") -> DataFrame:
     s = workload(spark, data_dir).serving_for(model)
-    return serving.snapshot_summary(serving.pressure_snapshot(s, hour, borough, limit), s)
+    hour = serving.snapshot_hour(s, hour)
+    return serving.snapshot_summary(serving.pressure_snapshot(s, hour, borough, limit), s, hour)
 
 
 def city_trend(spark: SparkSession, data_dir: str, hours: int = 168, model: str = "XGBoost") -> DataFrame:

@@ -36,15 +36,18 @@ _CACHE: dict = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(data_dir: str) -> str:
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of a raw table is added, removed or replaced, on any storage."""
     h = hashlib.sha1(data_dir.encode())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for t in RAW_TABLES:
-        p = table_path(data_dir, t)
-        try:
-            st = os.stat(p)
-            h.update(f"{t}:{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
             h.update(f"{t}:-".encode())
+            continue
+        size = fs.getContentSummary(path)
+        h.update(f"{t}:{size.getLength()}:{size.getFileCount()}:{fs.getFileStatus(path).getModificationTime()}".encode())
     return h.hexdigest()[:16]
 
 
@@ -52,7 +55,7 @@ def workload(spark: SparkSession, data_dir: str) -> "Workload":
     """The cached workload of ``data_dir`` for this session."""
     apply_conf(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
-           _fingerprint(data_dir))
+           _fingerprint(spark, data_dir))
     with _LOCK:
         w = _CACHE.get(key)
         if w is None:

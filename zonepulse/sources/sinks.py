@@ -37,13 +37,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 
 def replace_months(df: DataFrame, path: str, month_col: str = "month") -> None:
     """Replace exactly the month partitions present in ``df``."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(month_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(path)
 
 
 def write_prepared(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

@@ -144,22 +144,25 @@ def nan_to_null(c: Column) -> Column:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,
-                  required: list[str] | None = None) -> DataFrame:
+                  required: list[str] | None = None, names: dict[str, list[str]] | None = None) -> DataFrame:
     """Read Parquet, fail on missing required columns, cast to the schema.
 
+    ``names`` lists the names that a column may have in the file, best first.
+
     Only the file footers are consulted for the presence check, so a missing
     column fails the job before any data is scanned.
     """
     found = spark.read.parquet(path)
-    present = set(found.columns)
+    stored = {f.name: next((n for n in (names or {}).get(f.name, [f.name]) if n in found.columns), None)
+              for f in schema.fields}
     need = required if required is not None else [f.name for f in schema.fields]
-    missing = [c for c in need if c not in present]
+    missing = [c for c in need if stored[c] is None]
     if missing:
         raise MissingColumnsError(f"{path}: missing required columns {missing}")
     cols = []
     for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+        if stored[f.name]:
+            cols.append(F.col(f"`{stored[f.name]}`").cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return found.select(*cols)
@@ -183,12 +186,12 @@ def read_trips(spark: SparkSession, root: str) -> DataFrame:
     taken from the file each row was read from.
     """
     path = table_path(root, "taxi_trips")
-    found = spark.read.parquet(path)
+    found = spark.read.option("recursiveFileLookup", "true").parquet(path)
     required = [c for c in TRIP_COLUMNS if c != "source_file"]
     missing = [c for c in required if c not in found.columns]
     if missing:
         raise MissingColumnsError(f"{path}: missing required columns {missing}")
     src = (F.col("source_file") if "source_file" in found.columns
-           else F.col("_metadata.file_path"))
+           else F.col("_metadata.file_name"))
     cols = [F.col(c).cast(TRIP_SCHEMA[c].dataType).alias(c) for c in required]
     return found.select(*cols, src.cast("string").alias("source_file"))

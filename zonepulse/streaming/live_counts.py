@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +26,16 @@ from zonepulse.sources.tables import TRIP_SCHEMA
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def counts_stream(spark: SparkSession, source_dir: str, file_glob: str = "taxi_trips*.parquet",
+def counts_stream(spark: SparkSession, source_dir: str, table_glob: str = "taxi_trips*.parquet",
                   max_files_per_trigger: int | None = None, allowed_lateness: str | None = None) -> DataFrame:
-    """Streaming aggregate of trips per pickup hour and zone."""
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", file_glob)
+    """Streaming aggregate of trips per pickup hour and zone.
+
+    ``table_glob`` matches trip tables in ``source_dir``, each a file or a folder of files.
+    """
+    reader = spark.readStream.schema(TRIP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    trips = reader.parquet(source_dir)
+    trips = reader.parquet(f"{source_dir.rstrip('/')}/{table_glob}")
     fare = F.col("fare_amount")
     keyed = (trips.where(F.col("tpep_pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
              .withColumn("timestamp", hour_floor("tpep_pickup_datetime")))
@@ -55,7 +59,7 @@ def _writer(updates_dir: str):
 
 
 def run_live_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
-                    file_glob: str = "taxi_trips*.parquet", max_files_per_trigger: int | None = None,
+                    table_glob: str = "taxi_trips*.parquet", max_files_per_trigger: int | None = None,
                     allowed_lateness: str | None = None) -> None:
     """Process every file available now, then stop (restartable)."""
     try:
@@ -63,7 +67,7 @@ def run_live_counts(spark: SparkSession, source_dir: str, output_dir: str, check
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     except Exception:
         pass
-    q = (counts_stream(spark, source_dir, file_glob, max_files_per_trigger, allowed_lateness)
+    q = (counts_stream(spark, source_dir, table_glob, max_files_per_trigger, allowed_lateness)
          .writeStream.outputMode("update")
          .foreachBatch(_writer(os.path.join(output_dir, "updates")))
          .option("checkpointLocation", checkpoint)
@@ -77,7 +81,10 @@ def read_live_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     path = os.path.join(output_dir, "updates")
     try:
         upd = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has had a trip yet.
         return spark.createDataFrame([], "timestamp timestamp_ntz, zone_id int, trips bigint, fare_sum double")
     w = Window.partitionBy("timestamp", "zone_id").orderBy(F.col("batch_id").desc())
     return (upd.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
