@@ -169,10 +169,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "pivots", lambda p, i: near(F.col("x"), p, i, F.col("rank")))).alias("y"))), "candidate-pairs")
 
     long_lists = lists.where(F.col("length") > PIVOTS + 1)
-    needed = tried.select(F.explode(F.array("a", "b")).alias("node")).union(long_lists.select("x.node")).distinct()
-    one_each = members.groupBy("node").agg(F.min("id").alias("id")).join(needed, "node").select("id")
-    pieces = staged(_pieces(rows.join(one_each, "id"), order), "shingle-pieces")
-    links = staged(_linked(tried, pieces), "similar-pairs")
+    ids = members.groupBy("node").agg(F.min("id").alias("id"))
+    links = staged(_linked(tried, _pieces(rows, ids, tried, order)), "similar-pairs")
     groups = staged(connected_components(links), "components")
 
     placed = long_lists.join(groups, F.col("x.node") == F.col("node"), "left").select(
@@ -181,9 +179,9 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     apart = placed.join(main, "shingle").where("component != main").select(
         "shingle", F.col("x").alias("y"), F.col("component").alias("other"))
     across = apart.join(placed, "shingle").where((F.col("component") != F.col("other")) & _may_link(F.col("x"), F.col("y")))
-    left_over = _pairs(across).join(tried, ["a", "b"], "left_anti")
-    more = staged(_linked(left_over, pieces), "similar-pairs")
-    if not more.isEmpty():
+    left_over = staged(_pairs(across).join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
+    if not left_over.isEmpty():
+        more = staged(_linked(left_over, _pieces(rows, ids, left_over, order)), "similar-pairs")
         groups = staged(connected_components(links.union(more)), "components")
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -193,8 +191,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _pieces(rows: DataFrame, order) -> DataFrame:
-    """The shingles of each set by fragment of the global order."""
+def _pieces(rows: DataFrame, ids: DataFrame, pairs: DataFrame, order, most: int = 2_000_000) -> DataFrame:
+    """The shingles of each set in ``pairs`` by fragment of the global order.
+
+    Up to ``most`` ids go to the texts; more ids and the texts are joined by shuffles.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets in _sets(batch):
@@ -208,7 +209,10 @@ def _pieces(rows: DataFrame, order) -> DataFrame:
                         [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(shingles, pa.list_(pa.int64()))],
                         names=["node", "fragment", "shingles"])
 
-    return rows.select("id", "text").mapInArrow(cut, "node long, fragment int, shingles array<bigint>")
+    wanted = staged(ids.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id"), "ids")
+    texts = rows.join(F.broadcast(wanted) if wanted.count() <= most else wanted, "id", "left_semi")
+    return staged(texts.select("id", "text").mapInArrow(
+        cut, "node long, fragment int, shingles array<bigint>"), "shingle-pieces")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

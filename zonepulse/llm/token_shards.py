@@ -101,7 +101,7 @@ class WordEncoder:
     it. Known words are kept up to ``capacity``, then forgotten together.
     """
 
-    def __init__(self, definition: str, capacity: int = 500_000):
+    def __init__(self, definition: str, capacity: int = 150_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -133,7 +133,7 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def write_shards(docs: DataFrame, definition: str, end_id: int, shard_tokens: int = 2_000_000,
+def write_shards(docs: DataFrame, definition: str, end_id: int, shard_tokens: int = 1_000_000,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode ``docs`` and store their ids as wavelet-matrix shards in id order.
 
