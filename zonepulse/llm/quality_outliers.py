@@ -113,13 +113,13 @@ def _groups(rows: DataFrame, least_rows: int) -> DataFrame:
     return rows.join(names, match, "left").drop("_lang", "_source")
 
 
-def find_outliers(rows: DataFrame, core: float = 0.75, steps: int = 2, cutoff: float = 60.0,
+def find_outliers(rows: DataFrame, core: float = 0.75, steps: int = 2, cutoff: float = 28.0,
                   least_rows: int = 200) -> DataFrame:
     """Add ``distance`` and ``outlier`` to rows with lang, source and the counts of ``text_statistics``.
 
     Each group starts from medians; every step estimates centre and covariance
     from the share ``core`` of rows nearest to the last estimate. A squared
-    distance above ``cutoff`` is an outlier. Groups of fewer than
+    distance above ``cutoff`` (chance 1 in 10,000 for six normal statistics) is an outlier. Groups of fewer than
     ``least_rows`` rows are joined with the rest of their language, and small
     languages with each other. Null languages and sources are groups as well.
     """
