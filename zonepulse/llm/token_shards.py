@@ -8,7 +8,9 @@ files, written by Spark's committer, so any storage and any retried task work.
 
 from __future__ import annotations
 
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tables import corpus_table, staged, tokenizer_file
-from zonepulse.llm.words import AS_WRITTEN, split_words
+from zonepulse.llm.words import text_bytes
 
 BLOCK = 512
 SHARD_SCHEMA = ("part int, seq int, n_tokens long, doc_ids array<long>, doc_ends array<long>, "
@@ -95,33 +97,73 @@ class WaveletMatrix:
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts piece by piece, each distinct piece once.
 
-    Right for tokenizers that drop white space and never join tokens across
-    it. Known words are kept up to ``capacity``, then forgotten together.
+    Texts are cut at ASCII white space, around ASCII digits, and between ASCII
+    letters and punctuation. Right for tokenizers that drop white space and
+    never join tokens across such cuts. Apostrophes and the signs of special
+    tokens stay with their neighbours. Known pieces are kept up to
+    ``capacity``, then forgotten together.
     """
 
+    JOINED, LETTER, DIGIT, SIGN, SPACE = range(5)
+
     def __init__(self, definition: str, capacity: int = 150_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.capacity, self.known = capacity, {}
+        special = {c for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content if not c.isalpha()}
+        self.kinds = np.full(256, self.JOINED, np.uint8)
+        for chars, kind in ((string.ascii_letters, self.LETTER), (string.digits, self.DIGIT),
+                            (string.punctuation, self.SIGN), (string.whitespace, self.SPACE)):
+            self.kinds[[ord(c) for c in chars if kind == self.SPACE or c not in special | {"'"}]] = kind
+        cut = ~np.eye(5, dtype=bool)
+        cut[self.DIGIT, self.DIGIT] = True
+        cut[self.JOINED, :self.SPACE] = cut[:self.SPACE, self.JOINED] = False
+        self.cut = cut.ravel()
+        self.plain_letters = self._keeps_letters()
+
+    def _keeps_letters(self) -> bool:
+        """Whether a run of ASCII letters reaches the merges as one word in lower case."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return bool(normal and split) and [w for w, _ in split.pre_tokenize_str(
+            normal.normalize_str(string.ascii_letters))] == [string.ascii_letters.lower()]
+
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """(first piece of each text and the end, all pieces)."""
+        offsets, data = text_bytes(texts)
+        kinds = self.kinds[np.frombuffer(data, np.uint8)]
+        first = np.ones(len(kinds) + 1, bool)
+        first[1:-1] = self.cut[kinds[:-1] * np.uint8(5) + kinds[1:]]
+        first[offsets] = True
+        borders = np.flatnonzero(first)
+        full = kinds[borders[:-1]] != self.SPACE
+        pieces = pa.LargeStringArray.from_buffers(len(full), pa.py_buffer(borders), pa.py_buffer(data))
+        return (np.searchsorted(borders[:-1][full], offsets), pieces.filter(pa.array(full)).dictionary_encode())
+
+    def _encode_new(self, pieces: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(pieces), 20_000):
+            part = pieces[at:at + 20_000]
+            words = [self.plain_letters and p.isascii() and p.isalpha() for p in part]
+            others = iter(self.tokenizer.encode_batch_fast(
+                [p for p, word in zip(part, words) if not word], add_special_tokens=False))
+            for p, word in zip(part, words):
+                yield [t.id for t in self.tokenizer.model.tokenize(p.lower())] if word else next(others).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ends of each text's ids with a leading 0, ids of all texts)."""
-        ends, codes, words = split_words(texts, AS_WRITTEN)
-        words = words.to_pylist()
-        found = [self.known.get(w) for w in words]
+        ends, coded = self._pieces(texts)
+        codes, pieces = np.asarray(coded.indices, np.int64), coded.dictionary.to_pylist()
+        found = list(map(self.known.get, pieces))
         new = [i for i, ids in enumerate(found) if ids is None]
         if len(self.known) + len(new) > self.capacity:
             self.known = {}
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for i, e in zip(part, self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)):
-                found[i] = np.array(e.ids, np.uint32).tobytes()
-                if len(self.known) < self.capacity:
-                    self.known[words[i]] = found[i]
+        for i, ids in zip(new, self._encode_new([pieces[i] for i in new])):
+            found[i] = array("I", ids).tobytes()
+            if len(self.known) < self.capacity:
+                self.known[pieces[i]] = found[i]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat, starts = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes
         each = sizes[codes]
@@ -161,8 +203,8 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, shard_tokens: in
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], names=names)
 
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, len(whole), 2000):
+                batch = whole.slice(at, 2000)
                 ends, ids = _ENCODERS[key].encode(batch.column(1))
                 for doc_id, a, b in zip(batch.column(0).to_pylist(), ends[:-1], ends[1:]):
                     if size and size + b - a + 1 > shard_tokens:

@@ -14,26 +14,29 @@ _SPACE = (9, 10, 11, 12, 13, 32)
 SPACED = bytes(_LOWER.get(c, c) for c in range(256))
 #: Lower-cases A-Z; words are runs of digits, letters a-z and non-ASCII characters.
 ALPHANUMERIC = bytes(_LOWER.get(c, c) if c > 127 or chr(c).isalnum() else 32 for c in range(256))
-#: Words are runs of anything but ASCII white space, in their own case.
-AS_WRITTEN = bytes(range(256))
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, bytes]:
+    """(start of each text and the end, UTF-8 bytes of all texts); null texts are empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    return offsets - offsets[0], data.slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes() if data is not None else b""
+
+
 def split_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words of each text: (first word of each text and the end, word numbers, distinct words).
 
     ``table`` maps every byte before the split at ASCII white space. Null
     texts have no words.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    raw = data.to_pybytes()[offsets[0]:offsets[-1]] if data is not None else b""
+    offsets, raw = text_bytes(texts)
     mapped = pa.LargeStringArray.from_buffers(
-        len(texts), pa.py_buffer((offsets - offsets[0]).tobytes()), pa.py_buffer(raw.translate(table)))
+        len(texts), pa.py_buffer(offsets.tobytes()), pa.py_buffer(raw.translate(table)))
     lists = pc.ascii_split_whitespace(mapped)
     words, ends = lists.flatten(), np.asarray(lists.offsets, dtype=np.int64)
     full = np.asarray(pc.greater(pc.binary_length(words), 0), dtype=bool)
