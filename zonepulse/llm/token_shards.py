@@ -8,6 +8,7 @@ files, written by Spark's committer, so any storage and any retried task work.
 
 from __future__ import annotations
 
+import os
 import string
 import zlib
 from array import array
@@ -109,6 +110,8 @@ class WordEncoder:
     JOINED, LETTER, DIGIT, SIGN, SPACE = range(5)
 
     def __init__(self, definition: str, capacity: int = 150_000):
+        # Spark's tasks fill the cores; more threads in each would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -196,15 +199,15 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, shard_tokens: in
         part, seq, held, doc_ids, lengths, size = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def shard() -> pa.RecordBatch:
-            m = WaveletMatrix.build(np.concatenate(held), bits)
+            m = WaveletMatrix.build(np.concatenate(held).astype(np.uint16 if bits <= 16 else np.uint32), bits)
             row = [part, seq, m.n, doc_ids, np.cumsum(lengths), m.zeros, m.planes, [c.tobytes() for c in m.counts]]
             kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, *[pa.list_(pa.binary())] * 2]
             names = [c.split()[0] for c in SHARD_SCHEMA.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], names=names)
 
         for whole in batches:
-            for at in range(0, len(whole), 2000):
-                batch = whole.slice(at, 2000)
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
                 ends, ids = _ENCODERS[key].encode(batch.column(1))
                 for doc_id, a, b in zip(batch.column(0).to_pylist(), ends[:-1], ends[1:]):
                     if size and size + b - a + 1 > shard_tokens:
@@ -229,7 +232,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
     """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 ids = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"], row["counts"]).decode().astype("<u4")
                 ends = [0, *row["doc_ends"]]
                 n = len(row["doc_ids"])
