@@ -109,7 +109,7 @@ class WordEncoder:
 
     JOINED, LETTER, DIGIT, SIGN, SPACE = range(5)
 
-    def __init__(self, definition: str, capacity: int = 150_000):
+    def __init__(self, definition: str, capacity: int = 300_000):
         # Spark's tasks fill the cores; more threads in each would only cost time and memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -206,8 +206,8 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, shard_tokens: in
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], names=names)
 
         for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, len(whole), 2500):
+                batch = whole.slice(at, 2500)
                 ends, ids = _ENCODERS[key].encode(batch.column(1))
                 for doc_id, a, b in zip(batch.column(0).to_pylist(), ends[:-1], ends[1:]):
                     if size and size + b - a + 1 > shard_tokens:
