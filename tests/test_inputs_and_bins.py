@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.operators.modeling import encoded_feature_names, encoder_stages
 from zonepulse.operators.profiling import histogram
+from zonepulse.plans.jobs import scan_month_range
 from zonepulse.sources.tables import TRIP_SCHEMA, read_trips
 from zonepulse.streaming.live_counts import read_live_counts, run_live_counts
 
@@ -30,6 +31,21 @@ def test_trips_as_a_folder_of_files(spark, tmp_path):
     assert [r["trips"] for r in read_live_counts(spark, str(tmp_path / "out")).collect()] == [20]
 
 
+def test_month_range_reads_only_its_files(spark, tmp_path):
+    folder = tmp_path / "taxi_trips.parquet"
+    folder.mkdir()
+    columns = [f for f in TRIP_SCHEMA if f.name != "source_file"]
+    for month in ("2024-01", "2024-02", "2024-07"):
+        spark.range(3).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in columns]).coalesce(1).write.parquet(
+            str(tmp_path / month))
+        next((tmp_path / month).glob("*.parquet")).rename(folder / f"trips_{month}.parquet")
+    trips = scan_month_range(spark, str(tmp_path))
+    # Made-up damage to the file outside the range: reading it would fail.
+    (folder / "trips_2024-07.parquet").write_bytes(b"damaged")
+    assert {(r["file_month"], r["count"]) for r in trips.groupBy("file_month").count().collect()} == {
+        ("2024-01", 3), ("2024-02", 3)}
+
+
 def test_unseen_category_encodes_to_zeros_and_names_fit_the_vector(spark):
     rows = spark.createDataFrame([(1.0, "x"), (2.0, "y"), (3.0, "y")], "n double, c string")
     model = Pipeline(stages=encoder_stages(rows, ["n"], ["c"])).fit(rows)

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from zonepulse.operators.sampling import cap_rows_per_group
-from zonepulse.sources.sinks import PanelStore
+from zonepulse.sources.sinks import PanelStore, write_prepared
 from zonepulse.sources.tables import TRIP_SCHEMA, ZONE_LOOKUP_SCHEMA
 from zonepulse.streaming import live_counts
 
@@ -65,6 +65,35 @@ def test_panel_store_refresh_equals_rebuild(spark):
         shutil.rmtree(root)
 
 
+def test_stopped_refresh_keeps_every_month(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _write_source(spark, src, [_trip(1, 2, 3, 1), _trip(2, 3, 4, 2), _trip(3, 3, 5, 1)])
+    store = PanelStore(spark, str(tmp_path / "store"))
+    store.build(src)
+    # A run that stopped after its aggregate of one month: no panel was written.
+    spark.read.parquet(f"{store.versions.latest()}/aggregate").where("month = '2024-02'").write.parquet(
+        f"{store.versions.next()}/aggregate")
+    months = lambda: {r["m"] for r in store.read().select(F.month("timestamp").alias("m")).distinct().collect()}
+    assert months() == {1, 2, 3}
+    # March has no trip left after its correction.
+    _write_source(spark, src, [_trip(1, 2, 3, 1), _trip(2, 3, 4, 2)])
+    store.refresh(src, ["2024-03"])
+    assert months() == {1, 2} and store.versions.latest().endswith("v3")
+
+
+def test_prepared_tables_can_be_written_again(spark, tmp_path, data_root):
+    first = write_prepared(spark, f"{data_root}/sf0.001", str(tmp_path))
+    second = write_prepared(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert first["panel"] != second["panel"]
+    read = lambda tables, name: spark.read.parquet(tables[name])
+    for name, by in [("clean_trips", "pickup_month"), ("rejected_trips", "stage"), ("panel", "month"),
+                     ("zone_hour_context", "month"), ("feature_table", None)]:
+        assert read(first, name).count() == read(second, name).count() > 0
+        assert by is None or any(d.startswith(f"{by}=") for d in os.listdir(second[name]))
+    audit = spark.read.option("header", True).csv(second["cleaning_audit"])
+    assert audit.where("measure = 'stage'").count() == 5
+
+
 def _land_file(rows, path):
     """Write rows as one landed Parquet file (as monthly trip files arrive)."""
     import pyarrow as pa

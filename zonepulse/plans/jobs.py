@@ -24,13 +24,17 @@ from zonepulse.sources.tables import table_path
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, de-duplicated trips with duration and pickup hour."""
-    return workload(spark, data_dir).clean_trips
+    """Validated, de-duplicated trips with duration and pickup hour.
+
+    Clean and rejected trips and the cleaning audit are stored as tables."""
+    w = workload(spark, data_dir)
+    w.cleaning_audit  # stored beside the trips
+    return w.clean_trips
 
 
 def trip_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in / dropped / out per cleaning stage and hits per outlier rule."""
-    return cleaning.cleaning_audit(workload(spark, data_dir).classified_trips)
+    return workload(spark, data_dir).cleaning_audit
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,12 @@ class Workload:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def stage_by_month(self, name: str, df: DataFrame) -> DataFrame:
+        """Stage zone-hour rows partitioned by the month of their hour."""
+        month = F.date_format("timestamp", "yyyy-MM")
+        return self.stage(name, df.withColumn("hour_month", month), ["hour_month"]).drop("hour_month")
 
     # ---- dimensions -----------------------------------------------------
     @cached_property
@@ -115,15 +120,20 @@ class Workload:
     # ---- trips ----------------------------------------------------------
     @cached_property
     def classified_trips(self) -> DataFrame:
+        """Distinct trips stored by outcome, the clean ones also by pickup month,
+        so that clean trips and the quarantine are partitions of one table."""
         c = cleaning.classify_trips(self.raw("taxi_trips"), self.zones)
-        return self.stage("classified_trips", c)
+        month = F.when(F.col("stage") == "clean", F.date_format("tpep_pickup_datetime", "yyyy-MM"))
+        staged = self.stage("classified_trips", c.withColumn("pickup_month", month), ["stage", "pickup_month"])
+        return staged.drop("pickup_month")
 
     @cached_property
     def clean_trips(self) -> DataFrame:
-        clean = cleaning.clean_trips(self.classified_trips)
-        clean = clean.withColumn("pickup_month", F.date_format("pickup_hour", "yyyy-MM"))
-        staged = self.stage("clean_trips", clean, ["pickup_month"])
-        return staged.drop("pickup_month")
+        return cleaning.clean_trips(self.classified_trips)
+
+    @cached_property
+    def cleaning_audit(self) -> DataFrame:
+        return self.stage("cleaning_audit", cleaning.cleaning_audit(self.classified_trips))
 
     @cached_property
     def zone_hour_aggregate(self) -> DataFrame:
@@ -132,7 +142,7 @@ class Workload:
     @cached_property
     def panel(self) -> DataFrame:
         p = panel.dense_panel(self.zone_hour_aggregate, self.zones)
-        return self.stage("panel", p)
+        return self.stage_by_month("panel", p)
 
     @cached_property
     def year_range(self) -> tuple[int, int]:
@@ -184,7 +194,7 @@ class Workload:
         inc = incidents.incident_context(self.panel_keys, self.incident_hourly)
         cal = calendars.calendar_context(self.panel_keys, self.calendar_hours)
         ctx = context.zone_hour_context(inc, cal, self.weather)
-        return self.stage("zone_hour_context", ctx)
+        return self.stage_by_month("zone_hour_context", ctx)
 
     @cached_property
     def feature_table(self) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Writers for derived tables and the month-partitioned panel store.
+"""Writers for the prepared tables and the stored, month-partitioned panel.
 
-All writes overwrite their target, so rerunning a job after a stop gives the
-same tables. Month partitions are replaced with dynamic partition overwrite:
-only the months being written are swapped, each as a whole.
+Each run writes a new numbered version of its tables, so a rerun gives the same
+tables, a run that stops midway changes nothing for readers, and no file that
+was there before is removed.
 """
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,9 @@ from zonepulse.operators import cleaning, panel, zones
 from zonepulse.sources.tables import read_table, read_trips
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> str:
-    """Write ``df`` to ``path`` as Parquet, CSV (with header) or JSON.
-
-    By default an existing ``path`` is an error, so nothing a caller names is
-    ever deleted; a store that manages its own files passes ``overwrite``."""
-    w = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to the new folder ``path`` as Parquet, CSV (with header) or JSON."""
+    w = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
@@ -35,46 +31,72 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
-def replace_months(df: DataFrame, path: str, month_col: str = "month") -> None:
-    """Replace exactly the month partitions present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(path)
+class Versions:
+    """Numbered versions (``v1``, ``v2``, ...) of the tables kept under one folder.
+
+    A version counts once its last table is complete; until then readers get the
+    one before. Older versions stay, as readers may still use them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, last_table: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.last_table = last_table
+
+    def _found(self) -> dict[int, bool]:
+        """Numbers in use, and whether each version is complete."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path(self.root)):
+            return {}
+        names = [s.getPath().getName() for s in fs.listStatus(path(self.root))]
+        return {int(n[1:]): fs.exists(path(f"{self.root}/{n}/{self.last_table}/_SUCCESS"))
+                for n in names if re.fullmatch(r"v[0-9]+", n)}
+
+    def latest(self) -> str | None:
+        """Folder of the newest complete version."""
+        complete = [n for n, done in self._found().items() if done]
+        return f"{self.root}/v{max(complete)}" if complete else None
+
+    def next(self) -> str:
+        """Folder for a new version."""
+        return f"{self.root}/v{max(self._found(), default=0) + 1}"
 
 
 def write_prepared(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Clean trips (by pickup month), quarantine, audit, panel and context
-    (by month) and the feature table, written under ``out_dir``."""
+    """Write clean trips (by pickup month), quarantine, audit, panel and context
+    (by month) and the feature table as a new version under ``out_dir``.
+
+    Returns the path of each table."""
     from zonepulse.plans.workload import workload
     w = workload(spark, data_dir)
-    outs = {}
-    clean = w.clean_trips.withColumn("pickup_month", F.date_format("pickup_hour", "yyyy-MM"))
-    outs["clean_trips"] = write_table(clean, os.path.join(out_dir, "clean_trips"), partition_by=["pickup_month"])
-    outs["rejected_trips"] = write_table(cleaning.rejected_trips(w.classified_trips),
-                                         os.path.join(out_dir, "rejected_trips"), partition_by=["stage"])
-    outs["cleaning_audit"] = write_table(cleaning.cleaning_audit(w.classified_trips).coalesce(1),
-                                         os.path.join(out_dir, "cleaning_audit"), fmt="csv")
     month = F.date_format("timestamp", "yyyy-MM")
-    outs["panel"] = write_table(w.panel.withColumn("month", month), os.path.join(out_dir, "panel"),
-                                partition_by=["month"])
-    outs["zone_hour_context"] = write_table(w.context.withColumn("month", month),
-                                            os.path.join(out_dir, "zone_hour_context"), partition_by=["month"])
-    outs["feature_table"] = write_table(w.feature_table, os.path.join(out_dir, "feature_table"))
-    return outs
+    tables = {
+        "clean_trips": (w.clean_trips.withColumn("pickup_month", F.date_format("pickup_hour", "yyyy-MM")),
+                        "parquet", ["pickup_month"]),
+        "rejected_trips": (cleaning.rejected_trips(w.classified_trips), "parquet", ["stage"]),
+        "cleaning_audit": (w.cleaning_audit, "csv", None),
+        "panel": (w.panel.withColumn("month", month), "parquet", ["month"]),
+        "zone_hour_context": (w.context.withColumn("month", month), "parquet", ["month"]),
+        "feature_table": (w.feature_table, "parquet", None),
+    }
+    target = Versions(spark, out_dir, "feature_table").next()
+    return {name: write_table(df, f"{target}/{name}", fmt, by) for name, (df, fmt, by) in tables.items()}
 
 
 class PanelStore:
     """A stored zone-hour aggregate and panel, both partitioned by month.
 
-    Refreshing months re-cleans and re-aggregates only the trips of those
-    source months, then rebuilds the panel from the stored aggregates (small:
-    one row per active zone-hour) because whole-span zone medians, the zone
-    set and the hour range can change with any month. Only panel months
-    whose content changed are replaced.
+    A refresh cleans and aggregates only the trips of the given source months
+    and takes the other months from the stored aggregate. The panel is rebuilt
+    from the aggregates (one row per active zone-hour), because whole-span zone
+    medians, the zone set and the hour range can change with any month. Both
+    tables go into a new version, so all months switch at once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.agg_path = os.path.join(root, "aggregate")
-        self.panel_path = os.path.join(root, "panel")
+        self.versions = Versions(spark, root, "panel")
 
     def _aggregate(self, data_dir: str, months: list[str] | None) -> DataFrame:
         trips = read_trips(self.spark, data_dir)
@@ -82,55 +104,33 @@ class PanelStore:
             trips = trips.where(month_of_file("source_file").isin(months))
         zd = zones.zone_dimension(read_table(self.spark, data_dir, "taxi_zones"))
         clean = cleaning.clean_trips(cleaning.classify_trips(trips, zd))
-        agg = panel.zone_hour_aggregate(clean)
-        return agg.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
+        return panel.zone_hour_aggregate(clean).withColumn("month", F.date_format("timestamp", "yyyy-MM"))
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.panel_path).limit(1).count()
-            return True
-        except Exception:
-            return False
-
-    def _write_panel(self, data_dir: str, only_changed: bool) -> None:
-        agg = self.spark.read.parquet(self.agg_path).drop("month")
+    def _write(self, data_dir: str, aggregate: DataFrame) -> None:
+        target = self.versions.next()
+        write_table(aggregate, f"{target}/aggregate", partition_by=["month"])
+        stored = self.spark.read.schema(aggregate.schema).parquet(f"{target}/aggregate").drop("month")
         zd = zones.zone_dimension(read_table(self.spark, data_dir, "taxi_zones"))
-        new = panel.dense_panel(agg, zd).withColumn("month", F.date_format("timestamp", "yyyy-MM"))
-        if not only_changed:
-            write_table(new, self.panel_path, partition_by=["month"], mode="overwrite")
-            return
-        old = self.spark.read.parquet(self.panel_path)
-        cols = new.columns
-        diff = (new.select(*cols).exceptAll(old.select(*cols)).select("month")
-                .unionByName(old.select(*cols).exceptAll(new.select(*cols)).select("month")).distinct())
-        changed = [r["month"] for r in diff.collect()]  # at most one row per month
-        if not changed:
-            return
-        kept = {r["month"] for r in new.select("month").distinct().collect()}
-        if any(m not in kept for m in changed):
-            # A whole month left the panel: rewrite it entirely.
-            write_table(new, self.panel_path + "_next", partition_by=["month"], mode="overwrite")
-            write_table(self.spark.read.parquet(self.panel_path + "_next"), self.panel_path,
-                        partition_by=["month"], mode="overwrite")
-            return
-        replace_months(new.where(F.col("month").isin(changed)), self.panel_path)
+        write_table(panel.dense_panel(stored, zd).withColumn("month", F.date_format("timestamp", "yyyy-MM")),
+                    f"{target}/panel", partition_by=["month"])
+
+    def exists(self) -> bool:
+        return self.versions.latest() is not None
 
     def build(self, data_dir: str) -> None:
-        """Initial load of every month."""
-        write_table(self._aggregate(data_dir, None), self.agg_path, partition_by=["month"], mode="overwrite")
-        self._write_panel(data_dir, only_changed=False)
+        """Load every month."""
+        self._write(data_dir, self._aggregate(data_dir, None))
 
     def refresh(self, data_dir: str, months: list[str]) -> None:
-        """Recompute the given source months and replace changed panel months."""
-        fresh = self._aggregate(data_dir, months)
-        present = {r["month"] for r in fresh.select("month").distinct().collect()}
-        if any(m not in present for m in months):
-            # A refreshed month holds no clean trip any more; dynamic
-            # overwrite cannot empty a partition, so rebuild the store.
+        """Replace the given source months; a store without a complete version is built."""
+        current = self.versions.latest()
+        if current is None:
             self.build(data_dir)
             return
-        replace_months(fresh, self.agg_path)
-        self._write_panel(data_dir, only_changed=True)
+        fresh = self._aggregate(data_dir, months)
+        kept = (self.spark.read.schema(fresh.schema).parquet(f"{current}/aggregate")
+                .where(~F.col("month").isin(months)))
+        self._write(data_dir, kept.unionByName(fresh))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.panel_path).drop("month")
+        return self.spark.read.parquet(f"{self.versions.latest()}/panel").drop("month")
