@@ -154,13 +154,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = profile.where("bucket IS NULL").select("id", "size", "node")
     order = docs.sparkSession.sparkContext.broadcast(ShingleOrder(buckets["bucket"].to_numpy(), buckets["n"].to_numpy()))
 
-    by_shingle = Window.partitionBy("shingle").orderBy(F.xxhash64("node"), "node")
+    by_shingle = Window.partitionBy("shingle").orderBy("node")
     whole = by_shingle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     me = F.struct("node", "size", "place")
-    # One shuffle by shingle serves the removal of equal sets and the lists.
-    first = (_first_shingles(rows, order).repartition("shingle").groupBy("shingle", "node")
-             .agg(F.first("size").alias("size"), F.first("place").alias("place")))
-    lists = first.select(
+    # One shuffle and one sort serve both steps. Most shingles have one row and go in the first, as do equal sets.
+    shared = (_first_shingles(rows, order)
+              .withColumns({"previous": F.lag("node").over(by_shingle), "rows": F.count("*").over(whole)})
+              .where("rows > 1 AND NOT node <=> previous"))
+    lists = shared.select(
         "shingle", me.alias("x"), F.row_number().over(by_shingle).alias("rank"), F.count("*").over(whole).alias("length"),
         F.array(*[F.nth_value(me, i + 1).over(whole) for i in range(PIVOTS)]).alias("pivots"))
     lists = staged(lists.where("length > 1"), "shared-shingles")
