@@ -1,13 +1,17 @@
 """Documents whose text statistics are far from their language and source.
 
 For every group of language and source, a minimum-covariance-determinant
-estimate of centre and spread is refined step by step on the rows nearest to
-the last estimate. Texts at a large Mahalanobis distance are rejected. All
-steps are Spark expressions and grouped sums; a large group is summed in parts.
+estimate of centre and spread is refined on the half of the rows nearest to the
+last estimate until it settles, so bad texts can't shape it while they are fewer
+than half. Texts at a large Mahalanobis distance are rejected. All steps are
+Spark expressions and grouped sums; a large group is summed in parts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import exp, factorial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +71,10 @@ def _statistics() -> list[Column]:
 
 
 def _inverse_root(estimates: DataFrame) -> DataFrame:
-    """Turn covariances ``c_i_j`` into the inverse ``w_i_j`` of their lower triangular root."""
+    """Turn covariances ``c_i_j`` into the inverse ``w_i_j`` of their lower triangular root.
+
+    ``volume`` is half the logarithm of their determinant.
+    """
     p = len(STATISTICS)
     for j in range(p):
         for i in range(j, p):
@@ -82,17 +89,32 @@ def _inverse_root(estimates: DataFrame) -> DataFrame:
             for k in range(j, i):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
             estimates = estimates.withColumn(f"w_{i}_{j}", value / F.col(f"l_{i}_{i}"))
-    return estimates.select("group", *[f"m_{i}" for i in range(p)], *[f"w_{i}_{j}" for i in range(p) for j in range(i + 1)])
+    volume = sum((F.log(f"l_{i}_{i}") for i in range(p)), F.lit(0.0)).alias("volume")
+    return estimates.select("group", volume, *[f"m_{i}" for i in range(p)], *[f"w_{i}_{j}" for i in range(p) for j in range(i + 1)])
+
+
+def _within(distance: float, degrees: int) -> float:
+    """Chance that the sum of an even number of squared standard normal values is at most ``distance``."""
+    return 1 - exp(-distance / 2) * sum((distance / 2) ** k / factorial(k) for k in range(degrees // 2))
 
 
-def _beside(rows: DataFrame, groups: DataFrame, most: int = 200_000) -> DataFrame:
+def _shortfall(core: float) -> float:
+    """Share of the variance of normal rows that the nearest ``core`` of them show."""
+    low, high = 0.0, 200.0
+    for _ in range(60):
+        mid = (low + high) / 2
+        low, high = (mid, high) if _within(mid, len(STATISTICS)) < core else (low, mid)
+    return _within(low, len(STATISTICS) + 2) / core
+
+
+def _beside(rows: DataFrame, groups: DataFrame, how: str = "inner", most: int = 200_000) -> DataFrame:
     """Join one row per group to all rows, without moving these unless there are over ``most`` groups."""
-    return rows.join(F.broadcast(groups) if groups.count() <= most else groups, "group")
+    return rows.join(F.broadcast(groups) if groups.count() <= most else groups, "group", how)
 
 
-def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _with_distance(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
     """Add the squared Mahalanobis distance of each row to its group's estimate."""
-    joined, total = _beside(rows, estimates), F.lit(0.0)
+    joined, total = _beside(rows, estimates, how), F.lit(0.0)
     for i in range(len(STATISTICS)):
         part = F.lit(0.0)
         for j in range(i + 1):
@@ -102,8 +124,9 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _groups(rows: DataFrame, least_rows: int) -> DataFrame:
-    """Group each row by language and source, or more widely where these have too few rows."""
-    sizes = rows.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).count()
+    """Group each row by language and source, or more widely where too few rows of these passed the base rules."""
+    sizes = rows.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
+        F.count_if(~F.col("base_failed")).alias("count"))
     wide = sizes.groupBy(F.col("_lang").alias("_wide")).agg(F.sum("count").alias("lang_count"))
     text = lambda *names: F.to_json(F.struct(*[F.coalesce(n, F.lit("")).alias(n) for n in names]))
     names = sizes.join(wide, F.col("_lang").eqNullSafe(F.col("_wide"))).select(
@@ -113,45 +136,57 @@ def _groups(rows: DataFrame, least_rows: int) -> DataFrame:
     return rows.join(names, match, "left").drop("_lang", "_source")
 
 
-def find_outliers(rows: DataFrame, core: float = 0.75, steps: int = 2, cutoff: float = 28.0,
-                  least_rows: int = 200) -> DataFrame:
-    """Add ``distance`` and ``outlier`` to rows with lang, source and the counts of ``text_statistics``.
+def find_outliers(rows: DataFrame, core: float = 0.5, cutoff: float = 28.0, least_rows: int = 200,
+                  settled: float = 1e-3) -> DataFrame:
+    """Add ``distance`` and ``outlier`` to rows with lang, source, base_failed and the counts of ``text_statistics``.
 
     Each group starts from medians; every step estimates centre and covariance
-    from the share ``core`` of rows nearest to the last estimate. A squared
-    distance above ``cutoff`` (chance 1 in 10,000 for six normal statistics) is an outlier. Groups of fewer than
-    ``least_rows`` rows are joined with the rest of their language, and small
-    languages with each other. Null languages and sources are groups as well.
+    from the share ``core`` of rows nearest to the last estimate, until the
+    covariance's ``volume`` falls by less than ``settled``. Rows with
+    ``base_failed`` are measured but shape no estimate. A squared distance
+    above ``cutoff`` (chance 1 in 10,000 for six normal statistics) is an
+    outlier. Groups of fewer than ``least_rows`` other rows are joined with the
+    rest of their language, and small languages with each other. Null languages
+    and sources are groups as well. ``distance`` is null where a whole group failed.
     """
     kept = rows.columns
     rows = staged(_groups(rows.select("*", *_statistics()), least_rows), "text-statistics")
+    usable = rows.where(~F.col("base_failed"))
     p = range(len(STATISTICS))
-    floor = [FLOORS[s] ** 2 for s in STATISTICS]
-    middle = rows.groupBy("group").agg(*[F.percentile_approx(s, 0.5, 1000).alias(f"m_{i}") for i, s in enumerate(STATISTICS)])
-    estimates = middle.select("*", *[F.lit((floor[i] if i == j else 0.0)).alias(f"w_{i}_{j}") for i in p for j in range(i + 1)])
-    estimates = estimates.withColumns({f"w_{i}_{i}": F.lit(floor[i] ** -0.5) for i in p})
-    for _ in range(steps):
-        near = _with_distance(rows, staged(estimates, "outlier-estimates"))
-        limits = staged(near.groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("limit")), "outlier-limits")
+    floor, shown = [FLOORS[s] ** 2 for s in STATISTICS], _shortfall(core)
+    middle = usable.groupBy("group").agg(*[F.percentile_approx(s, 0.5).alias(f"m_{i}") for i, s in enumerate(STATISTICS)])
+    moving = staged(middle.select("group", F.lit(float("inf")).alias("volume"), *[f"m_{i}" for i in p], *[
+        F.lit(floor[i] ** -0.5 if i == j else 0.0).alias(f"w_{i}_{j}") for i in p for j in range(i + 1)]), "outlier-estimates")
+    found = [moving]
+    while not moving.isEmpty():
+        near = _with_distance(usable, moving)
+        limits = staged(near.groupBy("group").agg(F.percentile_approx("distance", core).alias("limit")), "outlier-limits")
         near = _beside(near, limits).where(F.col("distance") <= F.col("limit"))
         sums = near.groupBy("group").agg(
             *[F.avg(s).alias(f"m_{i}") for i, s in enumerate(STATISTICS)],
             *[F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)])
         # The nearest rows understate the spread; the floors keep rare features from dividing by nothing.
-        estimates = _inverse_root(sums.withColumns({
-            f"c_{i}_{j}": F.col(f"c_{i}_{j}") / core + (floor[i] if i == j else 0.0) for i in p for j in range(i + 1)}))
-    found = _with_distance(rows, staged(estimates, "outlier-estimates"))
-    return found.select(*kept, "distance", (F.col("distance") > cutoff).alias("outlier"))
-
-
-def judge_quality(docs: DataFrame) -> DataFrame:
-    """Text counts of each document with ``base_failed`` and the final verdict ``kept``.
-
-    ``docs`` has doc_id, text, lang and source; other columns are ignored and
-    repeated rows stay. Fewer than 10 words, or more than a fifth of them in
-    repeated windows, fail; so do outliers among the rest.
+        estimates = staged(_inverse_root(sums.withColumns({
+            f"c_{i}_{j}": F.col(f"c_{i}_{j}") / shown + (floor[i] if i == j else 0.0) for i in p for j in range(i + 1)})),
+            "outlier-estimates")
+        last = moving.select("group", F.col("volume").alias("last"))
+        moving = staged(estimates.join(last, "group").where(F.col("volume") < F.col("last") - settled).drop("last"),
+                        "outlier-estimates")
+        found.append(moving)
+    best = reduce(DataFrame.union, found).groupBy("group").agg(
+        F.min(F.struct(*found[0].columns[1:])).alias("best")).select("group", "best.*")
+    measured = _with_distance(rows, staged(best, "outlier-estimates"), "left")
+    return measured.select(*kept, "distance", F.coalesce(F.col("distance") > cutoff, F.lit(False)).alias("outlier"))
+
+
+def judge_quality(docs: DataFrame, row: str = "doc_id") -> DataFrame:
+    """Column ``row`` and the text counts of each document, with ``base_failed`` and the final verdict ``kept``.
+
+    ``docs`` has text, lang and source; other columns are ignored and repeated
+    rows stay. Fewer than 10 words, or more than a fifth of them in repeated
+    windows, fail; so do outliers among the rest.
     """
-    counts = text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
+    counts = text_statistics(docs.select(row, "lang", "source", "text")).drop("text")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = find_outliers(counts.withColumn("base_failed", failed))
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("outlier"))
