@@ -31,10 +31,10 @@ FRAGMENTS = 4
 PIVOTS = 6
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for at in range(0, len(batch), 1000):
         part = batch.slice(at, 1000)
-        yield part.column(0), shingle_sets(part.column(1), SHINGLE)
+        yield part, shingle_sets(part.column("text"), SHINGLE)
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -43,28 +43,28 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    """Each document's set size and node, and how many shingles fall into each hash bucket.
+    """Each document's text key, set size and node, and how many shingles fall into each hash bucket.
 
-    One pass gives both kinds of rows; those of buckets have no id.
+    One pass gives both kinds of rows; those of documents have no bucket.
     """
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**BUCKET_BITS, np.int64)
 
-        def out(ids, sizes, nodes, buckets, n) -> pa.RecordBatch:
+        def out(ids, keys, sizes, nodes, buckets, n) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in (ids, sizes, nodes, buckets, n)],
-                names=["id", "size", "node", "bucket", "n"])
+                [pa.array(x, pa.int64()) for x in (ids, keys, sizes, nodes, buckets, n)],
+                names=["id", "key", "size", "node", "bucket", "n"])
 
         for batch in batches:
-            for ids, sets in _sets(batch):
+            for part, sets in _sets(batch):
                 flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
                 counts += np.bincount((flat >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
-                none = [None] * len(ids)
-                yield out(ids.to_pylist(), list(map(len, sets)), list(map(_node, sets)), none, none)
+                none = [None] * len(part)
+                yield out(part.column("id").to_pylist(), part.column("key").to_pylist(), list(map(len, sets)), list(map(_node, sets)), none, none)
         full = np.flatnonzero(counts)
-        yield out(*[[None] * len(full)] * 3, full, counts[full])
+        yield out(*[[None] * len(full)] * 4, full, counts[full])
 
-    return staged(rows.mapInArrow(profiled, "id long, size long, node long, bucket long, n long"), "shingle-profile")
+    return staged(rows.mapInArrow(profiled, "id long, key long, size long, node long, bucket long, n long"), "shingle-profile")
 
 
 class ShingleOrder:
@@ -146,12 +146,15 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents link when 100 * intersection >= 75 * union of their sets of
     5-word shingles; ``component_id`` is the smallest id reachable by links.
     Whole texts count. A text without words has no shingle and links with
-    nothing. Rows with equal ids stay; other columns are ignored.
+    nothing. Rows with equal or null ids stay and link by their texts;
+    ``component_id`` is null only where no row of a group has an id. Other
+    columns are ignored.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                       F.xxhash64(text_column).alias("key"))
     profile = _profile(rows)
     buckets = profile.where("bucket IS NOT NULL").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    members = profile.where("bucket IS NULL").select("id", "size", "node")
+    members = profile.where("bucket IS NULL").select("id", "key", "size", "node")
     order = docs.sparkSession.sparkContext.broadcast(ShingleOrder(buckets["bucket"].to_numpy(), buckets["n"].to_numpy()))
 
     by_shingle = Window.partitionBy("shingle").orderBy("node")
@@ -170,8 +173,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "pivots", lambda p, i: near(F.col("x"), p, i, F.col("rank")))).alias("y"))), "candidate-pairs")
 
     long_lists = lists.where(F.col("length") > PIVOTS + 1)
-    ids = members.groupBy("node").agg(F.min("id").alias("id"))
-    links = staged(_linked(tried, _pieces(rows, ids, tried, order)), "similar-pairs")
+    keys = members.groupBy("node").agg(F.min("key").alias("key"))
+    links = staged(_linked(tried, _pieces(rows, keys, tried, order)), "similar-pairs")
     groups = staged(connected_components(links), "components")
 
     placed = long_lists.join(groups, F.col("x.node") == F.col("node"), "left").select(
@@ -182,7 +185,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     across = apart.join(placed, "shingle").where((F.col("component") != F.col("other")) & _may_link(F.col("x"), F.col("y")))
     left_over = staged(_pairs(across).join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
     if not left_over.isEmpty():
-        more = staged(_linked(left_over, _pieces(rows, ids, left_over, order)), "similar-pairs")
+        more = staged(_linked(left_over, _pieces(rows, keys, left_over, order)), "similar-pairs")
         groups = staged(connected_components(links.union(more)), "components")
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -192,16 +195,17 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _pieces(rows: DataFrame, ids: DataFrame, pairs: DataFrame, order, most: int = 2_000_000) -> DataFrame:
-    """The shingles of each set in ``pairs`` by fragment of the global order.
+def _pieces(rows: DataFrame, keys: DataFrame, pairs: DataFrame, order, most: int = 2_000_000) -> DataFrame:
+    """The shingles of each set in ``pairs`` by fragment of the global order, once however many rows have the set.
 
-    Up to ``most`` ids go to the texts; more ids and the texts are joined by shuffles.
+    ``keys`` has the key of one text for each node. Up to ``most`` keys go to
+    the texts; more keys and the texts are joined by shuffles.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets in _sets(batch):
                 out = []
-                for node, s in {_node(s): s for s in sets if len(s)}.items():
+                for node, s in zip(map(_node, sets), sets):
                     fragment = order.value.fragment(order.value.keys(s))
                     out += [(node, f, s[fragment == f].view(np.int64)) for f in range(FRAGMENTS)]
                 if out:
@@ -210,9 +214,9 @@ def _pieces(rows: DataFrame, ids: DataFrame, pairs: DataFrame, order, most: int
                         [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(shingles, pa.list_(pa.int64()))],
                         names=["node", "fragment", "shingles"])
 
-    wanted = staged(ids.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id"), "ids")
-    texts = rows.join(F.broadcast(wanted) if wanted.count() <= most else wanted, "id", "left_semi")
-    return staged(texts.select("id", "text").mapInArrow(
+    wanted = staged(keys.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("key"), "keys")
+    texts = rows.join(F.broadcast(wanted) if wanted.count() <= most else wanted, "key", "left_semi")
+    return staged(texts.select("key", "text").dropDuplicates(["key"]).mapInArrow(
         cut, "node long, fragment int, shingles array<bigint>"), "shingle-pieces")
 
 
