@@ -18,15 +18,20 @@ from zonepulse.llm.tables import corpus_table, staged, tokenizer_file
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    rejected = judge_quality(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that fail the quality rules, each row by its own verdict."""
+    return judge_quality(docs.withColumn("row", F.struct(*docs.columns)), "row").where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = similar_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: one with the smallest id, or any if none has an id.
+
+    Ids may repeat or be null, so rows are numbered and written first.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    groups = similar_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ def _groups(rows: DataFrame, least_rows: int) -> DataFrame:
         "_lang", "_source", F.when(F.col("count") >= least_rows, text("_lang", "_source"))
         .when(F.col("lang_count") >= least_rows, text("_lang")).otherwise("").alias("group"))
     match = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(names, match, "left").drop("_lang", "_source")
+    return rows.join(staged(names, "outlier-groups"), match, "left").drop("_lang", "_source")
 
 
 def find_outliers(rows: DataFrame, core: float = 0.5, cutoff: float = 28.0, least_rows: int = 200,
@@ -150,7 +150,7 @@ def find_outliers(rows: DataFrame, core: float = 0.5, cutoff: float = 28.0, leas
     and sources are groups as well. ``distance`` is null where a whole group failed.
     """
     kept = rows.columns
-    rows = staged(_groups(rows.select("*", *_statistics()), least_rows), "text-statistics")
+    rows = _groups(staged(rows.select("*", *_statistics()), "text-statistics"), least_rows)
     usable = rows.where(~F.col("base_failed"))
     p = range(len(STATISTICS))
     floor, shown = [FLOORS[s] ** 2 for s in STATISTICS], _shortfall(core)
