@@ -166,7 +166,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.get(names, s["number"]), s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["number"] < len(BASE_KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s["number"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(BASE_KINDS)]
-    return found.select("doc_id", *counts, F.sha2(line(base).cast("binary"), 256).alias("base_sha256"),
+    count = lambda number: F.size(F.filter("secrets", lambda s: s["number"] == number)).cast("long")
+    return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)], F.sha2(line(base).cast("binary"), 256).alias("base_sha256"),
                         line(F.col("secrets")).alias("spans"))
