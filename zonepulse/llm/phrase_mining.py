@@ -1,6 +1,6 @@
 """Frequent phrases and how tightly their words belong together.
 
-A sample proposes frequent words and phrases. A pass over all texts then counts the
+A sample proposes frequent phrases. A pass over all texts then counts the
 proposals and their negative border, the phrases whose parts were all proposed, so
 every count is exact. Where a phrase of the border turns out frequent, longer
 phrases may be missing: further passes count what it brings in, until nothing new
@@ -29,7 +29,6 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Lower-cases A-Z; breaks and tabs become spaces.
 _WORDS = bytes(32 if c == 9 or c in BREAKS else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
-_COUNTS = "lang string, size int, phrase string, n long"
 
 
 def _pieces(texts: pa.Array) -> np.ndarray:
@@ -85,59 +84,65 @@ def _phrase_hashes(words: np.ndarray, langs: np.ndarray, size: int) -> np.ndarra
     return (found ^ langs[:len(found)] ^ np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _count(texts: DataFrame, longest: int, now=None, before=None) -> DataFrame:
-    """Occurrences of each phrase in ``texts`` (lang, text), size 0 being all words of a language.
+def _slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of about ``most`` bytes of text, a longer text on its own."""
+    offsets, _ = text_bytes(batch.column(column))
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def _count(texts: DataFrame, sizes: range, now=None, before=None) -> DataFrame:
+    """Occurrences of each phrase with a number of words in ``sizes``, size 0 being all words of a language.
 
     With ``now``, only phrases whose parts one word shorter are proposed count;
-    with ``before``, only those that weren't counted with that table yet.
+    with ``before``, only those that weren't counted with that table yet. Every
+    single word counts as proposed, since rare words spare few pairs.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, "text")):
             ends, codes, words = split_words(batch.column("text"), _WORDS)
             if not len(codes):
                 continue
             pieces = _pieces(batch.column("text"))
             langs = batch.column("lang").dictionary_encode()
-            names, spread = langs.dictionary, np.repeat(np.asarray(langs.indices, np.int64), np.diff(ends))
+            names, spread = langs.dictionary.cast(pa.string()), np.repeat(np.asarray(langs.indices, np.int64), np.diff(ends))
             hashes, lang_hashes = hash_words(words)[codes], hash_words(names)[spread]
-            if before is None:
-                n = np.bincount(spread, minlength=len(names))
-                yield _batch(names, [0] * len(names), [""] * len(names), n)
             ids, _ = pd.factorize(spread * len(words) + codes)
-            runs, at = ids, np.arange(len(ids))
-            for size in range(1, longest + 1):
-                if size > 1:
-                    at = np.arange(len(codes) - size + 1)
-                    at = at[pieces[at] == pieces[at + size - 1]]
-                    if now is not None:
-                        parts = _phrase_hashes(hashes, lang_hashes, size - 1)
-                        new = now.value.holds(parts)
-                        fits = new[at] & new[at + 1]
-                        if before is not None:
-                            old = before.value.holds(parts)
-                            fits &= ~(old[at] & old[at + 1])
-                        at = at[fits]
-                    runs = ids[at]
-                    for k in range(1, size):
-                        runs, _ = pd.factorize(runs * len(ids) + ids[at + k])
-                elif before is not None:
+            for size in sizes:
+                if not size:
+                    yield _counts(names, 0, pa.array([""] * len(names)), np.bincount(spread, minlength=len(names)))
                     continue
+                at = np.arange(len(codes) - size + 1)
+                at = at[pieces[at] == pieces[at + size - 1]]
+                if size > 2 and now is not None:
+                    parts = _phrase_hashes(hashes, lang_hashes, size - 1)
+                    fits = now.value.holds(parts)
+                    fits = fits[at] & fits[at + 1]
+                    if before is not None:
+                        old = before.value.holds(parts)
+                        fits &= ~(old[at] & old[at + 1])
+                    at = at[fits]
                 if not len(at):
                     continue
+                runs = ids[at]
+                for k in range(1, size):
+                    runs, _ = pd.factorize(runs * len(ids) + ids[at + k])
                 n = np.bincount(runs)
                 first = np.empty(len(n), np.int64)
                 first[runs[::-1]] = at[::-1]
                 parts = [words.take(pa.array(codes[first + k])) for k in range(size)]
                 phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", parts[0].type)) if size > 1 else parts[0]
-                yield _batch(names.take(pa.array(spread[first])), np.full(len(n), size), phrases, n)
+                yield _counts(names.take(pa.array(spread[first])), size, phrases, n)
 
-    return texts.mapInArrow(counted, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(counted, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _batch(langs, sizes, phrases, n) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()) if isinstance(langs, list) else langs.cast(pa.string()), pa.array(sizes, pa.int32()),
-                                       phrases.cast(pa.string()) if isinstance(phrases, pa.Array) else pa.array(phrases, pa.string()),
-                                       pa.array(n, pa.int64())], names=["lang", "size", "phrase", "n"])
+def _counts(langs: pa.Array, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(n), size, np.int32)), phrases.cast(pa.string()), pa.array(n, pa.int64())],
+                                      names=["lang", "size", "phrase", "n"])
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample: float = 0.125, bits: int = 27) -> DataFrame:
@@ -150,13 +155,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     context = docs.sparkSession.sparkContext
-    seen = _count(texts.sample(sample, seed=7), longest - 1)
-    proposed = Proposed(bits).with_phrases(seen.where((F.col("size") > 0) & (F.col("n") >= max(2, round(least * sample)))))
+    seen = _count(texts.sample(sample, seed=7), range(2, longest))
+    proposed = Proposed(bits).with_phrases(seen.where(F.col("n") >= max(2, round(least * sample))))
     found, before = [], None
     while True:
         now = context.broadcast(proposed)
-        found.append(staged(_count(texts, longest, now, before).where((F.col("n") >= least) | (F.col("size") == 0)), "phrases"))
-        grown = proposed.with_phrases(found[-1].where(F.col("size").between(1, longest - 1)))
+        found.append(staged(_count(texts, range(3 if before else 0, longest + 1), now, before).where((F.col("n") >= least) | (F.col("size") == 0)), "phrases"))
+        grown = proposed.with_phrases(found[-1].where(F.col("size").between(2, longest - 1)))
         if np.array_equal(grown.table, proposed.table):
             return reduce(DataFrame.union, found)
         before, proposed = now, grown
