@@ -34,15 +34,14 @@ _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 def _pieces(texts: pa.Array) -> np.ndarray:
     """Number of the piece that each word of ``texts`` lies in."""
     offsets, raw = text_bytes(texts)
-    chars = np.frombuffer(raw, np.uint8)
     word = np.frombuffer(raw.translate(_WORDS), np.uint8) != 32
     first = word.copy()
     first[1:] &= ~word[:-1]
     starts = offsets[:-1][np.diff(offsets) > 0]
     first[starts] = word[starts]
-    breaks = _IS_BREAK[chars].astype(np.int64)
-    np.add.at(breaks, starts, 1)
-    return np.cumsum(breaks)[first]
+    at = np.flatnonzero(first)
+    breaks = np.flatnonzero(_IS_BREAK[np.frombuffer(raw, np.uint8)])
+    return np.searchsorted(breaks, at) + np.searchsorted(starts, at, side="right")
 
 
 class Proposed:
@@ -84,7 +83,7 @@ def _phrase_hashes(words: np.ndarray, langs: np.ndarray, size: int) -> np.ndarra
     return (found ^ langs[:len(found)] ^ np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in parts of about ``most`` bytes of text, a longer text on its own."""
     offsets, _ = text_bytes(batch.column(column))
     at = 0
