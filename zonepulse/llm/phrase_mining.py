@@ -44,37 +44,41 @@ def _pieces(texts: pa.Array) -> np.ndarray:
     return np.searchsorted(breaks, at) + np.searchsorted(starts, at, side="right")
 
 
+def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
 class Proposed:
-    """Phrases proposed so far, as a table of ``2 ** bits`` bits."""
+    """Phrases proposed so far, as a table of ``2 ** bits`` bits (at least 64)."""
 
-    def __init__(self, bits: int):
+    def __init__(self, bits: int, table: np.ndarray | None = None):
         self.bits = bits
-        self.table = np.zeros(2 ** max(0, bits - 3), np.uint8)
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        self.table = np.zeros(2 ** max(0, bits - 6), np.int64) if table is None else table
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        at = self.places(hashes)
-        return (self.table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        at = _places(hashes, self.bits)
+        return (self.table[at >> 6] >> (at & 63) & 1).astype(bool)
 
     def with_phrases(self, phrases: DataFrame) -> Proposed:
-        """A new table that also holds ``phrases`` (lang, size, phrase); at most its own size reaches the driver."""
+        """A new table that also holds ``phrases`` (lang, phrase); at most its own size reaches the driver."""
+        bits = self.bits
+
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ends, codes, words = split_words(batch.column("phrase"), _WORDS)
                 langs = hash_words(batch.column("lang"))
                 hashes = hash_words(words)[codes]
-                at = [self.places(_phrase_hashes(hashes[a:b], np.full(b - a, lang), int(b - a)))
-                      for a, b, lang in zip(ends[:-1], ends[1:], langs)]
-                at = np.unique(np.concatenate(at)) if at else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array(1 << (at & 7))], names=["byte", "bit"])
+                sizes = np.diff(ends)
+                for size in np.unique(sizes):
+                    first = ends[:-1][sizes == size]
+                    runs = _phrase_hashes(hashes, np.repeat(langs, sizes), int(size))
+                    at = np.unique(_places(runs[first], bits))
+                    yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array(np.int64(1) << (at & 63))], names=["place", "bit"])
 
-        out = Proposed(self.bits)
-        found = phrases.select("lang", "phrase").mapInArrow(hashed, "byte long, bit long").groupBy("byte").agg(F.bit_or("bit").alias("bit")).toPandas()
-        out.table[:] = self.table
-        out.table[found["byte"].to_numpy(np.int64)] |= found["bit"].to_numpy(np.int64).astype(np.uint8)
-        return out
+        found = phrases.select("lang", "phrase").mapInArrow(hashed, "place long, bit long").groupBy("place").agg(F.bit_or("bit").alias("bit")).toArrow()
+        table = self.table.copy()
+        table[found["place"].to_numpy()] |= found["bit"].to_numpy()
+        return Proposed(bits, table)
 
 
 def _phrase_hashes(words: np.ndarray, langs: np.ndarray, size: int) -> np.ndarray:
@@ -144,7 +148,7 @@ def _counts(langs: pa.Array, size: int, phrases: pa.Array, n: np.ndarray) -> pa.
                                       names=["lang", "size", "phrase", "n"])
 
 
-def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample: float = 0.125, bits: int = 27) -> DataFrame:
+def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, sample: float = 0.125, bits: int = 26) -> DataFrame:
     """Rows (lang, size, phrase, n) of all phrases of up to ``longest`` words that occur ``least`` times in a language.
 
     ``docs`` has ``text`` (null: empty) and ``lang`` (null: ``und``); other columns
