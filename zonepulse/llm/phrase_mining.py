@@ -199,8 +199,11 @@ def collocations(docs: DataFrame, top: int = 2000, longest: int = 3, least: int
     score = F.expr(f"(1000000 * {wide('a')} * {wide('a')}) div ({wide('l')} * {wide('r')})")
     best = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")).select(
         "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    rank = lambda *groups: F.row_number().over(Window.partitionBy("lang", *groups).orderBy(*order)).cast("long")
+    # First within parts of a language, so that no task ranks all phrases of a large one.
+    leading = best.withColumn("rank", rank(F.pmod(F.xxhash64("phrase"), F.lit(256)))).where(F.col("rank") <= top)
+    ranked = leading.withColumn("rank", rank()).where(F.col("rank") <= top)
     words = counts.where("size = 0").select("lang", "n")
     return ranked.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
