@@ -6,11 +6,13 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from zonepulse.operators import modeling, sequences
+from zonepulse.operators import backtest, modeling, sequences, splits
+from zonepulse.sources.fits import FitStore
 
 
 def test_ridge_penalty_matches_closed_form(spark):
@@ -77,3 +79,53 @@ def test_learners_beat_the_mean(spark):
     # Unseen category values encode as all zeros rather than failing.
     model = modeling.fit_pipeline(train, modeling.RIDGE, "contextual")
     assert modeling.score(model, test.withColumn("zone_name", F.lit("never seen"))).count() == test.count()
+
+
+def _feature_rows(spark, weather_matters: bool):
+    """Invented zone-hours whose target follows the hour and, if asked, the rain of that hour."""
+    rnd = random.Random(3)
+    names = [c for c in modeling.NUMERIC_FEATURES if c not in ("hour", "precipitation", "pickup_count_lag_24")]
+    rows = []
+    for i in range(300):
+        rain = float(rnd.random() < 0.4)
+        for z in (1, 2, 3):
+            y = 5 + i % 24 + z + 20 * rain * weather_matters
+            rows.append((z, datetime(2024, 1, 1) + timedelta(hours=i), int(y), "B", "S", f"Z{z}", "clear", i % 24, rain, None if i < 24 else 9,
+                         *[0.0] * len(names)))
+    columns = ("zone_id int, timestamp timestamp_ntz, target_pickup_count_next_hour long, borough string, service_zone string, zone_name string, "
+               "weather_category string, hour int, precipitation double, pickup_count_lag_24 int, " + ", ".join(f"{c} double" for c in names))
+    rows = spark.createDataFrame(rows, columns)
+    times = splits.time_split(rows.select("zone_id", "timestamp"))
+    return rows.join(times.select("timestamp", "split"), "timestamp").coalesce(2).cache(), splits.expanding_folds(times, 1)
+
+
+def test_context_improves_only_models_that_need_it(spark, tmp_path, monkeypatch):
+    small = modeling.LearnerSpec("Gradient Boosting", params={"maxIter": 3, "stepSize": 0.7, "maxDepth": 4})
+    monkeypatch.setitem(modeling.LEARNERS, small.name, small)
+    rows, folds = _feature_rows(spark, weather_matters=True)
+    store = FitStore(spark, str(tmp_path))
+    run = lambda: backtest.summarize(backtest.backtest(rows, folds, [backtest.SEASONAL_NAIVE, small.name, modeling.RIDGE.name],
+                                                       ["contextual", "base"], store))
+    found = run().cache()
+    by = {r["model"]: r for r in backtest.ablation(found.where("scenario = 'base'"), found.where("scenario = 'contextual'")).collect()}
+    assert by[small.name]["status"] == by[modeling.RIDGE.name]["status"] == "Improved"
+    assert by[backtest.SEASONAL_NAIVE]["status"] == "Similar" and not by[backtest.SEASONAL_NAIVE]["improved"]
+    assert all(r["cv_rmse_std"] is not None and r["validation_rmse"] is not None for r in found.collect())
+    # The second run finds every fit in the store.
+    monkeypatch.setattr(modeling.EncodedRows, "fit", lambda *_: pytest.fail("fitted again"))
+    assert sorted(map(str, run().collect())) == sorted(map(str, found.collect()))
+
+
+def test_unfinished_fit_is_fitted_again(spark, tmp_path):
+    rows, _ = _feature_rows(spark, weather_matters=False)
+    store, model = FitStore(spark, str(tmp_path)), modeling.fit_pipeline(rows, modeling.RIDGE, "base")
+
+    class Stopped:
+        def save(self, path):
+            model.save(path)
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        store.fitted(("a",), Stopped)
+    assert store.fitted(("a",), lambda: model).stages[-1].coefficients == model.stages[-1].coefficients
+    store.fitted(("a",), lambda: pytest.fail("fitted again"))

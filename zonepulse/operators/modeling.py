@@ -11,11 +11,14 @@ parameters and one-row aggregates reach the driver.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler,
+                                VectorSlicer)
+from pyspark.ml.feature import StringIndexerModel, TargetEncoderModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,11 +99,15 @@ def _num_literal(v) -> str:
 
 
 def encoder_stages(train: DataFrame, numeric: list[str], categorical: list[str],
-                   median_accuracy: int = 1_000) -> list:
+                   median_accuracy: int = 1_000, one_hot: bool = True) -> list:
     """Encoding stages fitted on training rows: median fill and
     standardisation (numeric), mode fill and one-hot with unseen values all
     zero (categorical).
 
+    With ``one_hot=False``, a category becomes the mean label of its training
+    rows (drawn to the overall mean where it has few). Trees split on that one
+    column instead of hundreds, which takes a tenth of the time.
+
     The fill values and scaling constants come from two aggregations over the
     training rows (modes and medians first, then mean and population standard
     deviation of the filled values). Medians are ``percentile_approx`` with
@@ -138,7 +145,15 @@ def encoder_stages(train: DataFrame, numeric: list[str], categorical: list[str],
     if categorical:
         stages.append(StringIndexer(inputCols=[f"_cat_{c}" for c in categorical], outputCols=cat_idx,
                                     handleInvalid="keep", stringOrderType="alphabetAsc"))
+    if categorical and one_hot:
         stages.append(OneHotEncoder(inputCols=cat_idx, outputCols=cat_vec, dropLast=True))
+    elif categorical:
+        means = [f"_mean_{c}" for c in categorical]
+        stages.append(TargetEncoder(inputCols=cat_idx, outputCols=means, labelCol="label", targetType="continuous",
+                                    handleInvalid="keep", smoothing=10.0))
+        # Adding zero drops the mark of a category, so trees take the means as numbers.
+        stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(
+            f"`{m}` + 0D AS `{v}`" for m, v in zip(means, cat_vec)) + " FROM __THIS__"))
     stages.append(VectorAssembler(inputCols=["_num_scaled"] + cat_vec, outputCol="features"))
     return stages
 
@@ -164,7 +179,7 @@ def make_learner(spec: LearnerSpec, train: DataFrame, seed: int = 42):
         return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=p["numTrees"],
                                      maxDepth=p["maxDepth"], minInstancesPerNode=p["minInstancesPerNode"],
                                      featureSubsetStrategy="all", seed=seed, cacheNodeIds=True,
-                                     checkpointInterval=10)
+                                     checkpointInterval=10, maxBins=16, maxMemoryInMB=512)
     if spec.name in (BOOSTED.name, STOCHASTIC_BOOSTED.name):
         kw = {k: v for k, v in p.items()}
         return GBTRegressor(featuresCol="features", labelCol="label", seed=seed, **kw)
@@ -181,21 +196,60 @@ def _model_columns(df: DataFrame, feature_set: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in keep])
 
 
-def fit_pipeline(train: DataFrame, spec: LearnerSpec, feature_set: str = "contextual",
-                 seed: int = 42) -> PipelineModel:
-    """Fit encoding and learner on training rows.
+class EncodedRows:
+    """Training rows encoded once for every learner and feature set.
 
-    The encoding statistics, the indexer and the learner each pass over the
-    training rows, so the model columns of those rows are persisted (memory,
-    spilling to disk) for the length of the fit.
+    The encoding covers all features; a smaller feature set is a slice of the
+    same vectors. Linear and tree learners have an encoding each, made on first
+    use and persisted until ``close``.
     """
-    numeric, categorical = FEATURE_SETS[feature_set]
-    t = _model_columns(with_label(train), feature_set).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __init__(self, train: DataFrame):
+        self.train = _model_columns(with_label(train), "contextual").persist(StorageLevel.MEMORY_AND_DISK)
+        self._ready: dict[bool, tuple[PipelineModel, DataFrame]] = {}
+        self._lock = threading.Lock()
+
+    def encoded(self, one_hot: bool) -> tuple[PipelineModel, DataFrame]:
+        """The fitted encoder and the rows (label, features)."""
+        with self._lock:
+            if one_hot not in self._ready:
+                encoder = Pipeline(stages=encoder_stages(self.train, *FEATURE_SETS["contextual"], one_hot=one_hot)).fit(self.train)
+                rows = encoder.transform(self.train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+                self._ready[one_hot] = encoder, rows
+            return self._ready[one_hot]
+
+    def fit(self, spec: LearnerSpec, feature_set: str = "contextual", seed: int = 42) -> PipelineModel:
+        """Fit a learner; the result encodes and scores raw feature rows."""
+        encoder, rows = self.encoded(spec.name == RIDGE.name)
+        stages, column = list(encoder.stages), "features"
+        if feature_set != "contextual":
+            used = {c for columns in FEATURE_SETS[feature_set] for c in columns}
+            names = encoded_feature_names(encoder, *FEATURE_SETS["contextual"])
+            column = "used_features"
+            part = VectorSlicer(inputCol="features", outputCol=column, indices=[i for i, (_, c) in enumerate(names) if c in used])
+            rows = part.transform(rows)
+            stages.append(part)
+        learner = make_learner(spec, rows, seed).setFeaturesCol(column)
+        return PipelineModel(stages=[*stages, learner.fit(rows)])
+
+    def close(self) -> None:
+        for df in [self.train, *[rows for _, rows in self._ready.values()]]:
+            df.unpersist()
+
+
+def fit_key(spec: LearnerSpec, feature_set: str = "contextual", fold: int | None = None, seed: int = 42) -> tuple:
+    """What a stored fit was made from; ``fold`` is None for the train split."""
+    return spec.name, tuple(sorted(spec.params.items())), feature_set, fold, seed
+
+
+def fit_pipeline(train: DataFrame, spec: LearnerSpec, feature_set: str = "contextual",
+                 seed: int = 42) -> PipelineModel:
+    """Fit encoding and learner on training rows."""
+    rows = EncodedRows(train)
     try:
-        stages = encoder_stages(t, numeric, categorical) + [make_learner(spec, t, seed)]
-        return Pipeline(stages=stages).fit(t)
+        return rows.fit(spec, feature_set, seed)
     finally:
-        t.unpersist()
+        rows.close()
 
 
 def fit_encoder(train: DataFrame, feature_set: str = "contextual") -> PipelineModel:
@@ -217,9 +271,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def encoded_feature_names(model: PipelineModel, numeric: list[str], categorical: list[str]) -> list[tuple[str, str]]:
     """(encoded name, source column) for each slot of the feature vector."""
     names = [(c, c) for c in numeric]
-    idx = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
-    if idx:
-        labels = idx[0].labelsArray
-        for c, labs in zip(categorical, labels):
-            names += [(f"{c}={v}", c) for v in labs]  # unseen bucket dropped
+    if any(isinstance(s, TargetEncoderModel) for s in model.stages):
+        return names + [(c, c) for c in categorical]
+    for s in model.stages:
+        if isinstance(s, StringIndexerModel):
+            for c, labels in zip(categorical, s.labelsArray):
+                names += [(f"{c}={v}", c) for v in labels]  # unseen bucket dropped
     return names

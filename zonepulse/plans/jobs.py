@@ -587,11 +587,9 @@ def feature_importance(spark: SparkSession, data_dir: str, learner: str = modeli
 
 def batch_score(spark: SparkSession, data_dir: str, learner: str = modeling.RIDGE.name,
                 feature_set: str = "contextual", split: str = "test") -> DataFrame:
-    """Save the fitted pipeline, load it back and score one split."""
-    from pyspark.ml import PipelineModel
+    """Score one split with the stored pipeline of a learner, fitted first if there is none."""
     w = workload(spark, data_dir)
-    path = w.save_model(learner, feature_set)
-    model = PipelineModel.load(path)
+    model = w.fitted_model(learner, feature_set)
     rows = w.labelled_features.where(F.col("split") == split)
     return modeling.score(model, rows).select("zone_id", "timestamp", F.lit(split).alias("split"),
                                               "actual", "prediction")
@@ -601,26 +599,27 @@ DEFAULT_LEARNERS = [backtest.SEASONAL_NAIVE, modeling.RIDGE.name, modeling.FORES
                     modeling.STOCHASTIC_BOOSTED.name]
 
 
-def backtest_predictions(spark: SparkSession, data_dir: str, feature_set: str = "contextual",
-                         learners: list[str] | None = None, workers: int = 4) -> DataFrame:
+def backtest_predictions(spark: SparkSession, data_dir: str, feature_sets: tuple[str, ...] = ("contextual",),
+                         learners: list[str] | None = None, workers: int = 6) -> DataFrame:
+    """Predictions of every learner and feature set for each fold, the validation and the test rows."""
     w = workload(spark, data_dir)
     folds = splits.expanding_folds(w.splits, 3)
-    return w.stage(f"backtest_{feature_set}",
-                   backtest.backtest(w.labelled_features, folds, learners or DEFAULT_LEARNERS, feature_set, workers))
+    learners = learners or DEFAULT_LEARNERS
+    name = "-".join(["backtest", *feature_sets, *learners]).replace(" ", "_")
+    return w.stage(name, backtest.backtest(w.labelled_features, folds, learners, list(feature_sets), w.fits, workers))
 
 
 def backtest_models(spark: SparkSession, data_dir: str, feature_set: str = "contextual",
-                    learners: list[str] | None = None, workers: int = 4) -> DataFrame:
+                    learners: list[str] | None = None, workers: int = 6) -> DataFrame:
     """CV mean / std per expanding fold and validation / test metrics per model."""
-    return backtest.summarize(backtest_predictions(spark, data_dir, feature_set, learners, workers))
+    return backtest.summarize(backtest_predictions(spark, data_dir, (feature_set,), learners, workers))
 
 
 def context_ablation(spark: SparkSession, data_dir: str, learners: list[str] | None = None,
-                     workers: int = 4) -> DataFrame:
+                     workers: int = 6) -> DataFrame:
     """Each model on base features against the same model on all features."""
-    base = backtest_models(spark, data_dir, "base", learners, workers)
-    ctx = backtest_models(spark, data_dir, "contextual", learners, workers)
-    return backtest.ablation(base, ctx)
+    found = backtest.summarize(backtest_predictions(spark, data_dir, ("contextual", "base"), learners, workers))
+    return backtest.ablation(found.where("scenario = 'base'"), found.where("scenario = 'contextual'"))
 
 
 # ---------------------------------------------------------------- stores and streams

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from zonepulse.operators import (calendars, cleaning, context, features, incidents, panel,
                                  predictions, weather, zones)
-from zonepulse.session import apply_conf, staging_root
+from zonepulse.session import apply_conf, staging_root, store_root
+from zonepulse.sources.fits import FitStore
 from zonepulse.sources.tables import read_table, read_trips, table_path
 
 RAW_TABLES = ["taxi_trips", "taxi_zones", "zone_shapes", "weather_readings", "collisions",
@@ -70,6 +71,7 @@ class Workload:
     def __init__(self, spark: SparkSession, data_dir: str, tag: str = "adhoc"):
         self.spark = spark
         self.data_dir = data_dir
+        self.tag = tag
         self.stage_dir = os.path.join(staging_root(spark), tag)
         self._lock = threading.RLock()
 
@@ -206,23 +208,18 @@ class Workload:
         """Feature table with each row's time split."""
         return self.feature_table.join(F.broadcast(self.splits.select("timestamp", "split")), "timestamp")
 
+    @cached_property
+    def fits(self) -> FitStore:
+        """Model fits of this version of the input tables; they outlast the session."""
+        return FitStore(self.spark, os.path.join(store_root(self.spark), "fits", self.tag))
+
     def fitted_model(self, learner: str, feature_set: str = "contextual"):
-        """Fit (once per workload) a learner on the train split."""
+        """A learner fitted on the train split, loaded where it was fitted before."""
         from zonepulse.operators import modeling
+        spec = modeling.LEARNERS[learner]
         with self._lock:
-            cache = self.__dict__.setdefault("_models", {})
-            key = (learner, feature_set)
-            if key not in cache:
-                train = self.labelled_features.where(F.col("split") == "train")
-                cache[key] = modeling.fit_pipeline(train, modeling.LEARNERS[learner], feature_set)
-            return cache[key]
-
-    def save_model(self, learner: str, feature_set: str = "contextual") -> str:
-        """Save the fitted pipeline under the staging folder; returns the path."""
-        name = hashlib.sha1(f"{learner}|{feature_set}".encode()).hexdigest()[:12]
-        path = os.path.join(self.stage_dir, "models", name)
-        self.fitted_model(learner, feature_set).write().overwrite().save(path)
-        return path
+            return self.fits.fitted(modeling.fit_key(spec, feature_set), lambda: modeling.fit_pipeline(
+                self.labelled_features.where(F.col("split") == "train"), spec, feature_set))
 
     @cached_property
     def horizon_windows_split(self) -> DataFrame:

@@ -90,3 +90,10 @@ def staging_root(spark: SparkSession) -> str:
     base = ensure_checkpoint_dir(spark)
     app = spark.sparkContext.applicationId or uuid.uuid4().hex
     return os.path.join(base.rstrip("/"), "zonepulse-stage", app)
+
+
+def store_root(spark: SparkSession) -> str:
+    """Folder for results that outlast the session: the configured checkpoint
+    folder itself, or this session's own where none is configured."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return os.path.join((configured or ensure_checkpoint_dir(spark)).rstrip("/"), "zonepulse-store")
