@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.components import connected_components
-from zonepulse.llm.tables import corpus_table, staged
+from zonepulse.llm.tables import corpus_table, release_shuffles, staged
 from zonepulse.llm.words import shingle_sets
 
 SHINGLE = 5
@@ -76,7 +76,7 @@ class ShingleOrder:
         self.classes = np.minimum(255, np.round(8 * np.log2(1 + full / max(1.0, np.median(full))))).astype(np.uint64)
         edges = np.cumsum(np.bincount(self.classes.astype(np.int64), full, 256)) / max(1, full.sum())
         self.cuts = []
-        for share in np.arange(1, FRAGMENTS) / FRAGMENTS:
+        for share in np.arange(1, FRAGMENTS) / FRAGMENTS if full.any() else []:
             c = int(np.searchsorted(edges, share))
             low = edges[c - 1] if c else 0.0
             self.cuts.append((c << 56) + int((share - low) / (edges[c] - low) * (2**56 - 1)))
@@ -168,6 +168,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "shingle", me.alias("x"), F.row_number().over(by_shingle).alias("rank"), F.count("*").over(whole).alias("length"),
         F.array(*[F.nth_value(me, i + 1).over(whole) for i in range(PIVOTS)]).alias("pivots"))
     lists = staged(lists.where("length > 1"), "shared-shingles")
+    release_shuffles(docs.sparkSession)
     near = lambda x, p, i, rank: p.isNotNull() & (i + 1 < rank) & _may_link(x, p)
     tried = staged(_pairs(lists.select("x", F.explode(F.filter(
         "pivots", lambda p, i: near(F.col("x"), p, i, F.col("rank")))).alias("y"))), "candidate-pairs")
@@ -175,6 +176,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     long_lists = lists.where(F.col("length") > PIVOTS + 1)
     keys = members.groupBy("node").agg(F.min("key").alias("key"))
     links = staged(_linked(tried, _pieces(rows, keys, tried, order)), "similar-pairs")
+    release_shuffles(docs.sparkSession)
     groups = staged(connected_components(links), "components")
 
     placed = long_lists.join(groups, F.col("x.node") == F.col("node"), "left").select(
@@ -216,8 +218,10 @@ def _pieces(rows: DataFrame, keys: DataFrame, pairs: DataFrame, order, most: int
 
     wanted = staged(keys.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("key"), "keys")
     texts = rows.join(F.broadcast(wanted) if wanted.count() <= most else wanted, "key", "left_semi")
-    return staged(texts.select("key", "text").dropDuplicates(["key"]).mapInArrow(
+    pieces = staged(texts.select("key", "text").dropDuplicates(["key"]).mapInArrow(
         cut, "node long, fragment int, shingles array<bigint>"), "shingle-pieces")
+    release_shuffles(rows.sparkSession)
+    return pieces
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk space of shuffles whose results are written.
+
+    Spark removes the files of a shuffle once the driver's garbage collector
+    finds it unused, which may otherwise happen long after.
+    """
+    spark._jvm.java.lang.System.gc()
+
+
 def fold(id_column: str, folds: int):
     """Stable fold number of a row: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
