@@ -36,12 +36,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark text."""
-    return remove_contaminated(docs, corpus_table(spark, data_dir, "benchmark"))
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return remove_contaminated(rows, corpus_table(spark, data_dir, "benchmark")).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets inside texts by their kind; ``n_chars`` follows the new text."""
-    clean = redact(find_secrets(docs))
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    clean = redact(find_secrets(rows)).select("row.*", "text")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
