@@ -7,11 +7,13 @@ import shutil
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from zonepulse.operators.sampling import cap_rows_per_group
-from zonepulse.sources.sinks import PanelStore, write_prepared
-from zonepulse.sources.tables import TRIP_SCHEMA, ZONE_LOOKUP_SCHEMA
+from zonepulse.sources import sinks
+from zonepulse.sources.sinks import PanelStore
+from zonepulse.sources.tables import TRIP_SCHEMA, ZONE_LOOKUP_SCHEMA, MissingColumnsError
 from zonepulse.streaming import live_counts
 
 
@@ -81,17 +83,38 @@ def test_stopped_refresh_keeps_every_month(spark, tmp_path):
     assert months() == {1, 2} and store.versions.latest().endswith("v3")
 
 
-def test_prepared_tables_can_be_written_again(spark, tmp_path, data_root):
-    first = write_prepared(spark, f"{data_root}/sf0.001", str(tmp_path))
-    second = write_prepared(spark, f"{data_root}/sf0.001", str(tmp_path))
-    assert first["panel"] != second["panel"]
-    read = lambda tables, name: spark.read.parquet(tables[name])
-    for name, by in [("clean_trips", "pickup_month"), ("rejected_trips", "stage"), ("panel", "month"),
-                     ("zone_hour_context", "month"), ("feature_table", None)]:
-        assert read(first, name).count() == read(second, name).count() > 0
-        assert by is None or any(d.startswith(f"{by}=") for d in os.listdir(second[name]))
-    audit = spark.read.option("header", True).csv(second["cleaning_audit"])
-    assert audit.where("measure = 'stage'").count() == 5
+def test_stopped_preparation_is_run_again(spark, tmp_path, data_root, monkeypatch):
+    src, write = f"{data_root}/sf0.001", sinks.write_table
+
+    def stops(df, path, *args, **kwargs):
+        if path.endswith("zone_hour_context"):
+            raise KeyboardInterrupt
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_table", stops)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.prepare_dataset(spark, src, str(tmp_path))
+    monkeypatch.undo()
+    report = {r["dataset"]: r for r in sinks.prepare_dataset(spark, src, str(tmp_path)).collect()}
+    assert set(report) == {"clean_trips", "trip_cleaning_audit", "zone_hour_panel", "weather_context", "zone_hour_context", "feature_table"}
+    target = sinks.Versions(spark, str(tmp_path), "manifest").latest()
+    for name, r in report.items():
+        assert spark.read.parquet(f"{target}/{name}").count() == r["rows"] > 0
+    assert report["zone_hour_panel"]["rows"] == report["zone_hour_context"]["rows"]
+    assert spark.read.parquet(f"{target}/rejected_trips").count() > 0
+    # The same inputs again change nothing.
+    assert {r["dataset"]: r for r in sinks.prepare_dataset(spark, src, str(tmp_path)).collect()} == report
+    assert sinks.Versions(spark, str(tmp_path), "manifest").latest() == target
+
+
+def test_preparation_needs_every_required_column(spark, tmp_path):
+    src = tmp_path / "src"
+    _write_source(spark, str(src), [_trip(1, 2, 3, 1)])
+    trips = spark.read.parquet(f"{src}/taxi_trips.parquet").drop("fare_amount")
+    trips.write.parquet(f"{tmp_path}/less/taxi_trips.parquet")
+    with pytest.raises(MissingColumnsError):
+        sinks.prepare_dataset(spark, f"{tmp_path}/less", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
 
 
 def _land_file(rows, path):
@@ -145,3 +168,22 @@ def test_live_counts_with_lateness_bound(spark):
         assert got == {(3, 1): 1, (9, 1): 1, (10, 1): 1}
     finally:
         shutil.rmtree(root)
+
+
+def test_surge_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    # One trip an hour on one day, then three at 01:00 and two at 05:00 the next day; late trips raise the day before.
+    day = [_trip(1, 2, h, 1) for h in range(24)]
+    surge = [_trip(1, 3, 1, 1)] * 3 + [_trip(1, 3, 5, 1)] * 2
+    late = [_trip(1, 2, 20, 1)] * 20
+    found = []
+    for name, files in {"late": [day, surge, late], "first": [late + surge, day]}.items():
+        src, out, seen = tmp_path / name, str(tmp_path / name / "out"), []
+        src.mkdir()
+        for i, rows in enumerate(files):
+            _land_file(rows, str(src / f"taxi_trips_{i}.parquet"))
+            live_counts.run_live_counts(spark, str(src), out, str(src / "ckpt"))
+            alerts = live_counts.surge_alerts(live_counts.read_live_counts(spark, out)).where("timestamp >= '2024-01-03'")
+            seen.append({(r["timestamp"].hour, r["trips"], r["previous"]) for r in alerts.collect()})
+        found.append(seen)
+    assert found[0][1] == {(1, 3, 23), (5, 2, 22)}
+    assert found[0][2] == found[1][1] == {(1, 3, 43)}

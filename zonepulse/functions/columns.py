@@ -58,6 +58,23 @@ def weather_category(code: str | Column) -> Column:
     return expr.otherwise(F.lit("other"))
 
 
+# Names of the weather codes.
+WEATHER_STATUS = {
+    0: "Clear", 1: "Mainly Clear", 2: "Partly Cloudy", 3: "Overcast", 45: "Fog", 48: "Depositing Rime Fog",
+    51: "Light Drizzle", 53: "Drizzle", 55: "Heavy Drizzle", 56: "Freezing Drizzle", 57: "Heavy Freezing Drizzle",
+    61: "Light Rain", 63: "Rain", 65: "Heavy Rain", 66: "Freezing Rain", 67: "Heavy Freezing Rain",
+    71: "Light Snow", 73: "Snow", 75: "Heavy Snow", 77: "Snow Grains",
+    80: "Rain Showers", 81: "Heavy Rain Showers", 82: "Violent Rain Showers", 85: "Snow Showers", 86: "Heavy Snow Showers",
+    95: "Thunderstorm", 96: "Thunderstorm with Hail", 99: "Severe Thunderstorm",
+}
+
+
+def weather_status(code: str | Column) -> Column:
+    """Name of a weather code cut to a whole number; Unknown for NULL and other codes."""
+    names = F.create_map(*[F.lit(x) for item in WEATHER_STATUS.items() for x in item])
+    return F.coalesce(F.try_element_at(names, col(code).cast("double").cast("int")), F.lit("Unknown"))
+
+
 # Canonical model names keyed by the cleaned spelling (lower case, no spaces,
 # underscores or hyphens).
 MODEL_ALIASES = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import hour_floor, parse_minute_text
@@ -16,18 +16,45 @@ def interval_hours(df: DataFrame, value_col: str, source: str) -> DataFrame:
     the hour, inclusive. Unparseable or reversed intervals give no rows.
     ``value`` is the interval's value with NULL as 0 and 0 as 1.
     """
-    s = parse_minute_text("start_time")
-    e = parse_minute_text("end_time")
     v = nan_to_null(F.col(value_col))
     value = F.when(v.isNull(), F.lit(0.0)).when(v == 0, F.lit(1.0)).otherwise(v)
-    d = df.select(s.alias("_s"), e.alias("_e"), "zone_id", value.alias("value"))
-    d = d.where(F.col("_s").isNotNull() & F.col("_e").isNotNull() & (F.col("_e") >= F.col("_s")))
-    lo = hour_floor("_s")
-    e_floor = hour_floor("_e")
-    hi = F.when(F.col("_e") == e_floor, e_floor).otherwise(F.timestamp_add("HOUR", F.lit(1), e_floor))
-    return d.select(F.lit(source).alias("source"), "zone_id",
-                    F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("timestamp"),
-                    "value")
+    return df.select(F.lit(source).alias("source"), "zone_id", F.explode(covered_hours()).alias("timestamp"), value.alias("value"))
+
+
+def covered_hours() -> Column:
+    """Hours from ``start_time`` to ``end_time`` as an array, NULL if a time is invalid or the end comes first."""
+    s, e = parse_minute_text("start_time"), parse_minute_text("end_time")
+    last = hour_floor(e)
+    last = F.when(e == last, last).otherwise(F.timestamp_add("HOUR", F.lit(1), last))
+    return F.when(e >= s, F.sequence(hour_floor(s), last, F.expr("INTERVAL 1 HOUR")))
+
+
+def calendar_impact(events: DataFrame, closures: DataFrame, panel: DataFrame) -> DataFrame:
+    """Pickups during each event and closure beside the usual ones of the same zones, weekdays and hours.
+
+    The usual count is the mean over the panel rows that the entry doesn't
+    cover; covered rows without such a counterpart are left out. The totals of
+    each zone, weekday and hour of day are summed once, and each entry takes its
+    own rows off them.
+    """
+    key = ["source", "name", "start_time", "end_time", "entry_zone"]
+    entry = lambda df, source, name: df.select(F.lit(source).alias("source"), F.col(name).alias("name"), "start_time", "end_time",
+                                               F.col("zone_id").alias("entry_zone"))
+    entries = entry(events, "event", "event_name").union(entry(closures, "closure", "closure_name")).distinct()
+    hours = entries.select(*key, F.explode(covered_hours()).alias("timestamp"))
+    slot = ["zone_id", "day", "hour"]
+    rows = panel.select("zone_id", "timestamp", F.weekday("timestamp").alias("day"), F.hour("timestamp").alias("hour"), "pickup_count")
+    total = rows.groupBy(*slot).agg(F.count(F.lit(1)).alias("all_rows"), F.sum("pickup_count").alias("all_pickups"))
+    zoned = hours.where("entry_zone IS NOT NULL").withColumn("zone_id", F.col("entry_zone")).join(rows, ["zone_id", "timestamp"])
+    city = hours.where("entry_zone IS NULL").join(rows, "timestamp")
+    own = zoned.unionByName(city).groupBy(*key, *slot).agg(F.count(F.lit(1)).alias("n"), F.sum("pickup_count").alias("pickups"))
+    other = F.col("all_rows") - F.col("n")
+    usual = F.col("n") * (F.col("all_pickups") - F.col("pickups")) / other
+    found = own.join(total, slot).where(other > 0).groupBy(*key).agg(
+        F.sum("n").alias("zone_hours"), F.sum("pickups").cast("long").alias("pickups"), F.sum(usual).alias("usual"))
+    effect = F.when(F.col("usual") != 0, 100.0 * (F.col("pickups") - F.col("usual")) / F.col("usual"))
+    return found.select("source", "name", "start_time", "end_time", F.col("entry_zone").alias("zone_id"), "zone_hours", "pickups", "usual",
+                        effect.alias("effect_pct"))
 
 
 def calendar_hours(events: DataFrame, closures: DataFrame) -> DataFrame:

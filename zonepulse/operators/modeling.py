@@ -49,6 +49,16 @@ INTERACTION_FEATURES = ["rain_x_rush_hour", "snow_x_zone_demand", "event_x_basel
 ZONE_CATEGORICAL = ["borough", "service_zone", "zone_name", "zone_id"]
 NUMERIC_FEATURES = BASE_FEATURES + LAG_FEATURES + WEATHER_FEATURES + EVENT_FEATURES + INTERACTION_FEATURES
 CATEGORICAL_FEATURES = ZONE_CATEGORICAL + ["weather_category"]
+# Columns of the feature table by what they describe.
+FEATURE_GROUPS = {
+    "taxi_demand_features": BASE_FEATURES,
+    "taxi_zone_lookup_features": ZONE_CATEGORICAL,
+    "weather_features": WEATHER_FEATURES + ["weather_category"],
+    "event_incident_features": EVENT_FEATURES + ["event_mapping_quality"],
+    "lag_rolling_calendar_features": LAG_FEATURES,
+    "interaction_features": INTERACTION_FEATURES,
+    "target": [TARGET],
+}
 # Feature sets: "contextual" uses every feature, "base" leaves out weather,
 # collision, calendar-event and interaction features.
 FEATURE_SETS = {

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,8 @@ _ship_by_value()
 class TrainConfig:
     """Network and optimiser settings. Defaults: hidden size and channels 64,
     one layer, kernel 3, dropout 0.1, Adam rate 0.001, batch 256, 8 epochs,
-    patience 3, seed 42, 48 input steps of 7 inputs, 24 output steps."""
+    patience 3, seed 42, 48 input steps of 7 inputs, 24 output steps. Each of
+    the ``shards`` parts of the windows trains a copy of the weights."""
     arch: str = "GRU"
     hidden: int = 64
     kernel: int = 3
@@ -62,10 +64,11 @@ class TrainConfig:
     steps: int = 48
     n_in: int = 7
     n_out: int = 24
+    shards: int = 16
 
     def key(self) -> tuple:
         return (self.arch, self.hidden, self.kernel, self.dropout, self.lr, self.batch, self.epochs,
-                self.patience, self.seed, self.steps, self.n_in, self.n_out)
+                self.patience, self.seed, self.steps, self.n_in, self.n_out, self.shards)
 
 
 @dataclass
@@ -161,7 +164,10 @@ def train(windows: DataFrame, cfg: TrainConfig) -> TrainResult:
     is_validation: bool); early stopping on validation loss."""
     params = nk.init_params(cfg.arch, cfg.n_in, cfg.n_out, cfg.hidden, cfg.kernel, cfg.seed)
     shapes = {k: v.shape for k, v in params.items()}
-    data = windows.select("x", "y", "is_validation")
+    # Shards and their order follow the windows' content, so any number of cores trains the same network.
+    place = F.xxhash64("x", "y")
+    data = (windows.select("x", "y", "is_validation", place.alias("place")).repartition(cfg.shards, F.pmod("place", F.lit(cfg.shards)))
+            .sortWithinPartitions("place").select("x", "y", "is_validation").persist(StorageLevel.MEMORY_AND_DISK))
     current = nk.flatten(params)
     best, best_loss, best_epoch, wait = current, float("inf"), 0, 0
     history: list[dict] = []
@@ -185,6 +191,7 @@ def train(windows: DataFrame, cfg: TrainConfig) -> TrainResult:
                         "validation_loss": None, "train_windows": int(stats["n_train"]),
                         "validation_windows": int(stats["n_val"])})
         current = new
+    data.unpersist()
     for h in history:
         h["is_best"] = h["epoch"] == best_epoch
     return TrainResult(nk.unflatten(best, params), history, best_epoch)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonepulse.functions.columns import hour_floor, one_row_join
+
 TRIP_STATS = ["mean_trip_distance", "mean_total_amount", "mean_fare_amount",
               "mean_duration_minutes", "median_duration_minutes", "mean_passenger_count",
               "unique_dropoff_zones"]
@@ -74,3 +76,21 @@ def dense_panel(agg: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce("pickup_count", F.lit(0)).cast("long").alias("pickup_count"),
         *[F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(0.0)).alias(c) for c in TRIP_STATS],
         "borough", "zone_name", "service_zone")
+
+
+def supply_balance(clean: DataFrame) -> DataFrame:
+    """Drop-offs against pickups for every zone and hour of the clean trips, gaps as 0.
+
+    ``net_24`` sums ``net`` over the hour and the zone's 23 hours before it.
+    """
+    side = lambda zone, hour, pickup: clean.select(F.col(zone).alias("zone_id"), hour.alias("timestamp"), F.lit(pickup).alias("pickups"))
+    moves = side("PULocationID", F.col("pickup_hour"), 1).union(side("DOLocationID", hour_floor("tpep_dropoff_datetime"), 0))
+    counts = moves.groupBy("zone_id", "timestamp").agg(F.sum("pickups").alias("pickups"), F.sum(1 - F.col("pickups")).alias("dropoffs"))
+    # One row per zone: the bounds are the same for all, so every zone gets the same hours.
+    span = counts.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    zones = counts.select("zone_id").distinct()
+    grid = one_row_join(zones, span).select("zone_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("timestamp"))
+    full = grid.join(counts, ["zone_id", "timestamp"], "left").fillna(0, ["pickups", "dropoffs"])
+    full = full.withColumn("net", F.col("dropoffs") - F.col("pickups"))
+    day = Window.partitionBy("zone_id").orderBy("timestamp").rowsBetween(-23, 0)
+    return full.select("zone_id", "timestamp", "pickups", "dropoffs", "net", F.sum("net").over(day).alias("net_24"))

@@ -133,3 +133,13 @@ def panel_overview(scopes: list[tuple[str, DataFrame]]) -> DataFrame:
                    F.count_distinct("timestamp").alias("timestamps")).select(F.lit(name).alias("scope"), "*")
         out = s if out is None else out.unionByName(s)
     return out
+
+
+def missing_by_group(df: DataFrame, stage: str, groups: dict[str, dict[str, str]]) -> DataFrame:
+    """Rows and missing (NULL or NaN) values of each column; ``groups`` maps group, column and reported name."""
+    columns = [(g, c, name) for g, cs in groups.items() for c, name in cs.items()]
+    missing = lambda c: F.count_if(F.col(c).isNull() | (F.isnan(c) if df.schema[c].dataType.typeName() in ("double", "float") else F.lit(False)))
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), *[missing(c).alias(f"m{i}") for i, (_, c, _) in enumerate(columns)])
+    rows = [F.struct(F.lit(g).alias("feature_group"), F.lit(name).alias("column"), F.col(f"m{i}").alias("missing_count"))
+            for i, (g, _, name) in enumerate(columns)]
+    return totals.select("rows", F.inline(F.array(*rows))).select(F.lit(stage).alias("stage"), "feature_group", "column", "rows", "missing_count")

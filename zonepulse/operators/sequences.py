@@ -32,6 +32,15 @@ def horizon_windows(features: DataFrame, history: int = 48, horizon: int = 24) -
                     "input_window", "target_window", "benchmark_window")
 
 
+def latest_windows(features: DataFrame, history: int = 48) -> DataFrame:
+    """Each zone's last ``history`` hours as in ``horizon_windows``; shorter zones omitted."""
+    latest = features.groupBy("zone_id").agg(F.max("timestamp").alias("anchor_timestamp"))
+    step = F.array(*[F.col(c).cast("double") for c in SEQUENCE_FEATURES])
+    rows = features.join(latest, "zone_id").where(F.col("timestamp") > F.timestamp_add("HOUR", F.lit(-history), F.col("anchor_timestamp")))
+    found = rows.groupBy("zone_id", "anchor_timestamp").agg(F.sort_array(F.collect_list(F.struct("timestamp", step.alias("step")))).alias("steps"))
+    return found.where(F.size("steps") == history).select("zone_id", "anchor_timestamp", F.col("steps.step").alias("input_window"))
+
+
 def history_windows(frame: DataFrame, feature_cols: list[str], history: int = 24) -> DataFrame:
     """Per zone-hour, the last ``history`` feature rows (time order) labelled
     with the last row's next-hour target; complete windows only."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import HIGH_PRESSURE
@@ -180,3 +180,34 @@ def zone_hour_heatmap(serving: DataFrame, zone_flags: DataFrame, hours: int = 16
             .select("zone_id", "zone_name", "borough", "timestamp", F.hour("timestamp").alias("hour"), "value",
                     F.lit(metric).alias("metric"))
             .orderBy("zone_id", "timestamp"))
+
+
+def peak_hour_grid(serving: DataFrame, zone_flags: DataFrame, hours: int = 168, top_n: int = 20) -> DataFrame:
+    """Highest pressure ratio at each hour of day for the zone names with the highest peaks
+    of the trailing window (ids sharing a name merged)."""
+    ok = zone_flags.where("catalogue").select("zone_id")
+    rows = trailing(serving, hours).join(F.broadcast(ok), "zone_id", "left_semi").where("ratio IS NOT NULL")
+    at = lambda h: F.max(F.when(F.hour("timestamp") == h, F.col("ratio"))).alias(f"h{h}")
+    grid = rows.groupBy("zone_name").agg(F.max("ratio").alias("peak"), *[at(h) for h in range(24)])
+    return grid.orderBy(F.round("peak", 6).desc(), "zone_name").limit(top_n)
+
+
+def compare_periods(serving: DataFrame, preds: DataFrame, periods: list[tuple], model: str = "XGBoost") -> DataFrame:
+    """Each zone's pickups, mean pressure ratio and prediction error in two periods.
+
+    A period is (start, end), both included; None leaves that side open.
+    """
+    def inside(start, end) -> Column:
+        from_start = F.lit(True) if start is None else F.col("timestamp") >= F.lit(start).cast("timestamp_ntz")
+        return from_start & (F.lit(True) if end is None else F.col("timestamp") <= F.lit(end).cast("timestamp_ntz"))
+
+    pickups, ratios, errors = [], [], []
+    for i, period in enumerate(periods, 1):
+        pickups.append(F.coalesce(F.sum(F.when(inside(*period), F.col("pickup_count"))), F.lit(0)).cast("long").alias(f"pickups_{i}"))
+        ratios.append(F.avg(F.when(inside(*period), F.col("ratio"))).alias(f"ratio_{i}"))
+        errors.append(F.avg(F.when(inside(*period), F.abs(F.col("predicted") - F.col("actual")))).alias(f"mae_{i}"))
+    demand = serving.groupBy("zone_id").agg(*pickups, *ratios)
+    error = preds.where(F.col("model") == model).groupBy("zone_id").agg(*errors)
+    change = F.when(F.col("pickups_1") != 0, 100.0 * (F.col("pickups_2") - F.col("pickups_1")) / F.col("pickups_1"))
+    return demand.join(error, "zone_id", "left").select(
+        "zone_id", "pickups_1", "pickups_2", change.alias("change_pct"), "ratio_1", "ratio_2", "mae_1", "mae_2")

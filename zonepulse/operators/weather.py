@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.columns import hour_floor, parse_minute_text, weather_category
+from zonepulse.functions.columns import hour_floor, parse_minute_text, weather_category, weather_status
 from zonepulse.operators.ordering import interpolate_by_position
 from zonepulse.sources.tables import nan_to_null
 
@@ -46,3 +46,11 @@ def weather_context(readings: DataFrame) -> DataFrame:
 
 def weather_category_counts(weather: DataFrame) -> DataFrame:
     return weather.groupBy("weather_category").agg(F.count(F.lit(1)).alias("hours"))
+
+
+def weather_demand(panel: DataFrame, weather: DataFrame) -> DataFrame:
+    """Hours and mean citywide pickups for each named weather status."""
+    city = panel.groupBy("timestamp").agg(F.sum("pickup_count").alias("pickups"))
+    status = weather.select("timestamp", weather_status("weather_code").alias("weather_status"))
+    return (city.join(status, "timestamp", "left").groupBy(F.coalesce("weather_status", F.lit("Unknown")).alias("weather_status"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.avg("pickups").alias("mean_pickups")))

@@ -6,6 +6,7 @@ DataFrame. Jobs share staged intermediate tables through ``workload``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime, timedelta
 
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import month_of_file, parse_minute_text
-from zonepulse.operators import (backtest, cleaning, context, evaluation, modeling, features, incidents, monitoring, profiling,
-                                 scenarios, sequences, serving, splits, weather, zones)
+from zonepulse.operators import (backtest, calendars, cleaning, context, evaluation, modeling, features, incidents, monitoring,
+                                 panel, profiling, scenarios, sequences, serving, splits, weather, zones)
 from zonepulse.plans.workload import workload
+from zonepulse.session import apply_conf, store_root
+from zonepulse.sources import sinks
 from zonepulse.sources.sinks import PanelStore
 from zonepulse.streaming import live_counts
 from zonepulse.sources.tables import table_path
@@ -247,6 +250,20 @@ def zone_hour_heatmap(spark: SparkSession, data_dir: str, hours: int = 168, top_
     return serving.zone_hour_heatmap(w.serving_for(model), zones.reportable_zones(w.zones), hours, top_n, metric)
 
 
+def peak_hour_grid(spark: SparkSession, data_dir: str, hours: int = 168, top_n: int = 20, model: str = "XGBoost") -> DataFrame:
+    w = workload(spark, data_dir)
+    return serving.peak_hour_grid(w.serving_for(model), zones.reportable_zones(w.zones), hours, top_n)
+
+
+LAST_TWO_WEEKS = [(datetime(2024, 3, 18), datetime(2024, 3, 24, 23)), (datetime(2024, 3, 25), datetime(2024, 3, 31, 23))]
+
+
+def compare_periods(spark: SparkSession, data_dir: str, periods: list[tuple] = LAST_TWO_WEEKS, model: str = "XGBoost") -> DataFrame:
+    """Each zone's demand, pressure and prediction error in two periods of (start, end)."""
+    w = workload(spark, data_dir)
+    return serving.compare_periods(w.serving_for(model), w.predictions, periods, model)
+
+
 def prediction_errors(spark: SparkSession, data_dir: str, model: str | None = None,
                       zone_id: int | None = None, hours: int = 168, limit: int = 5000) -> DataFrame:
     w = workload(spark, data_dir)
@@ -466,6 +483,34 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.numeric_profile(workload(spark, data_dir).clean_trips, cols)
 
 
+WEATHER_MEASURES = {"temperature_2m": "temperature", "precipitation": "precipitation", "snowfall": "snowfall",
+                    "wind_speed_10m": "wind_speed", "relative_humidity_2m": "humidity"}
+
+
+def feature_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values of the weather measures before and after repair, and of the feature table by group."""
+    w = workload(spark, data_dir)
+    renamed = {"dow_sin": "day_of_week_sin", "dow_cos": "day_of_week_cos"}
+    groups = {g: {c: renamed.get(c, c) for c in columns} for g, columns in modeling.FEATURE_GROUPS.items()}
+    return (profiling.missing_by_group(w.raw("weather_readings"), "raw", {"weather_features": WEATHER_MEASURES})
+            .unionByName(profiling.missing_by_group(w.weather, "repaired", {"weather_features": {c: c for c in WEATHER_MEASURES.values()}}))
+            .unionByName(profiling.missing_by_group(w.feature_table, "features", groups)))
+
+
+def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    return weather.weather_demand(w.panel, w.weather)
+
+
+def calendar_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = workload(spark, data_dir)
+    return calendars.calendar_impact(w.raw("city_events"), w.raw("road_closures"), w.panel)
+
+
+def zone_supply_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.supply_balance(workload(spark, data_dir).clean_trips)
+
+
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     w = workload(spark, data_dir)
     return profiling.hour_of_day_profile(w.panel, w.mapped_collisions)
@@ -625,16 +670,26 @@ def context_ablation(spark: SparkSession, data_dir: str, learners: list[str] | N
 # ---------------------------------------------------------------- stores and streams
 
 
+def _store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a store that belongs to a data folder, whatever files land there."""
+    return os.path.join(store_root(spark), hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], name)
+
+
+def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store every prepared table from the raw inputs; one row per table stored."""
+    return sinks.prepare_dataset(spark, data_dir, out_dir or _store(spark, data_dir, "prepared"))
+
+
 def refresh_panel_months(spark: SparkSession, data_dir: str, months: list[str] | None = None,
                          store_dir: str | None = None) -> DataFrame:
     """Refresh the stored month-partitioned panel for changed source months.
 
-    The store lives under ``store_dir`` (default: the session's staging
-    folder); it is built on first use. By default the latest source month
+    The store lives under ``store_dir`` (default: a folder that outlasts the
+    session); it is built on first use. By default the latest source month
     is refreshed, as when its file is re-landed with corrections.
     """
     w = workload(spark, data_dir)
-    store = PanelStore(spark, store_dir or os.path.join(w.stage_dir, "panel_store"))
+    store = PanelStore(spark, store_dir or _store(spark, data_dir, "panel"))
     if not store.exists():
         store.build(data_dir)
     if months is None:
@@ -650,13 +705,21 @@ def live_zone_hour_counts(spark: SparkSession, data_dir: str, output_dir: str |
                           checkpoint: str | None = None) -> DataFrame:
     """Zone-hour trip counts and fare sums maintained by a restartable stream
     over the trip files of ``data_dir``."""
-    w = workload(spark, data_dir)
-    out = output_dir or os.path.join(w.stage_dir, "live_counts", "output")
-    ckpt = checkpoint or os.path.join(w.stage_dir, "live_counts", "checkpoint")
+    apply_conf(spark)
+    out = output_dir or _store(spark, data_dir, "live_counts/output")
+    ckpt = checkpoint or _store(spark, data_dir, "live_counts/checkpoint")
     live_counts.run_live_counts(spark, data_dir, out, ckpt)
     return live_counts.read_live_counts(spark, out)
 
 
+def live_surge_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                      checkpoint: str | None = None) -> DataFrame:
+    """Zone-hours with surging demand, kept up to date by the stream of arriving trips."""
+    return live_counts.surge_alerts(live_zone_hour_counts(
+        spark, data_dir, output_dir or _store(spark, data_dir, "surge_alerts/output"),
+        checkpoint or _store(spark, data_dir, "surge_alerts/checkpoint")))
+
+
 def history_windows(spark: SparkSession, data_dir: str, history: int = 24) -> DataFrame:
     """Last 24 feature rows per zone-hour (numeric features, gaps as 0)
     labelled with the last row's next-hour target."""
@@ -707,3 +770,29 @@ def score_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "G
         (F.col("_i") + 1).cast("int").alias("horizon_step"), "split",
         F.col("_z")["y"].alias("y_true"), F.col("_z")["forecast"].alias("y_pred"),
         F.col("_z")["benchmark"].alias("y_pred_benchmark"))
+
+
+def _best_forecaster(spark: SparkSession, data_dir: str, archs: tuple[str, ...], epochs: int, hidden: int) -> str:
+    """The architecture with the lowest test RMSE, the first name of equal ones."""
+    if len(archs) == 1:
+        return archs[0]
+    error = F.sqrt(F.avg((F.col("y_pred") - F.col("y_true")) ** 2)).alias("rmse")
+    found = [score_sequence_forecaster(spark, data_dir, a, epochs, hidden).where("split = 'test'").agg(error).first()["rmse"] for a in archs]
+    return min(zip(found, archs))[1]
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str, archs: tuple[str, ...] = ("GRU",), epochs: int = 8, hidden: int = 64) -> DataFrame:
+    """Pickups of the next 24 hours in every zone by the best trained sequence model, beside the
+    repeated last 24 hours. A model trained before is loaded."""
+    from zonepulse.operators import neural
+    w = workload(spark, data_dir)
+    arch = _best_forecaster(spark, data_dir, archs, epochs, hidden)
+    cfg = _sequence_config(arch, epochs, hidden)
+    win = sequences.latest_windows(w.features).select("zone_id", "anchor_timestamp", F.flatten("input_window").alias("x"))
+    scored = neural.score(win, w.sequence_model(cfg).params, cfg, ["zone_id", "anchor_timestamp"])
+    steps = scored.select("zone_id", "anchor_timestamp", F.posexplode("forecast").alias("_i", "forecast"))
+    naive = naive_horizon_forecast(spark, data_dir).select("zone_id", "step", F.col("forecast").alias("naive"))
+    return steps.select("zone_id", (F.col("_i") + 1).cast("int").alias("step"),
+                        F.timestamp_add("HOUR", F.col("_i") + 1, F.col("anchor_timestamp")).alias("target_timestamp"),
+                        F.lit(f"{arch} 24H Forecaster").alias("model_name"), "forecast").join(naive, ["zone_id", "step"]).select(
+        "zone_id", "step", "target_timestamp", "model_name", "forecast", "naive")

@@ -7,6 +7,8 @@ composed below. Tests run them next to the Spark jobs and compare results.
 
 from __future__ import annotations
 
+from zonepulse.functions.columns import WEATHER_STATUS
+
 
 def _nan_null(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
@@ -839,19 +841,14 @@ DATASET_PROFILE_SQL = "\nUNION ALL\n".join(
 def _hist(variable: str, bins: int) -> str:
     return f"""
 SELECT '{variable}' AS variable, b.bin::INT AS bin, s.lo + b.bin * s.w AS lo_edge, s.lo + (b.bin + 1) * s.w AS hi_edge,
-       coalesce(c.n, 0) AS count
+       count(v.x) AS count
 FROM (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              (CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END
               - CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END) / {bins} AS w
       FROM vals_{variable} WHERE x IS NOT NULL) s
 CROSS JOIN (SELECT unnest(range(0, {bins})) AS bin) b
-LEFT JOIN (SELECT least(floor((x - s2.lo) / s2.w), {bins - 1})::INT AS bin, count(*) AS n
-           FROM vals_{variable}, (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
-             (CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END
-              - CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END) / {bins} AS w
-             FROM vals_{variable} WHERE x IS NOT NULL) s2
-           WHERE x IS NOT NULL GROUP BY 1) c ON c.bin = b.bin
-WHERE s.lo IS NOT NULL"""
+LEFT JOIN vals_{variable} v ON v.x >= s.lo + b.bin * s.w AND (v.x < s.lo + (b.bin + 1) * s.w OR b.bin = {bins - 1})
+WHERE s.lo IS NOT NULL GROUP BY ALL"""
 
 
 HISTOGRAMS_SQL = "WITH " + CONTEXT_CTE + """,
@@ -1108,6 +1105,76 @@ top AS (
 SELECT zone_id, zone_name, borough, timestamp, hour(timestamp) AS hour, value, 'pressure_ratio' AS metric
 FROM hm WHERE zone_id IN (SELECT zone_id FROM top)"""
 
+WEATHER_DEMAND_SQL = "WITH " + PANEL_CTE + "," + WEATHER_CTE + """,
+names AS (SELECT unnest([""" + ", ".join(map(str, WEATHER_STATUS)) + "]) AS code, unnest([" + ", ".join(
+    f"'{name}'" for name in WEATHER_STATUS.values()) + """]) AS status),
+city AS (SELECT timestamp, sum(pickup_count) AS pickups FROM panel GROUP BY 1)
+SELECT coalesce(n.status, 'Unknown') AS weather_status, count(*) AS hours, avg(pickups) AS mean_pickups
+FROM city LEFT JOIN weather w USING (timestamp) LEFT JOIN names n ON n.code = trunc(w.weather_code) GROUP BY 1"""
+
+PEAK_HOUR_GRID_SQL = "WITH " + SERVING_CTE + "," + REPORTABLE_CTE + """
+SELECT zone_name, max(ratio) AS peak,
+  """ + ", ".join(f"max(ratio) FILTER (WHERE hour(timestamp) = {h}) AS h{h}" for h in range(24)) + """
+FROM serving
+WHERE ratio IS NOT NULL AND timestamp >= (SELECT hi FROM latest) - INTERVAL 168 HOUR
+  AND zone_id IN (SELECT zone_id FROM zone_flags WHERE catalogue)
+GROUP BY zone_name ORDER BY round(peak, 6) DESC, zone_name LIMIT 20"""
+
+_PERIODS = ["timestamp BETWEEN '2024-03-18' AND '2024-03-24 23:00'", "timestamp BETWEEN '2024-03-25' AND '2024-03-31 23:00'"]
+
+COMPARE_PERIODS_SQL = "WITH " + SERVING_CTE + """,
+demand AS (SELECT zone_id, """ + ", ".join(
+    f"coalesce(sum(pickup_count) FILTER (WHERE {p}), 0)::BIGINT AS pickups_{i}, avg(ratio) FILTER (WHERE {p}) AS ratio_{i}"
+    for i, p in enumerate(_PERIODS, 1)) + """ FROM serving GROUP BY 1),
+errors AS (SELECT zone_id, """ + ", ".join(
+    f"avg(abs(predicted - actual)) FILTER (WHERE {p}) AS mae_{i}" for i, p in enumerate(_PERIODS, 1)) + """
+  FROM preds WHERE model = 'XGBoost' GROUP BY 1)
+SELECT zone_id, pickups_1, pickups_2, CASE WHEN pickups_1 <> 0 THEN 100.0::DOUBLE * (pickups_2 - pickups_1) / pickups_1 END AS change_pct,
+       ratio_1, ratio_2, mae_1, mae_2
+FROM demand LEFT JOIN errors USING (zone_id)"""
+
+CALENDAR_IMPACT_SQL = "WITH " + PANEL_CTE + """,
+entries AS (
+  SELECT DISTINCT 'event' AS source, event_name AS name, start_time, end_time, zone_id FROM city_events
+  UNION SELECT DISTINCT 'closure', closure_name, start_time, end_time, zone_id FROM road_closures),
+numbered AS (
+  SELECT *, row_number() OVER () AS entry, try_strptime(replace(trim(start_time), 'T', ' '), '%Y-%m-%d %H:%M') AS s,
+         try_strptime(replace(trim(end_time), 'T', ' '), '%Y-%m-%d %H:%M') AS e FROM entries),
+covered AS (
+  SELECT n.entry, p.zone_id, p.timestamp, p.pickup_count FROM numbered n JOIN panel p
+  ON (n.zone_id IS NULL OR n.zone_id = p.zone_id) AND e >= s AND p.timestamp >= date_trunc('hour', s) AND p.timestamp < e + INTERVAL 1 HOUR),
+slots AS (SELECT DISTINCT entry, zone_id, dayofweek(timestamp) AS d, hour(timestamp) AS h FROM covered),
+usual AS (
+  SELECT t.entry, t.zone_id, t.d, t.h, avg(p.pickup_count) AS mean
+  FROM slots t JOIN panel p ON p.zone_id = t.zone_id AND dayofweek(p.timestamp) = t.d AND hour(p.timestamp) = t.h
+  ANTI JOIN covered c ON c.entry = t.entry AND c.zone_id = p.zone_id AND c.timestamp = p.timestamp GROUP BY ALL),
+found AS (
+  SELECT c.entry, count(*) AS zone_hours, sum(c.pickup_count)::BIGINT AS pickups, sum(u.mean) AS usual
+  FROM covered c JOIN usual u ON u.entry = c.entry AND u.zone_id = c.zone_id AND u.d = dayofweek(c.timestamp) AND u.h = hour(c.timestamp)
+  GROUP BY 1)
+SELECT source, name, start_time, end_time, zone_id, zone_hours, pickups, usual,
+       CASE WHEN usual <> 0 THEN 100 * (pickups - usual) / usual END AS effect_pct
+FROM numbered JOIN found USING (entry)"""
+
+ZONE_SUPPLY_BALANCE_SQL = "WITH " + CLEAN_CTE + """,
+moves AS (SELECT PULocationID AS zone_id, pickup_hour AS timestamp, 1 AS p, 0 AS d FROM clean
+          UNION ALL SELECT DOLocationID, date_trunc('hour', tpep_dropoff_datetime), 0, 1 FROM clean),
+grid AS (SELECT zone_id, unnest(generate_series((SELECT min(timestamp) FROM moves), (SELECT max(timestamp) FROM moves), INTERVAL 1 HOUR)) AS timestamp
+         FROM (SELECT DISTINCT zone_id FROM moves)),
+counts AS (SELECT g.zone_id, g.timestamp, coalesce(sum(p), 0)::BIGINT AS pickups, coalesce(sum(d), 0)::BIGINT AS dropoffs
+           FROM grid g LEFT JOIN moves USING (zone_id, timestamp) GROUP BY 1, 2)
+SELECT *, dropoffs - pickups AS net,
+       sum(dropoffs - pickups) OVER (PARTITION BY zone_id ORDER BY timestamp ROWS 23 PRECEDING)::BIGINT AS net_24 FROM counts"""
+
+LIVE_SURGE_ALERTS_SQL = """
+WITH counts AS (SELECT date_trunc('hour', tpep_pickup_datetime) AS timestamp, PULocationID AS zone_id, count(*) AS trips
+                FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL GROUP BY 1, 2),
+before AS (SELECT *, sum(trips) OVER (PARTITION BY zone_id ORDER BY timestamp
+                                      RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING)::BIGINT AS previous FROM counts)
+SELECT timestamp, zone_id, trips, previous, trips / (previous / 24.0::DOUBLE) AS ratio
+FROM before WHERE previous > 0 AND 480 * trips >= 27 * previous"""
+
+
 ORACLES = {
     "zone_hour_heatmap": ZONE_HOUR_HEATMAP_SQL,
     "rejected_trips": REJECTED_TRIPS_SQL,
@@ -1186,6 +1253,12 @@ ORACLES = {
     "numeric_profile": NUMERIC_PROFILE_SQL,
     "dataset_profile": DATASET_PROFILE_SQL,
     "histograms": HISTOGRAMS_SQL,
+    "weather_demand": WEATHER_DEMAND_SQL,
+    "peak_hour_grid": PEAK_HOUR_GRID_SQL,
+    "compare_periods": COMPARE_PERIODS_SQL,
+    "calendar_impact": CALENDAR_IMPACT_SQL,
+    "zone_supply_balance": ZONE_SUPPLY_BALANCE_SQL,
+    "live_surge_alerts": LIVE_SURGE_ALERTS_SQL,
 }
 
 

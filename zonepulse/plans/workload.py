@@ -235,21 +235,14 @@ class Workload:
                .select("zone_id", "anchor_timestamp", "split", F.flatten("input_window").alias("x"),
                        F.col("target_window").alias("y"), F.col("benchmark_window").alias("benchmark"),
                        (F.col("split") == "validation").alias("is_validation")))
-        # An explicit partition count (never coalesced away) so that every
-        # core trains on its own share of the windows.
-        n = max(8, self.spark.sparkContext.defaultParallelism)
-        return self.stage("horizon_windows_split", out.repartition(n))
+        return self.stage("horizon_windows_split", out)
 
     def sequence_model(self, cfg):
-        """Train (once per workload and settings) a sequence forecaster on
-        the train and validation windows; returns a ``TrainResult``."""
+        """A sequence forecaster trained on the train and validation windows,
+        loaded where it was trained before; returns a ``TrainResult``."""
         from zonepulse.operators import neural
         with self._lock:
-            cache = self.__dict__.setdefault("_sequence_models", {})
-            if cfg.key() not in cache:
-                data = self.horizon_windows_split.where(F.col("split") != "test")
-                cache[cfg.key()] = neural.train(data, cfg)
-            return cache[cfg.key()]
+            return self.fits.trained(cfg.key(), lambda: neural.train(self.horizon_windows_split.where(F.col("split") != "test"), cfg))
 
     # ---- predictions and serving -----------------------------------------
     @cached_property

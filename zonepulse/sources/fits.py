@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from zonepulse.sources.sinks import Versions
+from zonepulse.operators.neural import TrainResult
+
+NETWORK = "weights array<struct<name: string, shape: array<int>, values: array<double>>>, losses string"
 
 
 class FitStore:
@@ -22,12 +27,33 @@ class FitStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _saved(self, key: tuple, last: str) -> tuple[str | None, str]:
+        """Folder of a complete save of ``key``, if any, and a new folder for another.
+
+        Runs at the same time may both save a fit; each has its own folder.
+        """
+        folder = f"{self.root}/{hashlib.sha1(repr(key).encode()).hexdigest()[:16]}"
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{last}/_SUCCESS")
+        found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+        complete = sorted(f.getPath().getParent().getParent().toString() for f in found or [])
+        return (complete[0] if complete else None), f"{folder}/{uuid.uuid4().hex}"
+
     def fitted(self, key: tuple, fit: Callable[[], PipelineModel]) -> PipelineModel:
         """The stored fit of ``key``; without one, ``fit`` runs and its result is stored."""
-        name = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-        saved = Versions(self.spark, f"{self.root}/{name}", "complete")
-        if saved.latest() is None:
-            target = saved.next()
-            fit().save(f"{target}/model")
-            self.spark.range(1).write.parquet(f"{target}/complete")
-        return PipelineModel.load(f"{saved.latest()}/model")
+        saved, new = self._saved(key, "complete")
+        if saved is None:
+            fit().save(f"{new}/model")
+            self.spark.range(1).write.parquet(f"{new}/complete")
+        return PipelineModel.load(f"{saved or new}/model")
+
+    def trained(self, key: tuple, train: Callable[[], TrainResult]) -> TrainResult:
+        """The stored network of ``key``; without one, ``train`` runs and its weights and losses are stored."""
+        saved, new = self._saved(key, "network")
+        if saved is None:
+            result = train()
+            weights = [(k, list(v.shape), v.ravel().tolist()) for k, v in result.params.items()]
+            losses = json.dumps([result.history, result.best_epoch])
+            self.spark.createDataFrame([(weights, losses)], NETWORK).write.parquet(f"{new}/network")
+        row = self.spark.read.schema(NETWORK).parquet(f"{saved or new}/network").first()
+        params = {w["name"]: np.array(w["values"]).reshape(w["shape"]) for w in row["weights"]}
+        return TrainResult(params, *json.loads(row["losses"]))

@@ -63,25 +63,47 @@ class Versions:
         return f"{self.root}/v{max(self._found(), default=0) + 1}"
 
 
-def write_prepared(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write clean trips (by pickup month), quarantine, audit, panel and context
-    (by month) and the feature table as a new version under ``out_dir``.
+def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Build and store every prepared table, and report what was stored.
 
-    Returns the path of each table."""
+    All tables go into one new version under ``out_dir``. Its manifest is written
+    last and switches them together, so a stopped run changes nothing for
+    readers. With unchanged inputs the stored version stays as it is. A missing
+    trip file, table or column ends the run before anything is written.
+    """
+    from zonepulse.operators.modeling import FEATURE_GROUPS
     from zonepulse.plans.workload import workload
     w = workload(spark, data_dir)
-    month = F.date_format("timestamp", "yyyy-MM")
-    tables = {
-        "clean_trips": (w.clean_trips.withColumn("pickup_month", F.date_format("pickup_hour", "yyyy-MM")),
-                        "parquet", ["pickup_month"]),
-        "rejected_trips": (cleaning.rejected_trips(w.classified_trips), "parquet", ["stage"]),
-        "cleaning_audit": (w.cleaning_audit, "csv", None),
-        "panel": (w.panel.withColumn("month", month), "parquet", ["month"]),
-        "zone_hour_context": (w.context.withColumn("month", month), "parquet", ["month"]),
-        "feature_table": (w.feature_table, "parquet", None),
-    }
-    target = Versions(spark, out_dir, "feature_table").next()
-    return {name: write_table(df, f"{target}/{name}", fmt, by) for name, (df, fmt, by) in tables.items()}
+    for name in ("taxi_trips", "taxi_zones", "weather_readings", "collisions", "zone_shapes", "city_events", "road_closures"):
+        w.raw(name)
+    versions = Versions(spark, out_dir, "manifest")
+    current = versions.latest()
+    if current is None or spark.read.parquet(f"{current}/manifest").where(F.col("inputs") == w.tag).isEmpty():
+        target = versions.next()
+        month = F.date_format("timestamp", "yyyy-MM")
+        tables = {
+            "clean_trips": (w.clean_trips.withColumn("pickup_month", F.date_format("pickup_hour", "yyyy-MM")), ["pickup_month"]),
+            "trip_cleaning_audit": (w.cleaning_audit, None),
+            "zone_hour_panel": (w.panel.withColumn("month", month), ["month"]),
+            "weather_context": (w.weather, None),
+            "zone_hour_context": (w.context.withColumn("month", month), ["month"]),
+            "feature_table": (w.feature_table, None),
+        }
+        write_table(cleaning.rejected_trips(w.classified_trips), f"{target}/rejected_trips", partition_by=["stage"])
+        groups = [(g, c) for g, columns in FEATURE_GROUPS.items() for c in columns]
+        write_table(spark.createDataFrame(groups, "feature_group string, column string").coalesce(1), f"{target}/feature_columns", "csv")
+        report = None
+        for name, (df, by) in tables.items():
+            write_table(df, f"{target}/{name}", partition_by=by)
+            zone = next((c for c in ("zone_id", "PULocationID") if c in df.columns), None)
+            hour = next((c for c in ("timestamp", "pickup_hour") if c in df.columns), None)
+            span = lambda f: (f(hour) if hour else F.lit(None)).cast("timestamp_ntz")
+            row = spark.read.schema(df.schema).parquet(f"{target}/{name}").agg(
+                F.count(F.lit(1)).alias("rows"), (F.count_distinct(zone) if zone else F.lit(None)).cast("long").alias("zones"),
+                span(F.min).alias("first_hour"), span(F.max).alias("last_hour")).select(F.lit(name).alias("dataset"), "*", F.lit(w.tag).alias("inputs"))
+            report = row if report is None else report.unionByName(row)
+        write_table(report.coalesce(1), f"{target}/manifest")
+    return spark.read.parquet(f"{versions.latest()}/manifest").drop("inputs")
 
 
 class PanelStore:

@@ -89,3 +89,17 @@ def read_live_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     w = Window.partitionBy("timestamp", "zone_id").orderBy(F.col("batch_id").desc())
     return (upd.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select("timestamp", "zone_id", F.col("trips").cast("long"), F.col("fare_sum").cast("double")))
+
+
+def surge_alerts(counts: DataFrame) -> DataFrame:
+    """Zone-hours whose trips reach the high-pressure level against the zone's 24 hours before.
+
+    ``counts`` are the current totals of the stream (timestamp, zone_id, trips),
+    so a late trip also changes or withdraws the alerts of the 24 hours after it.
+    A ratio of 1.35 is compared in whole numbers.
+    """
+    hour = F.unix_seconds(F.col("timestamp").cast("timestamp")) / 3600
+    day = Window.partitionBy("zone_id").orderBy(hour.cast("long")).rangeBetween(-24, -1)
+    rows = counts.select("timestamp", "zone_id", "trips", F.sum("trips").over(day).alias("previous"))
+    return (rows.where((F.col("previous") > 0) & (480 * F.col("trips") >= 27 * F.col("previous")))
+            .withColumn("ratio", F.col("trips") / (F.col("previous") / 24)))
