@@ -132,12 +132,23 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The pairs whose overlaps, counted by fragment and summed, reach the threshold."""
-    left = pieces.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left"))
-    right = pieces.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("right"))
-    overlap = F.size(F.array_intersect("left", "right"))
-    counts = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "sizes", overlap.alias("n"))
-    return counts.groupBy("a", "b", "sizes").agg(F.sum("n").alias("n")).where(7 * F.col("n") >= 3 * F.col("sizes")).select("a", "b")
+    """The pairs whose overlaps, counted by fragment and summed, reach the threshold.
+
+    One fragment is compared at a time, rare shingles first. Pairs that can't
+    reach the threshold with what is left are dropped, and only the shingles of
+    that fragment are on their way at once.
+    """
+    counts = pairs.withColumn("n", F.lit(0))
+    for fragment in range(FRAGMENTS):
+        part = pieces.where(F.col("fragment") == fragment)
+        left = part.select(F.col("node").alias("a"), F.col("shingles").alias("left"), F.col("rest").alias("left_rest"))
+        right = part.select(F.col("node").alias("b"), F.col("shingles").alias("right"), F.col("rest").alias("right_rest"))
+        overlap = F.size(F.array_intersect("left", "right"))
+        found = counts.join(left, "a").join(right, "b").select(
+            "a", "b", "sizes", (F.col("n") + overlap).alias("n"), F.least("left_rest", "right_rest").alias("most"))
+        counts = staged(found.where(7 * (F.col("n") + F.col("most")) >= 3 * F.col("sizes")).drop("most"), "pair-overlaps")
+        release_shuffles(pairs.sparkSession)
+    return counts.select("a", "b")
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -200,6 +211,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def _pieces(rows: DataFrame, keys: DataFrame, pairs: DataFrame, order, most: int = 2_000_000) -> DataFrame:
     """The shingles of each set in ``pairs`` by fragment of the global order, once however many rows have the set.
 
+    ``rest`` is the number of the set's shingles in later fragments.
+
     ``keys`` has the key of one text for each node. Up to ``most`` keys go to
     the texts; more keys and the texts are joined by shuffles.
     """
@@ -209,17 +222,17 @@ def _pieces(rows: DataFrame, keys: DataFrame, pairs: DataFrame, order, most: int
                 out = []
                 for node, s in zip(map(_node, sets), sets):
                     fragment = order.value.fragment(order.value.keys(s))
-                    out += [(node, f, s[fragment == f].view(np.int64)) for f in range(FRAGMENTS)]
+                    out += [(node, f, s[fragment == f].view(np.int64), (fragment > f).sum()) for f in range(FRAGMENTS)]
                 if out:
-                    nodes, fragments, shingles = zip(*out)
+                    nodes, fragments, shingles, rest = zip(*out)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(shingles, pa.list_(pa.int64()))],
-                        names=["node", "fragment", "shingles"])
+                        [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(shingles, pa.list_(pa.int64())), pa.array(rest, pa.int32())],
+                        names=["node", "fragment", "shingles", "rest"])
 
     wanted = staged(keys.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("key"), "keys")
     texts = rows.join(F.broadcast(wanted) if wanted.count() <= most else wanted, "key", "left_semi")
     pieces = staged(texts.select("key", "text").dropDuplicates(["key"]).mapInArrow(
-        cut, "node long, fragment int, shingles array<bigint>"), "shingle-pieces")
+        cut, "node long, fragment int, shingles array<bigint>, rest int"), "shingle-pieces")
     release_shuffles(rows.sparkSession)
     return pieces
 
