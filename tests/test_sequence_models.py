@@ -61,7 +61,7 @@ def _cycle_windows(spark, zones=6, hours=400, steps=12, horizon=4):
                 feats += [series[s], math.sin(2 * math.pi * s / 24), math.cos(2 * math.pi * s / 24)]
             rows.append((z, t, feats, series[t + 1:t + 1 + horizon], t >= 0.8 * hours))
     return spark.createDataFrame(rows, "zone_id int, t int, x array<double>, y array<double>, "
-                                       "is_validation boolean").repartition(3)
+                                       "is_validation boolean")
 
 
 @pytest.mark.parametrize("arch", ["GRU", "Temporal CNN"])
@@ -69,7 +69,7 @@ def test_distributed_training_learns_cycle(spark, arch):
     from zonepulse.operators import neural
     windows = _cycle_windows(spark)
     cfg = neural.TrainConfig(arch=arch, hidden=16, epochs=6, patience=2, lr=5e-3, batch=64,
-                             steps=12, n_in=3, n_out=4)
+                             steps=12, n_in=3, n_out=4, shards=3)
     result = neural.train(windows, cfg)
     losses = [h["validation_loss"] for h in result.history]
     assert losses[-1] < losses[0]
@@ -84,3 +84,24 @@ def test_distributed_training_learns_cycle(spark, arch):
     ys = np.array([r["y"] for r in windows.where("is_validation").collect()])
     mean_mse = float(np.mean((ys - ys.mean()) ** 2))
     assert best["validation_loss"] < mean_mse
+
+
+def test_network_does_not_depend_on_partitions_and_is_trained_once(spark, tmp_path):
+    from zonepulse.operators import neural
+    from zonepulse.sources.fits import FitStore
+    windows = _cycle_windows(spark, zones=2, hours=120)
+    cfg = neural.TrainConfig(hidden=4, epochs=2, batch=32, steps=12, n_in=3, n_out=4, shards=3)
+    one = neural.train(windows.coalesce(1), cfg)
+    many = FitStore(spark, str(tmp_path)).trained(cfg.key(), lambda: neural.train(windows.repartition(7), cfg))
+    assert all(np.allclose(one.params[k], many.params[k], atol=1e-5) for k in one.params)
+    again = FitStore(spark, str(tmp_path)).trained(cfg.key(), lambda: pytest.fail("trained again"))
+    assert again.history == many.history and all(np.array_equal(again.params[k], many.params[k]) for k in many.params)
+
+
+def test_latest_windows_hold_the_last_hours(spark):
+    from datetime import datetime, timedelta
+    from zonepulse.operators import sequences
+    rows = [(z, datetime(2024, 1, 1) + timedelta(hours=h), h, *[0.0] * 6) for z, n in [(1, 5), (2, 2)] for h in range(n)]
+    names = ", ".join(f"{c} double" for c in sequences.SEQUENCE_FEATURES[1:])
+    found = sequences.latest_windows(spark.createDataFrame(rows, f"zone_id int, timestamp timestamp_ntz, pickup_count long, {names}"), 3).collect()
+    assert [(r["zone_id"], [s[0] for s in r["input_window"]]) for r in found] == [(1, [2.0, 3.0, 4.0])]

@@ -64,7 +64,7 @@ class TrainConfig:
     steps: int = 48
     n_in: int = 7
     n_out: int = 24
-    shards: int = 16
+    shards: int = 8
 
     def key(self) -> tuple:
         return (self.arch, self.hidden, self.kernel, self.dropout, self.lr, self.batch, self.epochs,
