@@ -38,8 +38,24 @@ ASIDE_LABEL = re.compile(
 ARTICLE = {"article", "main"}
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks of a page in order, each with its path of open block elements."""
+#: Class names that say how a page is laid out, not what its element holds.
+LAYOUT = re.compile(r"(?<![\w-])(?:with|without|has|no)[_-][\w-]+", re.I)
+
+
+class Node:
+    """A block element of a page; each is equal to itself only."""
+
+    __slots__ = ("name", "label", "tag")
+
+    def __init__(self, name: str, label: str = ""):
+        self.name, self.label, self.tag = name, label, f"{name}.{label}"
+
+
+Block = tuple[tuple[Node, ...], str]
+
+
+def blocks(html: str) -> list[Block]:
+    """Text blocks of a page in order, each with the block elements open around it."""
     found, stack, text, at = [], [], [], 0
 
     def end_block() -> None:
@@ -63,57 +79,68 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         elif name not in INLINE:
             end_block()
             if closing:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".")[0] == name), None)
+                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].name == name), None)
                 if depth is not None:
                     del stack[depth:]
             elif name not in VOID:
-                if stack and stack[-1].split(".")[0] == "p" or name in CLOSES_SELF and stack and \
-                        stack[-1].split(".")[0] == name:
+                if stack and (stack[-1].name == "p" or name in CLOSES_SELF and stack[-1].name == name):
                     stack.pop()
-                label = " ".join(x for g in LABEL.findall(attributes) for x in g if x)
-                stack.append(f"{name}.{label}" if label else name)
+                stack.append(Node(name, " ".join(x for g in LABEL.findall(attributes) for x in g if x)))
     text.append(html[at:])
     end_block()
     return found
 
 
-def _is_aside(path: tuple[str, ...]) -> bool:
-    for node in path:
-        name, _, label = node.partition(".")
-        if name in ASIDE or label and name not in ("html", "body", *ARTICLE) and ASIDE_LABEL.search(label):
-            return True
-    return False
+def _without_asides(found: list[Block]) -> list[Block]:
+    """The blocks outside menus, adverts and the like, which elements or their labels mark.
+
+    A label doesn't count on an element that holds the page's first article or
+    headline and over half of its text: that is the frame of the page.
+    """
+    found = [(path, text) for path, text in found if not any(n.name in ASIDE for n in path)]
+    size: dict[Node, int] = {}
+    for path, text in found:
+        for n in path:
+            size[n] = size.get(n, 0) + len(text)
+    lead = next((path for names in (ARTICLE, {"h1"}) for path, _ in found if any(n.name in names for n in path)), ())
+    frame = {n for n in lead if 2 * size[n] > sum(len(text) for _, text in found)}
+    aside = {n for n in size if n.label and n.name not in ("html", "body", *ARTICLE) and n not in frame
+             and ASIDE_LABEL.search(LAYOUT.sub(" ", n.label))}
+    return [(path, text) for path, text in found if aside.isdisjoint(path)]
 
 
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """What a content path selects: the article element around it, else its parent."""
-    depth = next((i + 1 for i, node in enumerate(path) if node.split(".")[0] in ARTICLE), max(1, len(path) - 1))
-    return path[:depth]
+def _shared(paths: list[tuple[Node, ...]]) -> int:
+    """How many elements, from the root on, all paths have in common."""
+    low = min(map(len, paths))
+    return next((i for i in range(low) if any(p[i] is not paths[0][i] for p in paths)), low)
 
 
-def content(html: str, smoothing: float = 0.25, threshold: float = 0.5, article_weight: float = 20.0) -> str:
+def content(html: str, smoothing: float = 0.1, threshold: float = 0.25) -> str:
     """The article of a page, one line for each block.
 
-    Text length and punctuation per node are averaged for every tag path,
-    smoothed over neighbouring paths, and fused as their geometric mean,
-    which counts ``article_weight`` times inside an ``article`` or ``main``
-    element. Paths that reach ``threshold`` times the highest value select
-    their container, and all blocks in a selected container are kept, short
-    ones too. Menus, forms and the like never count.
+    Text length and punctuation per element are averaged for every tag path,
+    smoothed over neighbouring paths, and fused as their geometric mean. Blocks
+    whose path reaches ``threshold`` times the highest value are content. The
+    smallest element around all of them is the article, widened to the
+    ``article`` or ``main`` element around it, else to the page's headline. All
+    its blocks are kept, short ones too, except menus, forms and the like.
     """
-    rows = [(p, t) for p, t in blocks(html) if not _is_aside(p)]
+    rows = _without_asides(blocks(html))
     if not rows:
         return ""
     number: dict[tuple[str, ...], int] = {}
-    place = np.array([number.setdefault(p, len(number)) for p, _ in rows])
+    place = np.array([number.setdefault(tuple(n.tag for n in p), len(number)) for p, _ in rows])
     nodes, fused = np.bincount(place), np.ones(len(number))
     for measure in (len, lambda t: 1 + sum(map(t.count, ".,;:!?"))):
         ratio = np.pad(np.bincount(place, [measure(t) for _, t in rows]) / nodes, 1, mode="edge")
         fused *= np.sqrt(smoothing * ratio[:-2] + (1 - 2 * smoothing) * ratio[1:-1] + smoothing * ratio[2:])
-    fused *= [article_weight if any(n.split(".")[0] in ARTICLE for n in p) else 1.0 for p in number]
-    chosen = {_container(p) for p, f in zip(number, fused) if f >= threshold * fused.max()}
-    kept = {p for p in number if any(p[:d] in chosen for d in range(len(p) + 1))}
-    return "\n".join(t for p, t in rows if p in kept)
+    chosen = [p[:-1] for (p, _), f in zip(rows, fused[place]) if f >= threshold * fused.max()]
+    around = chosen[0][:_shared(chosen)]
+    depth = next((i + 1 for i, n in enumerate(around) if n.name in ARTICLE), None)
+    if depth is None:
+        headline = next((p for p, _ in rows if any(n.name == "h1" for n in p)), around)
+        depth = _shared([around, headline])
+    return "\n".join(t for p, t in rows if p[:depth] == around[:depth])
 
 
 def extract_content(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -21,7 +21,7 @@ _FACTORS = np.random.default_rng(3).integers(1, 2**63, 8, dtype=np.uint64) | np.
 def _letter_table() -> np.ndarray:
     """For each code point: its lower-case letter, or a space for anything else."""
     table = np.full(0x110000, 32, np.uint32)
-    for c in range(0x30000):
+    for c in range(0x110000):
         if chr(c).isalpha():
             lower = chr(c).lower()
             table[c] = ord(lower) if len(lower) == 1 else c

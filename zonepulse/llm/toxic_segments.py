@@ -29,19 +29,21 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     if not len(positive):
         return []
     total = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []
+    # Each with the number of the last one before it that starts at a lower total: only these need a look.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in positive.tolist():
         start, end, left, right = i, i + 1, float(total[i]), float(total[i + 1])
-        while found:
-            j = len(found) - 1
+        j = len(found) - 1
+        while True:
             while j >= 0 and found[j][2] >= left:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= right:
                 break
-            start, left = found[j][0], found[j][2]
+            start, _, left, _, before = found[j]
             del found[j:]
-        found.append((start, end, left, right))
-    return [(a, b, r - l) for a, b, l, r in found]
+            j = before
+        found.append((start, end, left, right, j))
+    return [(a, b, r - l) for a, b, l, r, _ in found]
 
 
 class WordScores:
