@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
+import numpy as np
+import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from zonepulse.operators.modeling import encoded_feature_names, encoder_stages
-from zonepulse.operators.profiling import histogram
+from zonepulse.operators.profiling import histogram, numeric_profile, quantiles
 from zonepulse.plans.jobs import scan_month_range
 from zonepulse.sources.tables import TRIP_SCHEMA, read_trips
 from zonepulse.streaming.live_counts import read_live_counts, run_live_counts
@@ -53,3 +55,16 @@ def test_unseen_category_encodes_to_zeros_and_names_fit_the_vector(spark):
     vector = lambda c: list(model.transform(spark.createDataFrame([(2.0, c)], "n double, c string")).first()["features"])
     assert names == ["n", "c=x", "c=y"]
     assert vector("x") == [0.0, 1.0, 0.0] and vector("y") == [0.0, 0.0, 1.0] and vector("z") == [0.0, 0.0, 0.0]
+
+
+def test_quantiles_equal_sorted_values(spark):
+    rng = np.random.default_rng(2)
+    spread = [float(x) for x in np.round(rng.normal(0, 50, 997) ** 3, 2)]
+    rows = [(x, float(i % 3), None) for i, x in enumerate(spread)] + [(None, 7.0, None)] * 4
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(6)
+    shares = [0.0, 0.01, 0.25, 0.5, 0.75, 1.0]
+    found = {(r["column"], r["share"]): r["value"] for r in quantiles(df, ["a", "b", "c"], shares).collect()}
+    wanted = {"a": spread, "b": [r[1] for r in rows]}
+    assert found == {(c, s): pytest.approx(np.quantile(v, s)) for c, v in wanted.items() for s in shares}
+    empty = {r["column"]: r["p50"] for r in numeric_profile(df, ["a", "c"]).collect()}
+    assert empty == {"a": pytest.approx(np.median(spread)), "c": None}

@@ -24,6 +24,18 @@ def _trip(month, day, hour, pu, fare=10.0, src=None):
             src or f"raw/trips_2024-{month:02d}.parquet")
 
 
+def test_cap_rows_per_group_takes_the_lowest_keys(spark):
+    """The rows kept are those that a sort of the whole group by the seeded hash would keep."""
+    rows = [("large" if i % 4 else None, i // 2) for i in range(12_000)] + [("small", 1)] * 3
+    df = spark.createDataFrame(rows, "g string, x int").repartition(5)
+    keys: dict = {}
+    for g, x, key in df.select("g", "x", F.xxhash64(F.lit(9), "g", "x")).collect():
+        keys.setdefault(g, []).append((key, x))
+    expected = sorted((str(g), x) for g, found in keys.items() for _, x in sorted(found)[:1_000])
+    assert sorted((str(g), x) for g, x in cap_rows_per_group(df, "g", 1_000, seed=9).collect()) == expected
+    assert cap_rows_per_group(df.limit(0), "g", 5).count() == 0
+
+
 def test_cap_rows_per_group_exact_and_stable(spark):
     rows = [("a", i) for i in range(50)] + [("a", 7)] * 5 + [("b", i) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, v long")

@@ -43,20 +43,47 @@ def missing_profile(name: str, df: DataFrame) -> DataFrame:
         .alias("missing_pct"), "dtype")
 
 
+def quantiles(df: DataFrame, cols: list[str], shares: list[float]) -> DataFrame:
+    """Exact quantiles (column, share, value), interpolated between neighbouring values.
+
+    Values are counted first. Totals of narrow value ranges then tell which
+    ranges hold a quantile, and only the values of these are put in order, so
+    no task holds all values of a column.
+    """
+    x = F.col("x")
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x"))
+                                          for c in cols]))).where(x.isNotNull())
+    # Ranges follow the order of the values and are about 1.6% wide; NaN is the highest value.
+    place_of = F.when(F.isnan(x), F.lit(2**63 - 1)).otherwise(F.floor(64 * F.signum(x) * F.log1p(F.abs(x))))
+    counts = values.groupBy("column", "x").agg(F.count(F.lit(1)).alias("n")).withColumn("range", place_of)
+    ascending = Window.partitionBy("column").orderBy("range")
+    ranges = counts.groupBy("column", "range").agg(F.sum("n").alias("size")).withColumns({
+        "before": F.sum("size").over(ascending) - F.col("size"),
+        "total": F.sum("size").over(Window.partitionBy("column"))})
+    place = F.col("share") * (F.col("total") - 1)
+    holds = lambda size: (F.floor(place) < F.col("before") + size) & (F.ceil(place) >= F.col("before"))
+    wanted = ranges.withColumn("share", F.explode(F.array(*map(F.lit, shares)))).where(holds(F.col("size")))
+    inside = Window.partitionBy("column", "share", "range").orderBy("x")
+    found = (counts.join(F.broadcast(wanted), ["column", "range"])
+             .withColumn("before", F.col("before") + F.sum("n").over(inside) - F.col("n")).where(holds(F.col("n"))))
+    return found.groupBy("column", "share", "total").agg(F.min("x").alias("low"), F.max("x").alias("high")).select(
+        "column", "share", (F.col("low") + (F.col("high") - F.col("low")) * (place - F.floor(place))).alias("value"))
+
+
 def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c)
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                 F.min(x).alias(f"min{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     rows = [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
                      F.col(f"std{i}").alias("std"), F.col(f"min{i}").cast("double").alias("min"),
-                     F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                     F.col(f"q{i}")[2].alias("p75"), F.col(f"max{i}").cast("double").alias("max"))
-            for i, c in enumerate(cols)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+                     F.col(f"max{i}").cast("double").alias("max")) for i, c in enumerate(cols)]
+    quartiles = quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("column").agg(
+        *[F.max(F.when(F.col("share") == q / 100, F.col("value"))).alias(f"p{q}") for q in (25, 50, 75)])
+    return df.agg(*aggs).select(F.inline(F.array(*rows))).join(F.broadcast(quartiles), "column", "left").select(
+        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def histogram(values: DataFrame, variable: str, bins: int) -> DataFrame:

@@ -121,13 +121,12 @@ def zone_history(serving: DataFrame, zone_id: int, hours: int = 168) -> DataFram
 
 def prediction_errors(preds: DataFrame, zones: DataFrame, model: str | None = None,
                       zone_id: int | None = None, hours: int = 168, limit: int = 5000) -> DataFrame:
-    """Stored prediction errors in the newest window, first ``limit`` rows."""
-    p = preds
+    """Stored prediction errors in the newest window of all predictions, first ``limit`` rows."""
+    p, latest = preds, latest_hour(preds)
     if model is not None:
         p = p.where(F.col("model") == model)
     if zone_id is not None:
         p = p.where(F.col("zone_id") == zone_id)
-    latest = latest_hour(p)
     if latest is None:
         p = p.limit(0)
     else:
