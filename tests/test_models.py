@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -12,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from zonepulse.operators import backtest, modeling, sequences, splits
+from zonepulse.plans import jobs
 from zonepulse.sources.fits import FitStore
 
 
@@ -129,3 +131,31 @@ def test_unfinished_fit_is_fitted_again(spark, tmp_path):
         store.fitted(("a",), Stopped)
     assert store.fitted(("a",), lambda: model).stages[-1].coefficients == model.stages[-1].coefficients
     store.fitted(("a",), lambda: pytest.fail("fitted again"))
+
+
+def test_best_model_ties_and_missing_errors(spark):
+    rows = [("b", 1.0, 3.0), ("c", 1.0, 2.0), ("a", 1.0, 2.0), ("d", None, 0.5), ("e", 1.5, 0.1)]
+    assert backtest.best_model(spark.createDataFrame(rows, "model string, cv_rmse_mean double, test_rmse double")) == "a"
+
+
+def test_next_hour_forecast_loads_the_chosen_model(spark, data_root, monkeypatch):
+    """Every zone of the panel has a forecast for the hour after the panel's last, and nothing is fitted twice."""
+    small = modeling.LearnerSpec("Gradient Boosting", params={"maxIter": 2, "stepSize": 0.7, "maxDepth": 4})
+    monkeypatch.setitem(modeling.LEARNERS, small.name, small)
+    folder = os.path.join(data_root, "sf0.001")
+    run = lambda: jobs.next_hour_forecast(spark, folder, [backtest.SEASONAL_NAIVE, small.name]).orderBy("rank").collect()
+    found = run()
+    panel = jobs.zone_hour_panel(spark, folder)
+    last = panel.agg(F.max("timestamp")).first()[0]
+    assert sorted(r["zone_id"] for r in found) == sorted(r["zone_id"] for r in panel.select("zone_id").distinct().collect())
+    assert {r["target_timestamp"] for r in found} == {last + timedelta(hours=1)} and len({r["model_name"] for r in found}) == 1
+    assert [r["rank"] for r in found] == list(range(1, len(found) + 1)) and all(r["forecast"] >= 0 for r in found)
+    means = {r["zone_id"]: r["m"] for r in panel.where((F.col("timestamp") < last) & (F.col("timestamp") >= last - timedelta(hours=24)))
+             .groupBy("zone_id").agg(F.avg("pickup_count").alias("m")).collect()}
+    for r in found:
+        assert r["baseline"] == pytest.approx(means[r["zone_id"]])
+        assert r["ratio"] == (pytest.approx(r["forecast"] / r["baseline"]) if r["baseline"] else None)
+    ratios = [-1.0 if r["ratio"] is None else r["ratio"] for r in found]
+    assert ratios == sorted(ratios, reverse=True)
+    monkeypatch.setattr(modeling.EncodedRows, "fit", lambda *_: pytest.fail("fitted again"))
+    assert run() == found

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from zonepulse.operators import netkernels as nk
+from zonepulse.operators import sequences
 
 
 @pytest.mark.parametrize("arch", ["LSTM", "GRU", "Temporal CNN"])
@@ -105,3 +106,24 @@ def test_latest_windows_hold_the_last_hours(spark):
     names = ", ".join(f"{c} double" for c in sequences.SEQUENCE_FEATURES[1:])
     found = sequences.latest_windows(spark.createDataFrame(rows, f"zone_id int, timestamp timestamp_ntz, pickup_count long, {names}"), 3).collect()
     assert [(r["zone_id"], [s[0] for s in r["input_window"]]) for r in found] == [(1, [2.0, 3.0, 4.0])]
+
+
+def test_forecaster_accuracy_equals_plain_metrics(spark):
+    rng = np.random.default_rng(8)
+    rows = [(m, step, float(rng.integers(0, 9)), float(rng.random() * 9), float(rng.integers(0, 9)))
+            for m in ("B", "A", "C") for _ in range(5) for step in (1, 2, 3)]
+    rows += [("D", *r[1:]) for r in rows if r[0] == "A"]  # as good as A
+    columns = "model_name string, horizon_step int, y_true double, y_pred double, y_pred_benchmark double"
+    found = {(r["model_name"], r["horizon_step"]): r for r in sequences.forecaster_accuracy(spark.createDataFrame(rows, columns)).collect()}
+    assert len(found) == 4 * 4
+    rmse = {}
+    for (model, step), r in found.items():
+        y, p, b = np.array([x[2:] for x in rows if x[0] == model and step in (None, x[1])]).T
+        for prefix, e in (("", p - y), ("benchmark_", b - y)):
+            assert r[f"{prefix}mae"] == pytest.approx(np.abs(e).mean())
+            assert r[f"{prefix}rmse"] == pytest.approx(np.sqrt((e ** 2).mean()))
+            assert r[f"{prefix}r2"] == pytest.approx(1 - (e ** 2).sum() / ((y - y.mean()) ** 2).sum())
+        assert r["n"] == len(y)
+        rmse[model] = rmse.get(model) or found[model, None]["rmse"]
+    best = min(rmse, key=lambda m: (rmse[m], m))
+    assert {m for (m, _), r in found.items() if r["best"]} == {best} and all(r["best"] == (m == best) for (m, _), r in found.items())

@@ -77,10 +77,14 @@ def feature_table(features: DataFrame, context_frame: DataFrame) -> DataFrame:
     ``features`` holds panel, lag, rolling, target and calendar columns;
     ``context_frame`` the zone-hour context. Other numeric gaps become 0.
     """
-    from zonepulse.operators.context import context_interactions
     from zonepulse.operators.features import model_ready
-    ready = model_ready(features)
-    j = ready.join(context_frame, ["zone_id", "timestamp"])
+    return model_inputs(model_ready(features), context_frame)
+
+
+def model_inputs(rows: DataFrame, context_frame: DataFrame) -> DataFrame:
+    """The columns of the model table for any feature rows, those without a target too."""
+    from zonepulse.operators.context import context_interactions
+    j = rows.join(context_frame, ["zone_id", "timestamp"])
     j = context_interactions(j).withColumn("accident_flag", F.col("incident_flag"))
     fill = {c: 0 for c in NUMERIC_FEATURES if c not in LAG_FEATURES[:5]}
     return j.select(*FEATURE_TABLE_COLUMNS).fillna(fill)

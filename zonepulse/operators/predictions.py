@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import canonical_model, is_horizon_model, pressure_label, safe_ratio
@@ -61,3 +61,13 @@ def add_pressure(resolved: DataFrame, floor: float | None = None) -> DataFrame:
         "roll24": roll,
         "ratio": safe_ratio("pred", roll, floor),
     }).withColumn("label", pressure_label("ratio"))
+
+
+def rank_next_hour(forecasts: DataFrame, model: str) -> DataFrame:
+    """Zones by the pressure expected in the hour after ``timestamp``: the forecast over ``baseline``,
+    the zone's mean of the last 24 hours. There is one row per zone."""
+    by_pressure = Window.partitionBy("target_timestamp").orderBy(F.col("ratio").desc_nulls_last(), "zone_id")
+    return forecasts.select(
+        "zone_id", F.timestamp_add("HOUR", F.lit(1), "timestamp").alias("target_timestamp"), F.lit(model).alias("model_name"),
+        F.col("prediction").alias("forecast"), "baseline", safe_ratio("prediction", "baseline").alias("ratio")).withColumns({
+            "label": pressure_label("ratio"), "rank": F.row_number().over(by_pressure).cast("int")})

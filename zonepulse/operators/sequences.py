@@ -113,3 +113,23 @@ def horizon_metrics(windows: DataFrame) -> DataFrame:
     out = finish_metrics(g)
     return out.select(F.when(F.col("_g") == 1, F.lit(None)).otherwise(F.col("step")).cast("int").alias("step"),
                       "n", "mae", "rmse", "r2", "smape")
+
+
+def forecaster_accuracy(scored: DataFrame) -> DataFrame:
+    """Errors of each model for every step ahead, and for all steps together (NULL), beside the benchmark's.
+
+    ``scored`` has a row for each model, window and step. ``best`` marks the
+    model with the lowest RMSE over all steps, the first by name of equal ones.
+    """
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(c).alias("p")) for side, c in
+                      (("", "y_pred"), ("benchmark_", "y_pred_benchmark"))])
+    pairs = scored.select("model_name", "horizon_step", F.col("y_true").alias("y"), F.inline(sides))
+    model, step, side = F.col("model_name"), F.col("horizon_step"), F.col("side")
+    errors = finish_metrics(pairs.groupingSets([[model, step, side], [model, side]], model, step, side).agg(
+        *_metric_aggs(F.col("y"), F.col("p"))))
+    names = ("mae", "rmse", "r2", "smape")
+    table = errors.groupBy("model_name", "horizon_step").agg(
+        F.max("n").alias("n"), *[F.max(F.when(side == s, F.col(m))).alias(s + m) for s in ("", "benchmark_") for m in names])
+    # One row for each model and step.
+    lowest = F.min(F.when(step.isNull(), F.struct("rmse", "model_name"))).over(Window.partitionBy(F.lit(0)))
+    return table.withColumn("best", model == lowest["model_name"])

@@ -9,13 +9,14 @@ from __future__ import annotations
 import hashlib
 import os
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.functions.columns import month_of_file, parse_minute_text
 from zonepulse.operators import (backtest, calendars, cleaning, context, evaluation, modeling, features, incidents, monitoring,
-                                 panel, profiling, scenarios, sequences, serving, splits, weather, zones)
+                                 panel, predictions, profiling, scenarios, sequences, serving, splits, weather, zones)
 from zonepulse.plans.workload import workload
 from zonepulse.session import apply_conf, store_root
 from zonepulse.sources import sinks
@@ -656,8 +657,26 @@ def backtest_predictions(spark: SparkSession, data_dir: str, feature_sets: tuple
 
 def backtest_models(spark: SparkSession, data_dir: str, feature_set: str = "contextual",
                     learners: list[str] | None = None, workers: int = 6) -> DataFrame:
-    """CV mean / std per expanding fold and validation / test metrics per model."""
-    return backtest.summarize(backtest_predictions(spark, data_dir, (feature_set,), learners, workers))
+    """CV mean / std per expanding fold and validation / test metrics per model, stored for later sessions."""
+    specs = [modeling.LEARNERS.get(name) for name in learners or DEFAULT_LEARNERS]
+    key = ("backtest", feature_set, *[modeling.fit_key(s, feature_set) if s else backtest.SEASONAL_NAIVE for s in specs])
+    return workload(spark, data_dir).fits.table(key, lambda: backtest.summarize(
+        backtest_predictions(spark, data_dir, (feature_set,), learners, workers)))
+
+
+def next_hour_forecast(spark: SparkSession, data_dir: str, learners: list[str] | None = None, workers: int = 6) -> DataFrame:
+    """Pickups of the coming hour in every zone by the best model of the backtest, ranked by expected
+    demand pressure. The model's stored fit on the train split is used."""
+    w = workload(spark, data_dir)
+    best = backtest.best_model(backtest_models(spark, data_dir, "contextual", learners, workers))
+    latest = F.lit(serving.latest_hour(w.panel)).cast("timestamp_ntz")
+    now = modeling.model_inputs(w.features.where(F.col("timestamp") == latest), w.context)
+    if best == backtest.SEASONAL_NAIVE:
+        found = backtest.naive_predictions(w.labelled_features.where(F.col("split") == "train"), now)
+    else:
+        found = modeling.score(w.fitted_model(best), now)
+    baseline = w.features.where(F.col("timestamp") == latest).select("zone_id", F.col("pickup_count_roll_mean_24").alias("baseline"))
+    return predictions.rank_next_hour(found.join(baseline, "zone_id"), best)
 
 
 def context_ablation(spark: SparkSession, data_dir: str, learners: list[str] | None = None,
@@ -752,15 +771,15 @@ def train_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "G
 
 
 def score_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "GRU", epochs: int = 8,
-                              hidden: int = 64) -> DataFrame:
+                              hidden: int = 64, split: str | None = None) -> DataFrame:
     """24-hour forecasts of a trained sequence model for every zone and
-    anchor hour: one row per zone, anchor and step with the actual count and
-    the repeat-last-24-hours benchmark beside the forecast."""
+    anchor hour, or those of one split: one row per zone, anchor and step with
+    the actual count and the repeat-last-24-hours benchmark beside the forecast."""
     from zonepulse.operators import neural
     w = workload(spark, data_dir)
     cfg = _sequence_config(arch, epochs, hidden)
     result = w.sequence_model(cfg)
-    win = w.horizon_windows_split
+    win = w.horizon_windows_split if split is None else w.horizon_windows_split.where(F.col("split") == split)
     scored = neural.score(win, result.params, cfg, ["zone_id", "anchor_timestamp", "split", "y", "benchmark"])
     steps = scored.select("zone_id", "anchor_timestamp", "split",
                           F.posexplode(F.arrays_zip("forecast", "y", "benchmark")).alias("_i", "_z"))
@@ -772,13 +791,19 @@ def score_sequence_forecaster(spark: SparkSession, data_dir: str, arch: str = "G
         F.col("_z")["benchmark"].alias("y_pred_benchmark"))
 
 
+def forecaster_accuracy(spark: SparkSession, data_dir: str, archs: tuple[str, ...] = ("GRU",), epochs: int = 8,
+                        hidden: int = 64) -> DataFrame:
+    """Test errors of the trained 24-hour forecasters for every step ahead, beside the repeated last 24 hours."""
+    scored = [score_sequence_forecaster(spark, data_dir, a, epochs, hidden, "test") for a in archs]
+    return sequences.forecaster_accuracy(reduce(DataFrame.unionByName, scored))
+
+
 def _best_forecaster(spark: SparkSession, data_dir: str, archs: tuple[str, ...], epochs: int, hidden: int) -> str:
-    """The architecture with the lowest test RMSE, the first name of equal ones."""
+    """The architecture with the lowest test error."""
     if len(archs) == 1:
         return archs[0]
-    error = F.sqrt(F.avg((F.col("y_pred") - F.col("y_true")) ** 2)).alias("rmse")
-    found = [score_sequence_forecaster(spark, data_dir, a, epochs, hidden).where("split = 'test'").agg(error).first()["rmse"] for a in archs]
-    return min(zip(found, archs))[1]
+    best = forecaster_accuracy(spark, data_dir, archs, epochs, hidden).where("best").first()["model_name"]
+    return best.removesuffix(" 24H Forecaster")
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str, archs: tuple[str, ...] = ("GRU",), epochs: int = 8, hidden: int = 64) -> DataFrame:

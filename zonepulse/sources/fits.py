@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse.operators.neural import TrainResult
 
@@ -46,6 +46,13 @@ class FitStore:
             self.spark.range(1).write.parquet(f"{new}/complete")
         return PipelineModel.load(f"{saved or new}/model")
 
+    def table(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored result table of ``key``; without one, ``build`` runs and its rows are stored."""
+        saved, new = self._saved(key, "rows")
+        if saved is None:
+            build().write.parquet(f"{new}/rows")
+        return self.spark.read.parquet(f"{saved or new}/rows")
+
     def trained(self, key: tuple, train: Callable[[], TrainResult]) -> TrainResult:
         """The stored network of ``key``; without one, ``train`` runs and its weights and losses are stored."""
         saved, new = self._saved(key, "network")
