@@ -6,9 +6,10 @@ matched. The order is cut into fragments; the overlap of a candidate pair is
 counted for each fragment on its own and summed per pair.
 
 Documents with equal sets are one node. In a long list of nodes that share a
-shingle, each is compared with a few fixed members first. Only lists that still
-hold several components are then compared across them, so large groups of near
-copies never turn into all their pairs, and no component is missed.
+shingle, each is compared with a few fixed members first. Lists that still hold
+several components are then compared across them, with more members at each
+step, so large groups of near copies never turn into all their pairs, and no
+component is missed.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SHINGLE = 5
 BUCKET_BITS = 18
 FRAGMENTS = 4
 PIVOTS = 6
+#: Ranks after which a list's members are compared across components in a further step.
+SLICES = [0, 100]
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -190,16 +193,21 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     release_shuffles(docs.sparkSession)
     groups = staged(connected_components(links), "components")
 
-    placed = long_lists.join(groups, F.col("x.node") == F.col("node"), "left").select(
-        "shingle", "x", F.coalesce("component", "x.node").alias("component"), "rank")
-    main = placed.where("rank = 1").select("shingle", F.col("component").alias("main"))
-    apart = placed.join(main, "shingle").where("component != main").select(
-        "shingle", F.col("x").alias("y"), F.col("component").alias("other"))
-    across = apart.join(placed, "shingle").where((F.col("component") != F.col("other")) & _may_link(F.col("x"), F.col("y")))
-    left_over = staged(_pairs(across).join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
-    if not left_over.isEmpty():
-        more = staged(_linked(left_over, _pieces(rows, keys, left_over, order)), "similar-pairs")
-        groups = staged(connected_components(links.union(more)), "components")
+    # Most members that the first few didn't link soon meet one that does. Only the others go on to the rest of their lists.
+    for low, high in zip(SLICES, [*SLICES[1:], 2**31 - 1]):
+        placed = long_lists.join(groups, F.col("x.node") == F.col("node"), "left").select(
+            "shingle", "x", F.coalesce("component", "x.node").alias("component"), "rank")
+        main = placed.where("rank = 1").select("shingle", F.col("component").alias("main"))
+        apart = placed.join(main, "shingle").where("component != main").select(
+            "shingle", F.col("x").alias("y"), F.col("component").alias("other"))
+        across = apart.join(placed.where((F.col("rank") > low) & (F.col("rank") <= high)), "shingle").where(
+            (F.col("component") != F.col("other")) & _may_link(F.col("x"), F.col("y")))
+        left_over = staged(_pairs(across).join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
+        if not left_over.isEmpty():
+            tried = tried.union(left_over)
+            links = links.union(staged(_linked(left_over, _pieces(rows, keys, left_over, order)), "similar-pairs"))
+            groups = staged(connected_components(links), "components")
+        release_shuffles(docs.sparkSession)
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.where("size > 0").groupBy("component").agg(F.min("id").alias("lowest"))
