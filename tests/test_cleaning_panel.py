@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from zonepulse.operators import cleaning, panel, zones
+from zonepulse.operators import cleaning, panel, profiling, repeats, zones
 from zonepulse.sources.tables import TRIP_SCHEMA, ZONE_LOOKUP_SCHEMA
 
 NAN = float("nan")
@@ -106,3 +106,17 @@ def test_zone_dimension_keeps_placeholders_and_drops_repeats(spark):
     flags = {r["zone_id"]: r for r in zones.reportable_zones(z).collect()}
     assert flags[1]["catalogue"] and flags[1]["ranking"] and flags[1]["catalogue_order"] == 1
     assert not flags[264]["catalogue"] and not flags[265]["catalogue"]
+
+
+def test_distinct_rows_shuffle_only_what_may_repeat(spark):
+    """Copies are counted as in one grouping over all columns, whose rows are then not all shuffled."""
+    rows = [(None, None, "a"), (None, None, "a"), (NAN, 1, ""), (NAN, 1, ""), (0.0, 1, None), (-0.0, 1, None), (None, None, "b")]
+    rows = spark.createDataFrame(rows + [(float(i), i, "c") for i in range(5000)], "x double, y int, z string")
+    expected = sorted(map(repr, rows.groupBy("x", "y", "z").count().collect()))
+    for most in (1000, 2):
+        found = repeats.distinct_rows(rows, "count", most)
+        assert sorted(map(repr, found.collect())) == expected
+    grouped = repeats.distinct_rows(rows).where("copies > 1")
+    assert grouped.count() == 3 and "_row_hash" in grouped._jdf.queryExecution().optimizedPlan().toString()
+    profile = profiling.dataset_profile("made up", rows).first()
+    assert (profile["rows"], profile["columns"], profile["duplicate_rows"]) == (5007, 3, 3)
