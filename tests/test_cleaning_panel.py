@@ -118,5 +118,6 @@ def test_distinct_rows_shuffle_only_what_may_repeat(spark):
         assert sorted(map(repr, found.collect())) == expected
     grouped = repeats.distinct_rows(rows).where("copies > 1")
     assert grouped.count() == 3 and "_row_hash" in grouped._jdf.queryExecution().optimizedPlan().toString()
-    profile = profiling.dataset_profile("made up", rows).first()
-    assert (profile["rows"], profile["columns"], profile["duplicate_rows"]) == (5007, 3, 3)
+    profile = profiling.dataset_profile("made up", rows)
+    assert tuple(profile.first()) == ("made up", 5007, 3, 3)
+    assert "_row_hash" in profile._jdf.queryExecution().optimizedPlan().toString()

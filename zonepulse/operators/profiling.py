@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonepulse.functions.columns import one_row_join
+from zonepulse.operators.repeats import distinct_rows
 
 
 def dataset_profile(name: str, df: DataFrame) -> DataFrame:
-    """rows, columns and duplicate rows (rows minus distinct rows).
-
-    Copies are counted with a grouping over all columns that combines on
-    the map side, so heavily repeated rows do not pile up in one task.
-    """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+    """rows, columns and duplicate rows (rows minus distinct rows)."""
+    return distinct_rows(df, "_n").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
                       F.count(F.lit(1)).alias("_distinct")).select(
         F.lit(name).alias("dataset"), "rows", F.lit(len(df.columns)).cast("int").alias("columns"),
         (F.col("rows") - F.col("_distinct")).cast("long").alias("duplicate_rows"))
