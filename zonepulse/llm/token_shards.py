@@ -44,9 +44,10 @@ class WaveletMatrix:
             ones = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK // 64).sum(1)
             planes.append(packed.tobytes())
             counts.append(np.concatenate(([0], np.cumsum(ones))).astype(np.uint32).tobytes())
-            left = ids[~bit]
+            # Taking by place is twice as fast as by a mask.
+            left = ids[np.flatnonzero(~bit)]
             zeros.append(len(left))
-            ids = np.concatenate((left, ids[bit]))
+            ids = np.concatenate((left, ids[np.flatnonzero(bit)]))
         return cls(len(ids), zeros, planes, counts)
 
     def _bit(self, level: int, i: int) -> int:
@@ -91,8 +92,8 @@ class WaveletMatrix:
             bit = np.unpackbits(np.frombuffer(self.planes[level], np.uint8), count=self.n,
                                 bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~bit] = values[:self.zeros[level]]
-            above[bit] = values[self.zeros[level]:] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            above[np.flatnonzero(~bit)] = values[:self.zeros[level]]
+            above[np.flatnonzero(bit)] = values[self.zeros[level]:] | np.uint32(1 << (len(self.zeros) - 1 - level))
             values = above
         return values
 
@@ -104,7 +105,7 @@ class WordEncoder:
     letters and punctuation. Right for tokenizers that drop white space and
     never join tokens across such cuts. Apostrophes and the signs of special
     tokens stay with their neighbours. Known pieces are kept up to
-    ``capacity``, then forgotten together.
+    ``capacity``, then those that the texts at hand don't have are forgotten.
     """
 
     JOINED, LETTER, DIGIT, SIGN, SPACE = range(5)
@@ -158,11 +159,11 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ends of each text's ids with a leading 0, ids of all texts)."""
         ends, coded = self._pieces(texts)
-        codes, pieces = np.asarray(coded.indices, np.int64), coded.dictionary.to_pylist()
+        codes, pieces = np.asarray(coded.indices, np.int64), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.known.get, pieces))
         new = [i for i, ids in enumerate(found) if ids is None]
         if len(self.known) + len(new) > self.capacity:
-            self.known = {}
+            self.known = {p: ids for p, ids in zip(pieces, found) if ids is not None}
         for i, ids in zip(new, self._encode_new([pieces[i] for i in new])):
             found[i] = array("I", ids).tobytes()
             if len(self.known) < self.capacity:
