@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from zonepulse.llm import phrase_mining
@@ -60,3 +61,10 @@ def test_counts_do_not_depend_on_the_sample(spark, rows, sample, bits):
 
 def test_no_documents_no_phrases(spark):
     assert phrase_mining.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_are_counted_in_parts_of_a_megabyte():
+    texts = ["a b " * 50_000] * 30 + ["long " * 300_000, None, "end"]
+    parts = list(phrase_mining._slices(pa.RecordBatch.from_pydict({"text": texts}), "text"))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert all(part.num_rows == 1 or sum(len(t or "") for t in part.column("text").to_pylist()) <= 1_000_000 for part in parts)

@@ -87,7 +87,7 @@ def _phrase_hashes(words: np.ndarray, langs: np.ndarray, size: int) -> np.ndarra
     return (found ^ langs[:len(found)] ^ np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: str, most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in parts of about ``most`` bytes of text, a longer text on its own."""
     offsets, _ = text_bytes(batch.column(column))
     at = 0
