@@ -29,7 +29,7 @@ def tree(nodes):
             paths[i].append((nodes[run:a], nodes[a + 1:run + 3]))
         nodes = [h(*nodes[i:i + 3]) for i in range(0, len(nodes), 3)]
         at = [a // 3 for a in at]
-    return nodes[0], paths
+    return nodes[0] if nodes else None, paths
 
 
 def expected(rows):
