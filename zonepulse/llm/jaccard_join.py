@@ -5,16 +5,22 @@ if they share a shingle among the first quarter of each, so only these are
 matched. The order is cut into fragments; the overlap of a candidate pair is
 counted for each fragment on its own and summed per pair.
 
-Documents with equal sets are one node. In a long list of nodes that share a
-shingle, each is compared with a few fixed members first. Lists that still hold
-several components are then compared across them, with more members at each
-step, so large groups of near copies never turn into all their pairs, and no
-component is missed.
+Documents with equal sets are one node. Shingles that the same nodes share,
+such as those of one passage, make one list. In a long list, each node is
+compared with a few fixed members first. Lists that still hold several
+components are then compared across them, with more members at each step, so
+large groups of near copies never turn into all their pairs, and no component
+is missed.
+
+A sketch of each set says how much two sets differ at least. Pairs that differ
+too much are dropped by it, so few texts are read again to count overlaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +36,7 @@ SHINGLE = 5
 BUCKET_BITS = 18
 FRAGMENTS = 4
 PIVOTS = 6
+SKETCH_WORDS = 16
 #: Ranks after which a list's members are compared across components in a further step.
 SLICES = [0, 100]
 
@@ -45,29 +52,43 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
 
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls on each of 1,024 places, as 16 integers.
+
+    A shingle that only one of two sets has changes one place, so sets differ
+    by at least as many shingles as their sketches differ by places.
+    """
+    bits = 64 * SKETCH_WORDS
+    places = (np.concatenate([*sets, np.zeros(0, np.uint64)]) % np.uint64(bits)).astype(np.int64)
+    counts = np.bincount(np.repeat(np.arange(len(sets)) * bits, list(map(len, sets))) + places, minlength=len(sets) * bits)
+    words = np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SKETCH_WORDS, pa.int32()), pa.array(words))
+
+
 def _profile(rows: DataFrame) -> DataFrame:
-    """Each document's text key, set size and node, and how many shingles fall into each hash bucket.
+    """Each document's text key, set size, node and sketch, and how many shingles fall into each hash bucket.
 
     One pass gives both kinds of rows; those of documents have no bucket.
     """
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**BUCKET_BITS, np.int64)
 
-        def out(ids, keys, sizes, nodes, buckets, n) -> pa.RecordBatch:
+        def out(ids, keys, sizes, nodes, buckets, n, sketches) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in (ids, keys, sizes, nodes, buckets, n)],
-                names=["id", "key", "size", "node", "bucket", "n"])
+                [*[pa.array(x, pa.int64()) for x in (ids, keys, sizes, nodes, buckets, n)], sketches],
+                names=["id", "key", "size", "node", "bucket", "n", "sketch"])
 
         for batch in batches:
             for part, sets in _sets(batch):
                 flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
                 counts += np.bincount((flat >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
                 none = [None] * len(part)
-                yield out(part.column("id").to_pylist(), part.column("key").to_pylist(), list(map(len, sets)), list(map(_node, sets)), none, none)
+                yield out(part.column("id").to_pylist(), part.column("key").to_pylist(), list(map(len, sets)), list(map(_node, sets)), none, none, _sketches(sets))
         full = np.flatnonzero(counts)
-        yield out(*[[None] * len(full)] * 4, full, counts[full])
+        yield out(*[[None] * len(full)] * 4, full, counts[full], pa.nulls(len(full), pa.list_(pa.int64())))
 
-    return staged(rows.mapInArrow(profiled, "id long, key long, size long, node long, bucket long, n long"), "shingle-profile")
+    return staged(rows.mapInArrow(
+        profiled, "id long, key long, size long, node long, bucket long, n long, sketch array<bigint>"), "shingle-profile")
 
 
 class ShingleOrder:
@@ -126,6 +147,30 @@ def _may_link(a: Column, b: Column) -> Column:
             & (7 * rest >= 3 * (a["size"] + b["size"])))
 
 
+def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose sketches don't differ by more than sets at the threshold can."""
+    apart = reduce(add, [F.bit_count(F.col("left")[i].bitwiseXOR(F.col("right")[i])) for i in range(SKETCH_WORDS)])
+    sketch = lambda node, name: nodes.select(F.col("node").alias(node), F.col("sketch").alias(name))
+    return pairs.join(sketch("a", "left"), "a").join(sketch("b", "right"), "b").where(7 * apart <= F.col("sizes")).select("a", "b", "sizes")
+
+
+def _lists(first: DataFrame) -> DataFrame:
+    """Rows (list, length, rank, x) of the nodes that share shingles; ``x`` has what ``_may_link`` compares.
+
+    Shingles with the same nodes are one list, where each node has its lowest place.
+    """
+    by_shingle = Window.partitionBy("shingle").orderBy("node")
+    whole = by_shingle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One shuffle and one sort serve both steps. Most shingles have one row and go in the first, as do equal sets.
+    shared = first.withColumns({"previous": F.lag("node").over(by_shingle), "rows": F.count("*").over(whole)}).where(
+        "rows > 1 AND NOT node <=> previous")
+    members = shared.select("node", "size", "place", F.count("*").over(whole).alias("length"),
+                            F.bit_xor(F.xxhash64("node")).over(whole).alias("nodes")).where("length > 1")
+    merged = members.groupBy(F.xxhash64("nodes", "length").alias("list"), "length", "node", "size").agg(F.min("place").alias("place"))
+    return merged.select("list", "length", F.row_number().over(Window.partitionBy("list").orderBy("node")).alias("rank"),
+                         F.struct("node", "size", "place").alias("x"))
+
+
 def _pairs(found: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) with the sizes of both sets, smaller node first."""
     swap = F.col("x.node") > F.col("y.node")
@@ -168,48 +213,41 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        F.xxhash64(text_column).alias("key"))
     profile = _profile(rows)
     buckets = profile.where("bucket IS NOT NULL").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    members = profile.where("bucket IS NULL").select("id", "key", "size", "node")
+    members = profile.where("bucket IS NULL").select("id", "key", "size", "node", "sketch")
     order = docs.sparkSession.sparkContext.broadcast(ShingleOrder(buckets["bucket"].to_numpy(), buckets["n"].to_numpy()))
 
-    by_shingle = Window.partitionBy("shingle").orderBy("node")
-    whole = by_shingle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    me = F.struct("node", "size", "place")
-    # One shuffle and one sort serve both steps. Most shingles have one row and go in the first, as do equal sets.
-    shared = (_first_shingles(rows, order)
-              .withColumns({"previous": F.lag("node").over(by_shingle), "rows": F.count("*").over(whole)})
-              .where("rows > 1 AND NOT node <=> previous"))
-    lists = shared.select(
-        "shingle", me.alias("x"), F.row_number().over(by_shingle).alias("rank"), F.count("*").over(whole).alias("length"),
-        F.array(*[F.nth_value(me, i + 1).over(whole) for i in range(PIVOTS)]).alias("pivots"))
-    lists = staged(lists.where("length > 1"), "shared-shingles")
+    nodes = staged(members.groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch")), "nodes")
+    keys = nodes.select("node", "key")
+    lists = staged(_lists(_first_shingles(rows, order)), "shared-shingles")
     release_shuffles(docs.sparkSession)
-    near = lambda x, p, i, rank: p.isNotNull() & (i + 1 < rank) & _may_link(x, p)
-    tried = staged(_pairs(lists.select("x", F.explode(F.filter(
-        "pivots", lambda p, i: near(F.col("x"), p, i, F.col("rank")))).alias("y"))), "candidate-pairs")
+    pivots = lists.where(F.col("rank") <= PIVOTS).select("list", F.col("x").alias("y"), F.col("rank").alias("pivot"))
+    tried = staged(_pairs(lists.join(pivots, "list").where((F.col("pivot") < F.col("rank")) & _may_link(F.col("x"), F.col("y")))),
+                   "candidate-pairs")
+    close = staged(_close(tried, nodes), "close-pairs")
 
     long_lists = lists.where(F.col("length") > PIVOTS + 1)
-    keys = members.groupBy("node").agg(F.min("key").alias("key"))
-    links = staged(_linked(tried, _pieces(rows, keys, tried, order)), "similar-pairs")
+    links = staged(_linked(close, _pieces(rows, keys, close, order)), "similar-pairs")
     release_shuffles(docs.sparkSession)
     groups = staged(connected_components(links), "components")
 
     # Most members that the first few didn't link soon meet one that does. Only the others go on to the rest of their lists.
     for low, high in zip(SLICES, [*SLICES[1:], 2**31 - 1]):
         placed = long_lists.join(groups, F.col("x.node") == F.col("node"), "left").select(
-            "shingle", "x", F.coalesce("component", "x.node").alias("component"), "rank")
-        main = placed.where("rank = 1").select("shingle", F.col("component").alias("main"))
-        apart = placed.join(main, "shingle").where("component != main").select(
-            "shingle", F.col("x").alias("y"), F.col("component").alias("other"))
-        across = apart.join(placed.where((F.col("rank") > low) & (F.col("rank") <= high)), "shingle").where(
+            "list", "x", F.coalesce("component", "x.node").alias("component"), "rank")
+        main = placed.where("rank = 1").select("list", F.col("component").alias("main"))
+        apart = placed.join(main, "list").where("component != main").select(
+            "list", F.col("x").alias("y"), F.col("component").alias("other"))
+        across = apart.join(placed.where((F.col("rank") > low) & (F.col("rank") <= high)), "list").where(
             (F.col("component") != F.col("other")) & _may_link(F.col("x"), F.col("y")))
         left_over = staged(_pairs(across).join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         if not left_over.isEmpty():
             tried = tried.union(left_over)
-            links = links.union(staged(_linked(left_over, _pieces(rows, keys, left_over, order)), "similar-pairs"))
+            close = staged(_close(left_over, nodes), "close-pairs")
+            links = links.union(staged(_linked(close, _pieces(rows, keys, close, order)), "similar-pairs"))
             groups = staged(connected_components(links), "components")
         release_shuffles(docs.sparkSession)
 
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.drop("sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.where("size > 0").groupBy("component").agg(F.min("id").alias("lowest"))
     return placed.join(lowest, "component", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
